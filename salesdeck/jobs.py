@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesdeck.plans import customers, sales
+from salesdeck.plans import customers, kpis, sales
 from salesdeck.sources.tables import Sources
 
 
@@ -72,3 +72,94 @@ def first_retail_purchase_date(spark: SparkSession, source_dir: str) -> DataFram
 
 def first_payment_per_sale(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales.first_payment_per_sale(_src(spark, source_dir))
+
+
+# Dashboard KPIs.
+
+
+def kpi_online_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return kpis.online_sales(_src(spark, source_dir))
+
+
+def kpi_orders_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    return kpis.orders_by_channel(_src(spark, source_dir))
+
+
+def kpi_average_ticket(spark: SparkSession, source_dir: str) -> DataFrame:
+    return kpis.average_ticket(_src(spark, source_dir))
+
+
+def kpi_sales_growth_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return kpis.sales_growth_monthly(_src(spark, source_dir))
+
+
+def kpi_sales_growth_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    return kpis.sales_growth_by_channel(_src(spark, source_dir))
+
+
+def kpi_top_products_by_units(spark: SparkSession, source_dir: str) -> DataFrame:
+    return kpis.top_products(_src(spark, source_dir), 10, "unidades")
+
+
+def kpi_top_products_by_amount(spark: SparkSession, source_dir: str) -> DataFrame:
+    return kpis.top_products(_src(spark, source_dir), 10, "importe")
+
+
+def kpi_top_products_per_division(spark: SparkSession, source_dir: str) -> DataFrame:
+    return kpis.top_products_per_division(_src(spark, source_dir), 5)
+
+
+def kpi_sales_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    return kpis.sales_by_channel(_src(spark, source_dir))
+
+
+def kpi_trend_weekly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return kpis.trend_weekly(_src(spark, source_dir))
+
+
+def kpi_trend_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return kpis.trend_monthly(_src(spark, source_dir))
+
+
+def kpi_trend_yearly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return kpis.trend_yearly(_src(spark, source_dir))
+
+
+def kpi_category_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return kpis.category_performance(_src(spark, source_dir))
+
+
+def kpi_purchase_behaviour(spark: SparkSession, source_dir: str) -> DataFrame:
+    return kpis.purchase_behaviour(_src(spark, source_dir))
+
+
+def kpi_period_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    return kpis.compare_periods(_src(spark, source_dir))
+
+
+def kpi_drilldown_year_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return kpis.drilldown_year_month(_src(spark, source_dir))
+
+
+def kpi_drilldown_division_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    return kpis.drilldown_division_product(_src(spark, source_dir))
+
+
+def kpi_peak_periods(spark: SparkSession, source_dir: str) -> DataFrame:
+    return kpis.peak_periods(_src(spark, source_dir), 5)
+
+
+def kpi_ticket_variation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return kpis.ticket_variation(_src(spark, source_dir))
+
+
+def kpi_product_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    return kpis.product_share(_src(spark, source_dir))
+
+
+def kpi_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return kpis.summary(_src(spark, source_dir), 2026)
+
+
+def kpi_commercial_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    return kpis.by_commercial_period(_src(spark, source_dir))

@@ -44,11 +44,8 @@ def fill_on_spine(
     on: Sequence[str],
     zeros: dict[str, Column],
 ) -> DataFrame:
-    """Left-join ``values`` onto ``spine`` and replace missing measures by zeros.
-
-    The spine is small and its size fixed by parameters, so it is broadcast.
-    """
-    joined = F.broadcast(spine).join(values, on=list(on), how="left")
+    """Left-join ``values`` onto ``spine`` and replace missing measures by zeros."""
+    joined = spine.join(values, on=list(on), how="left")
     for name, zero in zeros.items():
         joined = joined.withColumn(name, F.coalesce(F.col(name), zero))
     return joined
