@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesdeck.plans import customers, kpis, sales
+from salesdeck.plans import analytics, customers, kpis, sales
 from salesdeck.sources.tables import Sources
 
 
@@ -163,3 +163,110 @@ def kpi_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def kpi_commercial_period(spark: SparkSession, source_dir: str) -> DataFrame:
     return kpis.by_commercial_period(_src(spark, source_dir))
+
+
+# Further analyses.
+
+
+def approx_distinct_buyers_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.approx_distinct_buyers_monthly(_src(spark, source_dir))
+
+
+def approx_ticket_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.approx_ticket_quantiles(_src(spark, source_dir))
+
+
+def basket_size_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.basket_size_monthly(_src(spark, source_dir))
+
+
+def commercial_period_year_over_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.commercial_period_year_over_year(_src(spark, source_dir))
+
+
+def customer_count_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.customer_count_by_channel(_src(spark, source_dir))
+
+
+def distributor_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.distributor_ranking(_src(spark, source_dir))
+
+
+def division_mix_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.division_mix_by_channel(_src(spark, source_dir))
+
+
+def experiences_vs_products_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.experiences_vs_products_monthly(_src(spark, source_dir))
+
+
+def first_purchase_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.first_purchase_cohort_retention(_src(spark, source_dir))
+
+
+def fulfilment_flags_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.fulfilment_flags_backlog(_src(spark, source_dir))
+
+
+def inactive_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.inactive_customers(_src(spark, source_dir))
+
+
+def new_salons_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.new_salons_monthly(_src(spark, source_dir))
+
+
+def new_vs_returning_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.new_vs_returning_customers(_src(spark, source_dir))
+
+
+def online_channel_monthly_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.online_channel_monthly_scorecard(_src(spark, source_dir))
+
+
+def online_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.online_top_products(_src(spark, source_dir))
+
+
+def outstanding_balance_aging(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.outstanding_balance_aging(_src(spark, source_dir))
+
+
+def payment_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.payment_lag(_src(spark, source_dir))
+
+
+def promotion_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.promotion_performance(_src(spark, source_dir))
+
+
+def quota_attainment(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.quota_attainment(_src(spark, source_dir))
+
+
+def retail_sales_by_salon_tier(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.retail_sales_by_salon_tier(_src(spark, source_dir))
+
+
+def sales_by_company_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.sales_by_company_year(_src(spark, source_dir))
+
+
+def sales_by_geography(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.sales_by_geography(_src(spark, source_dir))
+
+
+def sales_status_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.sales_status_breakdown(_src(spark, source_dir))
+
+
+def salon_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.salon_activity(_src(spark, source_dir))
+
+
+def staff_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.staff_performance(_src(spark, source_dir))
+
+
+def year_over_year_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.year_over_year_monthly(_src(spark, source_dir))

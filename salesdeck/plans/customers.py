@@ -154,18 +154,23 @@ def _customer_attributes(src: Sources, region_by_municipality_as: str, with_regi
     return out.withColumn("nombre_cliente", full_name("nombre", "apellidos")).withColumnRenamed("id", "idcliente")
 
 
-def customer_dimension(src: Sources) -> DataFrame:
-    """One row per non-salon customer and branch, as the dashboard's customer table.
+def chosen_terms(src: Sources) -> DataFrame:
+    """One qualifying terms row per (customer, branch): type name, quotas and discount.
 
-    Of several qualifying terms rows of one pair, the lowest by quota,
-    discount, type, tier and staff ids (NULLs last) supplies the terms.
+    Of several qualifying rows of one pair, the lowest by quota, discount,
+    type, tier and staff ids (NULLs last) wins.
     """
-    chosen = first_by(
+    return first_by(
         qualifying_terms(src),
         ["idcliente", "idsucursal"],
         TERMS_ORDER,
         ["tipo", "cuota_inicial", "cuota", "descuento_pct"],
     )
+
+
+def customer_dimension(src: Sources) -> DataFrame:
+    """One row per non-salon customer and branch, as the dashboard's customer table."""
+    chosen = chosen_terms(src)
     attrs = _customer_attributes(src, "regioncomercial_municipio", with_region_by_id=True)
     labels = channel_labels(src).select("idsucursal", "idprosalon", "etiqueta")
     first_paid = first_paid_date_by_branch(src)
