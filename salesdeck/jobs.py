@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesdeck.plans import analytics, customers, kpis, sales
+from salesdeck.plans import analytics, customers, kpis, quality, refresh, sales
+from salesdeck.session import job_folder, run_folder
+from salesdeck.sources.snapshots import publish, read_published
 from salesdeck.sources.tables import Sources
 
 
@@ -270,3 +272,30 @@ def staff_performance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def year_over_year_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.year_over_year_monthly(_src(spark, source_dir))
+
+
+# Refresh, staging and data quality. These jobs write below the cluster's
+# shared checkpoint folder (``spark.checkpoint.dir``).
+
+
+def stage_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    report, _ = refresh.stage_sources(_src(spark, source_dir), run_folder(spark, "staged"))
+    return report
+
+
+def refresh_all(spark: SparkSession, source_dir: str) -> DataFrame:
+    return refresh.refresh_all(_src(spark, source_dir), job_folder(spark, "published"), run_folder(spark, "staged"))
+
+
+def data_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    target = f"{job_folder(spark, 'quality')}/data_quality_report"
+    publish(quality.data_quality_report(_src(spark, source_dir)), target)
+    return read_published(spark, target)
+
+
+def quarantine_invalid_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = _src(spark, source_dir)
+    root = job_folder(spark, "quality")
+    publish(quality.clean_lines(src), f"{root}/clean_lines")
+    publish(quality.quarantine_invalid_lines(src), f"{root}/quarantined_lines")
+    return read_published(spark, f"{root}/quarantined_lines")
