@@ -15,6 +15,7 @@ from salesdeck.plans import analytics, customers, kpis, quality, refresh, sales
 from salesdeck.session import job_folder, run_folder
 from salesdeck.sources.snapshots import publish, read_published
 from salesdeck.sources.tables import Sources
+from salesdeck.streaming import datasets as streaming
 
 
 def _src(spark: SparkSession, source_dir: str) -> Sources:
@@ -299,3 +300,42 @@ def quarantine_invalid_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     publish(quality.clean_lines(src), f"{root}/clean_lines")
     publish(quality.quarantine_invalid_lines(src), f"{root}/quarantined_lines")
     return read_published(spark, f"{root}/quarantined_lines")
+
+
+# Streaming: each job streams the given tables as they stand (availableNow),
+# then returns the maintained result. Checkpoints and outputs live below the
+# shared checkpoint folder.
+
+
+def _streams(spark: SparkSession, source_dir: str, names) -> dict[str, DataFrame]:
+    base = source_dir.rstrip("/")
+    return streaming.read_streams(spark, {n: f"{base}/{n}.parquet*" for n in names})
+
+
+def streaming_first_payment(spark: SparkSession, source_dir: str) -> DataFrame:
+    streams = _streams(spark, source_dir, ["ventas", "pagos_referenciados"])
+    out = run_folder(spark, "streaming_first_payment")
+    streaming.first_payment_stream(streams["ventas"], streams["pagos_referenciados"], out).awaitTermination()
+    return streaming.first_payment_result(spark, out)
+
+
+def streaming_online_sales_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    streams = _streams(spark, source_dir, ["ventas"])
+    out = run_folder(spark, "streaming_online_sales_daily")
+    streaming.online_sales_daily_stream(streams["ventas"], _src(spark, source_dir), out).awaitTermination()
+    return streaming.online_sales_daily_result(spark, out)
+
+
+def streaming_sales_headers(spark: SparkSession, source_dir: str) -> DataFrame:
+    names = ["ventas", "ventas_menudeo", "detalle_venta_menudeo", "pagos_referenciados"]
+    out = run_folder(spark, "streaming_sales_headers")
+    for query in streaming.sales_headers_streams(_streams(spark, source_dir, names), _src(spark, source_dir), out):
+        query.awaitTermination()
+    return streaming.sales_headers_result(spark, out)
+
+
+def streaming_retail_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    streams = _streams(spark, source_dir, ["ventas", "ventas_menudeo", "detalle_venta_menudeo"])
+    out = run_folder(spark, "streaming_retail_lines")
+    streaming.retail_lines_stream(streams, _src(spark, source_dir), out).awaitTermination()
+    return streaming.retail_lines_result(spark, out)
