@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesdeck.plans import analytics, customers, kpis, quality, refresh, sales
+from salesdeck.plans import analytics, customers, kpis, merge, quality, refresh, sales
 from salesdeck.session import job_folder, run_folder
 from salesdeck.sources.snapshots import publish, read_published
 from salesdeck.sources.tables import Sources
@@ -339,3 +339,20 @@ def streaming_retail_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     out = run_folder(spark, "streaming_retail_lines")
     streaming.retail_lines_stream(streams, _src(spark, source_dir), out).awaitTermination()
     return streaming.retail_lines_result(spark, out)
+
+
+# Incremental maintenance of published datasets.
+
+
+def sales_headers_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    target = f"{job_folder(spark, 'merged')}/sales_headers"
+    merge.merge_into(sales.sales_headers(_src(spark, source_dir)), target, ["idventa"], name="sales_headers")
+    return read_published(spark, target)
+
+
+def customer_dimension_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    target = f"{job_folder(spark, 'merged')}/customer_dimension"
+    merge.merge_into(
+        customers.customer_dimension(_src(spark, source_dir)), target, ["idcliente", "idsucursal"], name="customer_dimension"
+    )
+    return read_published(spark, target)
