@@ -38,10 +38,14 @@ MONEY = T.DecimalType(18, 2)
 def read_streams(
     spark: SparkSession, paths: Mapping[str, str], max_files_per_trigger: int | None = None
 ) -> dict[str, DataFrame]:
-    """Streaming DataFrames of source tables arriving as Parquet files under ``paths``."""
+    """Streaming DataFrames of source tables arriving as Parquet files under ``paths``.
+
+    Files are picked up in sub-folders too, so a landing folder may hold one
+    sub-folder per delivery.
+    """
     frames = {}
     for name, path in paths.items():
-        reader = spark.readStream.schema(SOURCE_SCHEMAS[name])
+        reader = spark.readStream.schema(SOURCE_SCHEMAS[name]).option("recursiveFileLookup", "true")
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
         frames[name] = reader.parquet(path)
