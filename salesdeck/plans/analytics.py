@@ -41,9 +41,8 @@ def _months(src: Sources, first=WINDOW_FIRST, last=WINDOW_LAST) -> DataFrame:
 def approx_distinct_buyers_monthly(src: Sources, years=ACTIVE_YEARS, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct buying customers per month (HyperLogLog++, ``rsd`` relative error)."""
     monthly = (
-        facts.sales(src, years)
-        .where(F.col("idcliente_full").isNotNull())
-        .groupBy(month_start("fecha_venta").alias("mes"))
+        facts.customer_totals(src, years, by=[month_start("fecha_venta").alias("mes")], where=F.col("idcliente_full").isNotNull())
+        .groupBy("mes")
         .agg(F.approx_count_distinct("idcliente_full", rsd).cast("double").alias("compradores_aprox"))
     )
     return fill_on_spine(_months(src), monthly, ["mes"], {"compradores_aprox": F.lit(0.0)})
@@ -91,13 +90,12 @@ def commercial_period_year_over_year(src: Sources, year: int = 2026) -> DataFram
     """
     cal = calendar_days(src).where(F.col("anio_comercial").isin(year - 1, year))
     per_period = (
-        facts.sales(src, years=None)
-        .select(F.to_date("fecha_venta").alias("fecha"), "total")
+        facts.customer_totals(src, years=None, by=[F.to_date("fecha_venta").alias("fecha")])
         .join(cal.select("fecha", "anio_comercial", "periodo"), "fecha", "inner")
         .groupBy("periodo")
         .agg(
-            F.sum(F.when(F.col("anio_comercial") == year - 1, F.col("total"))).alias("ventas_anterior"),
-            F.sum(F.when(F.col("anio_comercial") == year, F.col("total"))).alias("ventas_actual"),
+            facts.money_sum(F.when(F.col("anio_comercial") == year - 1, F.col("ventas"))).alias("ventas_anterior"),
+            facts.money_sum(F.when(F.col("anio_comercial") == year, F.col("ventas"))).alias("ventas_actual"),
         )
     )
     spine = src.spark.range(1, 14).select(F.col("id").cast("int").alias("periodo"))
@@ -128,10 +126,9 @@ def _customer_names(src: Sources) -> DataFrame:
 def distributor_ranking(src: Sources, n: int = 10, years=ACTIVE_YEARS) -> DataFrame:
     """The ``n`` customers with the highest sales in each branch; ties to the lower customer id."""
     per_customer = (
-        facts.sales(src, years)
-        .where(F.col("idcliente_full").isNotNull())
+        facts.customer_totals(src, years, where=F.col("idcliente_full").isNotNull())
         .groupBy("idsucursal", F.col("idcliente_full").alias("idcliente"))
-        .agg(F.sum("total").alias("ventas"), F.count(F.lit(1)).alias("pedidos"))
+        .agg(facts.money_sum("ventas").alias("ventas"), F.sum("pedidos").alias("pedidos"))
     )
     ranked = top_n_per_group(per_customer, n, ["idsucursal"], [F.desc_nulls_last("ventas"), F.asc("idcliente")])
     return ranked.join(_customer_names(src), ["idcliente", "idsucursal"], "left").select(
@@ -156,12 +153,17 @@ def division_mix_by_channel(src: Sources, after=LINES_AFTER) -> DataFrame:
 
 def experiences_vs_products_monthly(src: Sources, years=ACTIVE_YEARS) -> DataFrame:
     """Monthly sales and orders split into experience-type and product-type sales."""
-    headers = facts.with_channel(sales_headers(src, years), src, "idcliente", "idsucursal")
-    monthly = (
-        headers.where(F.col("canal") != facts.TEST_CHANNEL)
-        .groupBy(month_start("fecha_venta").alias("mes"), "tipo")
+    per_customer = (
+        sales_headers(src, years)
+        .groupBy("idcliente", "idsucursal", month_start("fecha_venta").alias("mes"), "tipo")
         .agg(F.sum("total_precio_distribuidor").alias("ventas"), F.count(F.lit(1)).alias("pedidos"))
     )
+    monthly = (
+        facts.with_channel(per_customer, src, "idcliente", "idsucursal")
+        .where(F.col("canal") != facts.TEST_CHANNEL)
+        .groupBy("mes", "tipo")
+        .agg(facts.money_sum("ventas").alias("ventas"), F.sum("pedidos").alias("pedidos"))
+    )
     spine = _months(src).select("mes", F.explode(F.array(F.lit("Experiencias"), F.lit("Productos"))).alias("tipo"))
     return fill_on_spine(spine, monthly, ["mes", "tipo"], {"ventas": zero_money(), "pedidos": zero_count()})
 
@@ -178,12 +180,7 @@ def first_purchase_cohort_retention(src: Sources, years=ACTIVE_YEARS) -> DataFra
         .where((F.col("cohorte") >= F.lit(WINDOW_FIRST)) & (F.col("cohorte") <= F.lit(WINDOW_LAST)))
     )
     sizes = members.groupBy("cohorte").agg(F.count(F.lit(1)).alias("clientes_cohorte"))
-    activity = (
-        facts.sales(src, years)
-        .where(F.col("idcliente_full").isNotNull())
-        .select(F.col("idcliente_full").alias("idcliente"), month_start("fecha_venta").alias("mes"))
-        .distinct()
-    )
+    activity = _monthly_buyers(src, years)
     active = (
         members.join(activity, "idcliente", "inner")
         .where(F.col("mes") >= F.col("cohorte"))
@@ -205,8 +202,11 @@ def first_purchase_cohort_retention(src: Sources, years=ACTIVE_YEARS) -> DataFra
 
 def fulfilment_flags_backlog(src: Sources, years=ACTIVE_YEARS) -> DataFrame:
     """Orders and sales per branch by fulfilment state (extracted, packed, invoiced)."""
-    return facts.sales(src, years).groupBy("idsucursal", "extraido", "empaquetado", "timbrado").agg(
-        F.count(F.lit(1)).alias("pedidos"), F.sum("total").alias("ventas")
+    flags = ["extraido", "empaquetado", "timbrado"]
+    return (
+        facts.customer_totals(src, years, by=[F.col(c) for c in flags])
+        .groupBy("idsucursal", *flags)
+        .agg(F.sum("pedidos").alias("pedidos"), facts.money_sum("ventas").alias("ventas"))
     )
 
 
@@ -253,14 +253,18 @@ def new_salons_monthly(src: Sources, first_month=WINDOW_FIRST) -> DataFrame:
     return fill_on_spine(spine, monthly, ["mes"], {"salones_nuevos": zero_count(), "con_recompra": zero_count()})
 
 
-def new_vs_returning_customers(src: Sources, years=ACTIVE_YEARS) -> DataFrame:
-    """Per month, active customers split into new, returning and without a prior first purchase."""
-    activity = (
-        facts.sales(src, years)
-        .where(F.col("idcliente_full").isNotNull())
-        .select(F.col("idcliente_full").alias("idcliente"), month_start("fecha_venta").alias("mes"))
+def _monthly_buyers(src: Sources, years) -> DataFrame:
+    """Distinct (customer, month) pairs with a sale, from per-customer monthly totals."""
+    return (
+        facts.customer_totals(src, years, by=[month_start("fecha_venta").alias("mes")], where=F.col("idcliente_full").isNotNull())
+        .select(F.col("idcliente_full").alias("idcliente"), "mes")
         .distinct()
     )
+
+
+def new_vs_returning_customers(src: Sources, years=ACTIVE_YEARS) -> DataFrame:
+    """Per month, active customers split into new, returning and without a prior first purchase."""
+    activity = _monthly_buyers(src, years)
     firsts = first_purchase(src).select("idcliente", "primer_compra")
     classified = activity.join(firsts, "idcliente", "left")
     is_new = F.trunc("primer_compra", "month") == F.col("mes")
@@ -322,30 +326,54 @@ def _aging_bucket(age: Column) -> Column:
 def outstanding_balance_aging(src: Sources, as_of=AS_OF) -> DataFrame:
     """Outstanding balances per branch, bucketed by the age of the sale in days."""
     as_of_lit = F.lit(as_of)
-    owed = facts.sales(src, years=None).where(
-        (F.col("adeudo") > 0) & (F.to_date("fecha_venta") <= as_of_lit)
+    owed = facts.customer_totals(
+        src,
+        years=None,
+        by=[F.to_date("fecha_venta").alias("fecha")],
+        extra=[F.sum("adeudo").alias("_adeudo")],
+        where=(F.col("adeudo") > 0) & (F.to_date("fecha_venta") <= as_of_lit),
     )
     return (
-        owed.withColumn("tramo", _aging_bucket(F.datediff(as_of_lit, F.to_date("fecha_venta"))))
+        owed.withColumn("tramo", _aging_bucket(F.datediff(as_of_lit, "fecha")))
         .groupBy("idsucursal", "tramo")
-        .agg(F.count(F.lit(1)).alias("ventas"), F.sum("adeudo").alias("adeudo"))
+        .agg(F.sum("pedidos").alias("ventas"), facts.money_sum("_adeudo").alias("adeudo"))
     )
 
 
 def payment_lag(src: Sources, years=ACTIVE_YEARS, within_days: int = 7) -> DataFrame:
-    """Per month of sale: sales with an authorized payment and how long authorization took."""
+    """Per month of sale: sales with an authorized payment and how long authorization took.
+
+    The earliest authorization is joined to each sale by sale id (a unique,
+    evenly spread key); lags are then summed per customer, branch and month
+    before the channel is attached.
+    """
     first_auth = (
         src.pagos_referenciados.where(F.col("fecha_autorizacion").isNotNull() & F.col("idventa").isNotNull())
         .groupBy("idventa")
         .agg(F.min("fecha_autorizacion").alias("_auth"))
     )
-    s = facts.sales(src, years).join(first_auth, F.col("id") == F.col("idventa"), "left")
+    with_auth = src.ventas.where(in_years("fecha_venta", years)).join(
+        first_auth, F.col("id") == F.col("idventa"), "left"
+    )
     lag_days = F.timestamp_diff("SECOND", F.col("fecha_venta"), F.col("_auth")).cast("double") / 86400.0
-    monthly = s.groupBy(month_start("fecha_venta").alias("mes")).agg(
-        F.count(F.lit(1)).alias("pedidos"),
-        F.count("_auth").alias("pedidos_autorizados"),
-        F.avg(lag_days).alias("dias_promedio"),
-        F.count(F.when(lag_days <= within_days, F.lit(1))).alias("en_7_dias"),
+    monthly = (
+        facts.customer_totals(
+            src.replace(ventas=with_auth),
+            years=None,
+            by=[month_start("fecha_venta").alias("mes")],
+            extra=[
+                F.count("_auth").alias("_authorized"),
+                F.sum(lag_days).alias("_lag_days"),
+                F.count(F.when(lag_days <= within_days, F.lit(1))).alias("_within"),
+            ],
+        )
+        .groupBy("mes")
+        .agg(
+            F.sum("pedidos").alias("pedidos"),
+            F.sum("_authorized").alias("pedidos_autorizados"),
+            (F.sum("_lag_days") / F.sum("_authorized")).alias("dias_promedio"),
+            F.sum("_within").alias("en_7_dias"),
+        )
     )
     return fill_on_spine(
         _months(src),
@@ -391,7 +419,11 @@ def quota_attainment(src: Sources, year: int = 2026) -> DataFrame:
 
 
 def retail_sales_by_salon_tier(src: Sources, after=LINES_AFTER) -> DataFrame:
-    """Retail amount, tickets and salons per salon tier of the salon in the sale's branch."""
+    """Retail amount, tickets and salons per salon tier of the salon in the sale's branch.
+
+    Lines are summed per ticket first, so the tier lookup joins one row per
+    ticket rather than one per line.
+    """
     tiers = code_names(src, "tipo_salon").select(F.col("id").alias("_tier_id"), F.col("nombre").alias("nivel"))
     salon_tier = (
         src.configuracion_clientes_full.where(F.col("idnivel").isNotNull())
@@ -400,9 +432,13 @@ def retail_sales_by_salon_tier(src: Sources, after=LINES_AFTER) -> DataFrame:
         .join(tiers, "_tier_id", "left")
         .select("id_salon", "idsucursal", "nivel")
     )
-    return (
+    per_ticket = (
         facts.lines(src, after)
-        .join(salon_tier, ["id_salon", "idsucursal"], "left")
+        .groupBy("id_salon", "idsucursal", "idventa_menudeo")
+        .agg(F.sum("importe_precio_publico").alias("importe_precio_publico"))
+    )
+    return (
+        per_ticket.join(salon_tier, ["id_salon", "idsucursal"], "left")
         .groupBy("nivel")
         .agg(
             F.sum("importe_precio_publico").alias("importe"),
@@ -415,11 +451,11 @@ def retail_sales_by_salon_tier(src: Sources, after=LINES_AFTER) -> DataFrame:
 def sales_by_company_year(src: Sources, years=ACTIVE_YEARS) -> DataFrame:
     """Yearly sales, orders and customers per company of the sale's branch."""
     return (
-        facts.sales(src, years)
-        .groupBy(company("idsucursal").alias("empresa"), F.year("fecha_venta").alias("anio"))
+        facts.customer_totals(src, years, by=[F.year("fecha_venta").alias("anio")])
+        .groupBy(company("idsucursal").alias("empresa"), "anio")
         .agg(
-            F.sum("total").alias("ventas"),
-            F.count(F.lit(1)).alias("pedidos"),
+            facts.money_sum("ventas").alias("ventas"),
+            F.sum("pedidos").alias("pedidos"),
             F.count_distinct("idcliente_full").alias("clientes"),
         )
     )
@@ -437,20 +473,26 @@ def sales_by_geography(src: Sources, years=ACTIVE_YEARS) -> DataFrame:
         .join(regions, "idregion", "left")
         .select(F.col("idcliente").alias("_geo_cliente"), F.col("idsucursal").alias("_geo_sucursal"), "estado", "regioncomercial")
     )
-    s = facts.sales(src, years).join(
+    s = facts.customer_totals(src, years).join(
         geo,
         (F.col("idcliente_full") == F.col("_geo_cliente")) & (F.col("idsucursal") == F.col("_geo_sucursal")),
         "left",
     )
     return s.groupBy("estado", "regioncomercial").agg(
-        F.sum("total").alias("ventas"), F.count(F.lit(1)).alias("pedidos"), F.count_distinct("idcliente_full").alias("clientes")
+        facts.money_sum("ventas").alias("ventas"),
+        F.sum("pedidos").alias("pedidos"),
+        F.count_distinct("idcliente_full").alias("clientes"),
     )
 
 
 def sales_status_breakdown(src: Sources, years=ACTIVE_YEARS) -> DataFrame:
     """Sales, orders and balances owed per year and status code, codes exactly as stored."""
-    return facts.sales(src, years).groupBy(F.year("fecha_venta").alias("anio"), "status").agg(
-        F.count(F.lit(1)).alias("pedidos"), F.sum("total").alias("ventas"), F.sum("adeudo").alias("adeudo")
+    return (
+        facts.customer_totals(
+            src, years, by=[F.year("fecha_venta").alias("anio"), F.col("status")], extra=[F.sum("adeudo").alias("_adeudo")]
+        )
+        .groupBy("anio", "status")
+        .agg(F.sum("pedidos").alias("pedidos"), facts.money_sum("ventas").alias("ventas"), facts.money_sum("_adeudo").alias("adeudo"))
     )
 
 
@@ -491,7 +533,12 @@ def staff_performance(src: Sources, years=ACTIVE_YEARS) -> DataFrame:
             "coordinador",
         )
     )
-    s = src.ventas.where(in_years("fecha_venta", years)).join(
+    per_pair = (
+        src.ventas.where(in_years("fecha_venta", years))
+        .groupBy("idcliente_full", "idsucursal")
+        .agg(F.sum("total").alias("ventas"), F.count(F.lit(1)).alias("pedidos"))
+    )
+    s = per_pair.join(
         staffed,
         (F.col("idcliente_full") == F.col("_st_cliente")) & (F.col("idsucursal") == F.col("_st_sucursal")),
         "inner",
@@ -499,28 +546,30 @@ def staff_performance(src: Sources, years=ACTIVE_YEARS) -> DataFrame:
     roles = F.array(
         *[F.struct(F.lit(r).alias("rol"), F.col(r).alias("nombre")) for r in ("director", "ejecutivo", "coordinador")]
     )
-    credited = s.select("idcliente_full", "idsucursal", "total", F.explode(roles).alias("_r")).where(
+    credited = s.select("idcliente_full", "idsucursal", "ventas", "pedidos", F.explode(roles).alias("_r")).where(
         F.col("_r.nombre").isNotNull()
     )
     return credited.groupBy(F.col("_r.rol").alias("rol"), F.col("_r.nombre").alias("nombre")).agg(
         F.count_distinct("idcliente_full", "idsucursal").alias("clientes"),
-        F.count(F.lit(1)).alias("pedidos"),
-        F.sum("total").alias("ventas"),
+        F.sum("pedidos").alias("pedidos"),
+        facts.money_sum("ventas").alias("ventas"),
     )
 
 
 def year_over_year_monthly(src: Sources, year: int = 2026) -> DataFrame:
     """Each calendar month of ``year`` against the same month of the year before."""
-    prev_year = F.year("fecha_venta") == year - 1
-    this_year = F.year("fecha_venta") == year
+    prev_year = F.col("anio") == year - 1
+    this_year = F.col("anio") == year
     monthly = (
-        facts.sales(src, (year - 1, year))
-        .groupBy(F.month("fecha_venta").alias("mes"))
+        facts.customer_totals(
+            src, (year - 1, year), by=[F.year("fecha_venta").alias("anio"), F.month("fecha_venta").alias("mes")]
+        )
+        .groupBy("mes")
         .agg(
-            F.sum(F.when(prev_year, F.col("total"))).alias(f"ventas_{year - 1}"),
-            F.sum(F.when(this_year, F.col("total"))).alias(f"ventas_{year}"),
-            F.count(F.when(prev_year, F.lit(1))).alias(f"pedidos_{year - 1}"),
-            F.count(F.when(this_year, F.lit(1))).alias(f"pedidos_{year}"),
+            facts.money_sum(F.when(prev_year, F.col("ventas"))).alias(f"ventas_{year - 1}"),
+            facts.money_sum(F.when(this_year, F.col("ventas"))).alias(f"ventas_{year}"),
+            F.sum(F.when(prev_year, F.col("pedidos"))).alias(f"pedidos_{year - 1}"),
+            F.sum(F.when(this_year, F.col("pedidos"))).alias(f"pedidos_{year}"),
         )
     )
     spine = src.spark.range(1, 13).select(F.col("id").cast("int").alias("mes"))

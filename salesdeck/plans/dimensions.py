@@ -18,6 +18,7 @@ def code_names(src: Sources, domain: str) -> DataFrame:
     return src.dimension(
         f"aux:{domain}",
         lambda: src.catalogos_aux.where(F.col("dominio") == domain).select("id", "nombre").distinct(),
+        "catalogos_aux",
     )
 
 
@@ -30,6 +31,7 @@ def staff(src: Sources, role: str) -> DataFrame:
             full_name("nombre", "apellidos").alias("staff_name"),
             F.col("idsucursal").alias("staff_branch"),
         ),
+        "personal",
     )
 
 
@@ -47,7 +49,7 @@ def products(src: Sources) -> DataFrame:
             )
         )
 
-    return src.dimension("products", build)
+    return src.dimension("products", build, "catalogo")
 
 
 def experience_products(src: Sources) -> DataFrame:
@@ -61,7 +63,7 @@ def experience_products(src: Sources) -> DataFrame:
             F.col("id").alias("idcatalogo")
         )
 
-    return src.dimension("experience_products", build)
+    return src.dimension("experience_products", build, "catalogo")
 
 
 def channel_labels(src: Sources) -> DataFrame:
@@ -79,4 +81,4 @@ def channel_labels(src: Sources) -> DataFrame:
             F.count(F.lit(1)).alias("reglas"),
         ).select("idsucursal", "idprosalon", F.col("_win.etiqueta").alias("etiqueta"), "reglas")
 
-    return src.dimension("channel_labels", build)
+    return src.dimension("channel_labels", build, "reglas_canal")

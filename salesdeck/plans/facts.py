@@ -13,12 +13,12 @@ the skewed partitions of the sort-merge join.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesdeck.functions.expressions import in_years
+from salesdeck.functions.expressions import after_date, in_years
 from salesdeck.plans.customers import customer_channels
 from salesdeck.plans.dimensions import products
 from salesdeck.plans.sales import ACTIVE_YEARS, LINES_AFTER, sale_lines
@@ -62,11 +62,48 @@ def sales(src: Sources, years: Iterable[int] | None = ACTIVE_YEARS, exclude: Ite
     return _exclude(with_channel(rows, src, "idcliente_full", "idsucursal"), exclude)
 
 
+def customer_totals(
+    src: Sources,
+    years: Iterable[int] | None = ACTIVE_YEARS,
+    by: Sequence[Column] = (),
+    extra: Sequence[Column] = (),
+    exclude: Iterable[str] = (TEST_CHANNEL,),
+    where: Column | None = None,
+) -> DataFrame:
+    """Sales pre-aggregated per (customer, branch, *by), with the channel attached.
+
+    ``ventas`` is the sum of totals and ``pedidos`` the number of sales of the
+    group; ``extra`` adds further aggregates. Because the channel depends only
+    on (customer, branch), sales are combined map-side before any shuffle and
+    only the aggregated rows meet the channel table: a customer holding a
+    third of all sales contributes one row per group, not a third of the data.
+    KPIs re-aggregate these rows by their own keys.
+    """
+    rows = src.ventas if years is None else src.ventas.where(in_years("fecha_venta", years))
+    if where is not None:
+        rows = rows.where(where)
+    partial = rows.groupBy("idcliente_full", "idsucursal", *by).agg(
+        F.sum("total").alias("ventas"), F.count(F.lit(1)).alias("pedidos"), *extra
+    )
+    return _exclude(with_channel(partial, src, "idcliente_full", "idsucursal"), exclude)
+
+
+def money_sum(c: str | Column = "ventas") -> Column:
+    """Sum of pre-aggregated money, kept at the precision of a direct sum of totals."""
+    return F.sum(c).cast("decimal(28,2)")
+
+
 def lines(src: Sources, after=LINES_AFTER, exclude: Iterable[str] = (TEST_CHANNEL,)) -> DataFrame:
     """Retail lines of sales dated after ``after`` with the sale's ``canal``.
 
     Rows and columns are those of the retail lines dataset except the
     product and distributor names; ``division`` is the product's division name.
+    The channel is attached to each sale (one narrow row per sale) before the
+    lines are joined, so lines are never shuffled by the skewed customer key,
+    and sales of excluded channels never reach the line join.
     """
-    base = sale_lines(src, after).join(products(src).select("idcatalogo", "division"), "idcatalogo", "left")
-    return _exclude(with_channel(base, src, "id_distribuidor", "idsucursal"), exclude)
+    sales_rows = _exclude(
+        with_channel(src.ventas.where(after_date("fecha_venta", after)), src, "idcliente_full", "idsucursal"), exclude
+    )
+    base = sale_lines(src, after, sales_rows, carry=["canal"])
+    return base.join(products(src).select("idcatalogo", "division"), "idcatalogo", "left")

@@ -46,29 +46,30 @@ def _window_bounds(years) -> tuple[dt.date, dt.date]:
 
 
 def _sales_measures() -> list[Column]:
-    return [F.sum("total").alias("ventas"), F.count(F.lit(1)).alias("pedidos")]
+    """Re-aggregation of pre-aggregated customer totals into sales and orders."""
+    return [facts.money_sum("ventas").alias("ventas"), F.sum("pedidos").alias("pedidos")]
 
 
 def online_sales(src: Sources, years=ACTIVE_YEARS, channel: str = facts.ONLINE_CHANNEL) -> DataFrame:
     """Total sales and orders of one channel (online by default) over ``years``."""
-    s = facts.sales(src, years, exclude=()).where(F.col("canal") == channel)
-    return s.agg(
-        F.coalesce(F.sum("total"), zero_money()).alias("ventas_online"),
-        F.count(F.lit(1)).alias("pedidos_online"),
+    t = facts.customer_totals(src, years, exclude=()).where(F.col("canal") == channel)
+    return t.agg(
+        F.coalesce(facts.money_sum("ventas"), zero_money()).alias("ventas_online"),
+        F.coalesce(F.sum("pedidos"), zero_count()).alias("pedidos_online"),
     )
 
 
 def orders_by_channel(src: Sources, years=ACTIVE_YEARS) -> DataFrame:
     """Orders and distinct buying customers per channel."""
-    return facts.sales(src, years).groupBy("canal").agg(
-        F.count(F.lit(1)).alias("pedidos"), F.count_distinct("idcliente_full").alias("clientes")
+    return facts.customer_totals(src, years).groupBy("canal").agg(
+        F.sum("pedidos").alias("pedidos"), F.count_distinct("idcliente_full").alias("clientes")
     )
 
 
 def average_ticket(src: Sources, years=ACTIVE_YEARS) -> DataFrame:
     """Sales divided by orders per channel."""
     return (
-        facts.sales(src, years)
+        facts.customer_totals(src, years)
         .groupBy("canal")
         .agg(*_sales_measures())
         .select("canal", "ventas", "pedidos", ratio("ventas", "pedidos").alias("ticket_promedio"))
@@ -76,8 +77,9 @@ def average_ticket(src: Sources, years=ACTIVE_YEARS) -> DataFrame:
 
 
 def monthly_sales(src: Sources, years=ACTIVE_YEARS, by: tuple[str, ...] = ()) -> DataFrame:
-    """Sales and orders per month (and ``by`` columns), only months with sales."""
-    return facts.sales(src, years).groupBy(*by, month_start("fecha_venta").alias("mes")).agg(*_sales_measures())
+    """Sales and orders per month (and ``by`` columns, such as ``canal``), only months with sales."""
+    t = facts.customer_totals(src, years, by=[month_start("fecha_venta").alias("mes")])
+    return t.groupBy(*by, "mes").agg(*_sales_measures())
 
 
 def trend_monthly(src: Sources, years=ACTIVE_YEARS) -> DataFrame:
@@ -129,7 +131,11 @@ def trend_weekly(src: Sources, years=ACTIVE_YEARS) -> DataFrame:
     last = dt.date(years[-1], 12, 31)
     first_monday = first - dt.timedelta(days=first.weekday())
     last_monday = last - dt.timedelta(days=last.weekday())
-    weekly = facts.sales(src, years).groupBy(week_start("fecha_venta").alias("semana")).agg(*_sales_measures())
+    weekly = (
+        facts.customer_totals(src, years, by=[week_start("fecha_venta").alias("semana")])
+        .groupBy("semana")
+        .agg(*_sales_measures())
+    )
     return fill_on_spine(
         period_spine(src.spark, first_monday, last_monday, "week", "semana"),
         weekly,
@@ -140,7 +146,9 @@ def trend_weekly(src: Sources, years=ACTIVE_YEARS) -> DataFrame:
 
 def trend_yearly(src: Sources, years=ACTIVE_YEARS) -> DataFrame:
     """Yearly sales, orders, average ticket and growth against the previous year."""
-    yearly = facts.sales(src, years).groupBy(F.year("fecha_venta").alias("anio")).agg(*_sales_measures())
+    yearly = (
+        facts.customer_totals(src, years, by=[F.year("fecha_venta").alias("anio")]).groupBy("anio").agg(*_sales_measures())
+    )
     spine = src.spark.range(1).select(F.explode(F.array(*[F.lit(y) for y in sorted(set(years))])).alias("anio"))
     filled = fill_on_spine(spine, yearly, ["anio"], {"ventas": zero_money(), "pedidos": zero_count()})
     return with_growth(filled, "anio", "ventas", "_prev", "crecimiento").select(
@@ -183,7 +191,7 @@ def top_products_per_division(src: Sources, n: int = 5, after=LINES_AFTER) -> Da
 
 def sales_by_channel(src: Sources, years=ACTIVE_YEARS) -> DataFrame:
     """Sales, orders, share of total and rank per channel."""
-    per_channel = facts.sales(src, years).groupBy("canal").agg(*_sales_measures())
+    per_channel = facts.customer_totals(src, years).groupBy("canal").agg(*_sales_measures())
     everything = Window.partitionBy()
     return per_channel.select(
         "canal",
@@ -205,16 +213,24 @@ def category_performance(src: Sources, after=LINES_AFTER) -> DataFrame:
 
 
 def purchase_behaviour(src: Sources, years=ACTIVE_YEARS) -> DataFrame:
-    """Per customer: orders, spend, first and last date, mean days between orders, repeat flag."""
+    """Per customer: orders, spend, first and last date, mean days between orders, repeat flag.
+
+    Totals are combined per (customer, branch) first, where the channel is
+    known, and then across the customer's branches.
+    """
     per_customer = (
-        facts.sales(src, years)
-        .where(F.col("idcliente_full").isNotNull())
+        facts.customer_totals(
+            src,
+            years,
+            extra=[F.min(F.to_date("fecha_venta")).alias("_first"), F.max(F.to_date("fecha_venta")).alias("_last")],
+            where=F.col("idcliente_full").isNotNull(),
+        )
         .groupBy(F.col("idcliente_full").alias("idcliente"))
         .agg(
-            F.count(F.lit(1)).alias("pedidos"),
-            F.sum("total").alias("gasto"),
-            F.min(F.to_date("fecha_venta")).alias("primera_compra"),
-            F.max(F.to_date("fecha_venta")).alias("ultima_compra"),
+            F.sum("pedidos").alias("pedidos"),
+            facts.money_sum("ventas").alias("gasto"),
+            F.min("_first").alias("primera_compra"),
+            F.max("_last").alias("ultima_compra"),
         )
     )
     return per_customer.select(
@@ -239,12 +255,14 @@ def compare_periods(
     """Two half-open date ranges side by side per channel, in one pass over the sales."""
     in_cur = in_range("fecha_venta", *current)
     in_base = in_range("fecha_venta", *baseline)
-    s = facts.sales(src, years=None).where(in_cur | in_base)
-    per_channel = s.groupBy("canal").agg(
-        F.coalesce(F.sum(F.when(in_cur, F.col("total"))), zero_money()).alias("ventas_actual"),
-        F.coalesce(F.sum(F.when(in_base, F.col("total"))), zero_money()).alias("ventas_base"),
-        F.count(F.when(in_cur, F.lit(1))).alias("pedidos_actual"),
-        F.count(F.when(in_base, F.lit(1))).alias("pedidos_base"),
+    t = facts.customer_totals(
+        src, years=None, by=[in_cur.alias("_cur"), in_base.alias("_base")], where=in_cur | in_base
+    )
+    per_channel = t.groupBy("canal").agg(
+        F.coalesce(facts.money_sum(F.when(F.col("_cur"), F.col("ventas"))), zero_money()).alias("ventas_actual"),
+        F.coalesce(facts.money_sum(F.when(F.col("_base"), F.col("ventas"))), zero_money()).alias("ventas_base"),
+        F.coalesce(F.sum(F.when(F.col("_cur"), F.col("pedidos"))), zero_count()).alias("pedidos_actual"),
+        F.coalesce(F.sum(F.when(F.col("_base"), F.col("pedidos"))), zero_count()).alias("pedidos_base"),
     )
     return per_channel.select(
         "canal",
@@ -259,10 +277,10 @@ def compare_periods(
 
 def drilldown_year_month(src: Sources, years=ACTIVE_YEARS) -> DataFrame:
     """Sales, orders and average ticket by year and month, with year subtotals and a grand total."""
-    s = facts.sales(src, years).select(
-        F.year("fecha_venta").alias("anio"), F.month("fecha_venta").alias("mes"), "total"
+    t = facts.customer_totals(
+        src, years, by=[F.year("fecha_venta").alias("anio"), F.month("fecha_venta").alias("mes")]
     )
-    rolled = drilldown(s, ["anio", "mes"], _sales_measures())
+    rolled = drilldown(t, ["anio", "mes"], _sales_measures())
     return rolled.select(
         "anio", "mes", "nivel", "ventas", "pedidos", ratio("ventas", "pedidos").alias("ticket_promedio")
     )
@@ -287,12 +305,12 @@ def online_monthly(src: Sources, years=ACTIVE_YEARS) -> DataFrame:
     first, last = _window_bounds(years)
     online = F.col("canal") == facts.ONLINE_CHANNEL
     monthly = (
-        facts.sales(src, years)
-        .groupBy(month_start("fecha_venta").alias("mes"))
+        facts.customer_totals(src, years, by=[month_start("fecha_venta").alias("mes")])
+        .groupBy("mes")
         .agg(
-            F.sum(F.when(online, F.col("total"))).alias("ventas_online"),
-            F.count(F.when(online, F.lit(1))).alias("pedidos_online"),
-            F.sum("total").alias("ventas_total"),
+            facts.money_sum(F.when(online, F.col("ventas"))).alias("ventas_online"),
+            F.sum(F.when(online, F.col("pedidos"))).alias("pedidos_online"),
+            facts.money_sum("ventas").alias("ventas_total"),
         )
     )
     return fill_on_spine(
@@ -370,18 +388,18 @@ def product_share(src: Sources, after=LINES_AFTER) -> DataFrame:
 
 def summary(src: Sources, year: int = 2026) -> DataFrame:
     """Headline figures of ``year`` against the year before, in one conditional aggregation."""
-    cur = F.year("fecha_venta") == year
-    prev = F.year("fecha_venta") == year - 1
+    t = facts.customer_totals(src, (year - 1, year), by=[F.year("fecha_venta").alias("anio")])
+    cur = F.col("anio") == year
     online = F.col("canal") == facts.ONLINE_CHANNEL
-    agg = facts.sales(src, (year - 1, year)).agg(
-        F.sum(F.when(cur, F.col("total"))).alias("ventas"),
-        F.count(F.when(cur, F.lit(1))).alias("pedidos"),
-        F.sum(F.when(cur & online, F.col("total"))).alias("ventas_online"),
-        F.sum(F.when(prev, F.col("total"))).alias("ventas_anterior"),
+    agg = t.agg(
+        facts.money_sum(F.when(cur, F.col("ventas"))).alias("ventas"),
+        F.sum(F.when(cur, F.col("pedidos"))).alias("pedidos"),
+        facts.money_sum(F.when(cur & online, F.col("ventas"))).alias("ventas_online"),
+        facts.money_sum(F.when(F.col("anio") == year - 1, F.col("ventas"))).alias("ventas_anterior"),
     )
     filled = agg.select(
         F.coalesce("ventas", zero_money()).alias("ventas"),
-        "pedidos",
+        F.coalesce("pedidos", zero_count()).alias("pedidos"),
         F.coalesce("ventas_online", zero_money()).alias("ventas_online"),
         F.coalesce("ventas_anterior", zero_money()).alias("ventas_anterior"),
     )
@@ -398,7 +416,7 @@ def summary(src: Sources, year: int = 2026) -> DataFrame:
 
 def calendar_days(src: Sources) -> DataFrame:
     """The commercial calendar, broadcast when its size is proven small."""
-    return src.dimension("calendar", lambda: src.calendario_comercial)
+    return src.dimension("calendar", lambda: src.calendario_comercial, "calendario_comercial")
 
 
 def by_commercial_period(src: Sources, years=ACTIVE_YEARS) -> DataFrame:
@@ -416,8 +434,7 @@ def by_commercial_period(src: Sources, years=ACTIVE_YEARS) -> DataFrame:
         .agg(F.min("etiqueta_periodo").alias("etiqueta_periodo"))
     )
     per_period = (
-        facts.sales(src, years)
-        .select(F.to_date("fecha_venta").alias("fecha"), "total")
+        facts.customer_totals(src, years, by=[F.to_date("fecha_venta").alias("fecha")])
         .join(cal.select("fecha", "anio_comercial", "periodo"), "fecha", "inner")
         .groupBy("anio_comercial", "periodo")
         .agg(*_sales_measures())

@@ -6,7 +6,7 @@ at distributor price, line amounts at public price.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -131,19 +131,23 @@ def sales_headers(src: Sources, years: Iterable[int] = ACTIVE_YEARS) -> DataFram
     )
 
 
-def sale_lines(src: Sources, after=LINES_AFTER) -> DataFrame:
+def sale_lines(src: Sources, after=LINES_AFTER, sales_rows: DataFrame | None = None, carry: Sequence[str] = ()) -> DataFrame:
     """Ticket lines of sales dated after ``after``, joined to their ticket and sale.
 
     Columns are named as in the retail lines dataset; product and distributor
     names are not resolved here, so KPIs that only need keys and measures
-    skip those joins.
+    skip those joins. ``sales_rows`` replaces ``ventas`` (for example sales
+    already carrying their channel) and ``carry`` names its extra columns to
+    keep.
     """
-    sales = src.ventas.where(after_date("fecha_venta", after)).select(
+    base = src.ventas if sales_rows is None else sales_rows
+    sales = base.where(after_date("fecha_venta", after)).select(
         F.col("id").alias("idventa"),
         F.to_date("fecha_venta").alias("fecha_venta"),
         "idsucursal",
         F.col("idcliente_full").alias("id_distribuidor"),
         F.col("status").alias("status_venta"),
+        *carry,
     )
     tickets = src.ventas_menudeo.select(
         F.col("id").alias("idventa_menudeo"),
@@ -177,13 +181,28 @@ def retail_lines(src: Sources, after=LINES_AFTER) -> DataFrame:
     the sale's customer has terms in the sale's branch.
     """
     return (
-        sale_lines(src, after)
+        sale_lines(src, after, named_sales(src, src.ventas), carry=["nombre_distribuidor"])
         .join(products(src), "idcatalogo", "left")
-        .join(distributor_names(src), ["id_distribuidor", "idsucursal"], "left")
         .select(*LINE_COLUMNS)
     )
 
 
+def named_sales(src: Sources, sales_rows: DataFrame) -> DataFrame:
+    """Sales with the distributor name of their (customer, branch), joined per sale, not per line.
+
+    Joining names to the few columns of each sale, before the lines meet the
+    sales, keeps the skewed customer key out of the large line shuffle.
+    """
+    names = distributor_names(src).select(
+        F.col("id_distribuidor").alias("_n_cliente"), F.col("idsucursal").alias("_n_sucursal"), "nombre_distribuidor"
+    )
+    return sales_rows.join(
+        names,
+        (F.col("idcliente_full") == F.col("_n_cliente")) & (F.col("idsucursal") == F.col("_n_sucursal")),
+        "left",
+    ).drop("_n_cliente", "_n_sucursal")
+
+
 def retail_lines_salon_fanout(src: Sources, after=LINES_AFTER) -> DataFrame:
     """Retail lines repeated once per branch in which the line's salon has terms.
 

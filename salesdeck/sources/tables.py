@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesdeck.operators.lookups import bounded_broadcast
+from salesdeck.operators.lookups import fits_broadcast
 from salesdeck.sources.schemas import RENAMES, SOURCE_SCHEMAS, SOURCE_TABLES
 
 
@@ -44,11 +44,21 @@ class Sources:
     def __init__(self, frames: Mapping[str, DataFrame]):
         self._frames = dict(frames)
         self._dimensions: dict[str, DataFrame] = {}
+        self._small: dict[str, bool] = {}
 
-    def dimension(self, key: str, build) -> DataFrame:
-        """A derived dimension, built once per bundle and broadcast when proven small."""
+    def dimension(self, key: str, build, bounded_by: str) -> DataFrame:
+        """A lookup derived from source table ``bounded_by``, built once per bundle.
+
+        The lookup never has more rows than ``bounded_by`` (it filters,
+        deduplicates or left-joins that table to unique keys), so it is
+        broadcast when ``bounded_by`` is proven small; the table is checked
+        once per bundle, however many lookups derive from it.
+        """
         if key not in self._dimensions:
-            self._dimensions[key] = bounded_broadcast(build())
+            if bounded_by not in self._small:
+                self._small[bounded_by] = fits_broadcast(self[bounded_by])
+            df = build()
+            self._dimensions[key] = F.broadcast(df) if self._small[bounded_by] else df
         return self._dimensions[key]
 
     @classmethod

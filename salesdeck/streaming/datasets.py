@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from salesdeck.functions.expressions import after_date, in_years, sale_type
 from salesdeck.plans import facts
 from salesdeck.plans.dimensions import experience_products, products
-from salesdeck.plans.sales import ACTIVE_YEARS, HEADER_COLUMNS, LINE_COLUMNS, LINES_AFTER, distributor_names
+from salesdeck.plans.sales import ACTIVE_YEARS, HEADER_COLUMNS, LINE_COLUMNS, LINES_AFTER, named_sales
 from salesdeck.sources.schemas import SOURCE_SCHEMAS
 from salesdeck.sources.tables import Sources
 from salesdeck.streaming.sinks import KeyedChangeLog
@@ -254,12 +254,13 @@ def retail_lines_stream(
     have arrived; products and distributor names are static lookups. The
     output is an append-only file sink, exactly once across restarts.
     """
-    sales = streams["ventas"].where(after_date("fecha_venta", after)).select(
+    sales = named_sales(static, streams["ventas"].where(after_date("fecha_venta", after))).select(
         F.col("id").alias("idventa"),
         F.to_date("fecha_venta").alias("fecha_venta"),
         "idsucursal",
         F.col("idcliente_full").alias("id_distribuidor"),
         F.col("status").alias("status_venta"),
+        "nombre_distribuidor",
     )
     tickets = streams["ventas_menudeo"].select(
         F.col("id").alias("_ticket_id"), F.col("idventa").alias("_ticket_sale"), F.col("idcliente_full").alias("id_salon")
@@ -271,7 +272,6 @@ def retail_lines_stream(
         .withColumnRenamed("precio_unitario", "precio_unitario_publico")
         .withColumnRenamed("importe", "importe_precio_publico")
         .join(products(static), "idcatalogo", "left")
-        .join(distributor_names(static), ["id_distribuidor", "idsucursal"], "left")
         .select(*LINE_COLUMNS)
     )
     return _start(lines, f"{out}/checkpoint", available_now, "append", sink_path=f"{out}/lines")
