@@ -275,6 +275,14 @@ def year_over_year_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.year_over_year_monthly(_src(spark, source_dir))
 
 
+def branch_channel_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.branch_channel_monthly(_src(spark, source_dir))
+
+
+def first_purchase_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.first_purchase_by_channel(_src(spark, source_dir))
+
+
 # Refresh, staging and data quality. These jobs write below the cluster's
 # shared checkpoint folder (``spark.checkpoint.dir``).
 

@@ -592,3 +592,33 @@ def year_over_year_monthly(src: Sources, year: int = 2026) -> DataFrame:
         f"pedidos_{year}",
         change(f"ventas_{year}", f"ventas_{year - 1}").alias("variacion"),
     )
+
+
+def branch_channel_monthly(src: Sources, years=ACTIVE_YEARS) -> DataFrame:
+    """Monthly sales, orders and buying customers per branch and channel (test accounts left out)."""
+    return (
+        facts.customer_totals(src, years, by=[month_start("fecha_venta").alias("mes")])
+        .groupBy("idsucursal", "canal", "mes")
+        .agg(
+            facts.money_sum("ventas").alias("ventas"),
+            F.sum("pedidos").alias("pedidos"),
+            F.count_distinct("idcliente_full").alias("clientes"),
+        )
+    )
+
+
+def first_purchase_by_channel(src: Sources) -> DataFrame:
+    """New customers per month of first purchase and channel, over the active window.
+
+    The channel is that of the customer-dimension row of the customer in the
+    branch its first purchase is reported under; test accounts are left out.
+    """
+    firsts = first_purchase(src).where(
+        (F.col("primer_compra") >= F.lit(WINDOW_FIRST)) & (F.col("primer_compra") < F.lit(dt.date(2027, 1, 1)))
+    )
+    with_channel = facts.with_channel(firsts, src, "idcliente", "idsucursal")
+    return (
+        with_channel.where(F.col("canal") != facts.TEST_CHANNEL)
+        .groupBy(F.trunc("primer_compra", "month").alias("mes"), "canal")
+        .agg(F.count(F.lit(1)).alias("clientes_nuevos"))
+    )
