@@ -283,6 +283,10 @@ def first_purchase_by_channel(spark: SparkSession, source_dir: str) -> DataFrame
     return analytics.first_purchase_by_channel(_src(spark, source_dir))
 
 
+def product_affinity_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.product_affinity_pairs(_src(spark, source_dir), 100)
+
+
 # Refresh, staging and data quality. These jobs write below the cluster's
 # shared checkpoint folder (``spark.checkpoint.dir``).
 

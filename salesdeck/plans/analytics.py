@@ -622,3 +622,50 @@ def first_purchase_by_channel(src: Sources) -> DataFrame:
         .groupBy(F.trunc("primer_compra", "month").alias("mes"), "canal")
         .agg(F.count(F.lit(1)).alias("clientes_nuevos"))
     )
+
+
+def product_affinity_pairs(src: Sources, n: int = 100, block: int = 64, after=LINES_AFTER) -> DataFrame:
+    """The ``n`` product pairs found together on the most retail tickets.
+
+    A pair counts once per ticket holding both products, however many lines
+    they have. To keep a very large ticket from loading one task with all of
+    its pairs, each ticket's distinct products are split by hash into blocks
+    of about ``block`` products, and pairs are generated per (ticket, lower
+    block, upper block): every pair of a ticket is produced exactly once, by
+    a task that sees at most two blocks. Small tickets form a single block.
+    """
+    products_per_ticket = (
+        facts.lines(src, after)
+        .where(F.col("idcatalogo").isNotNull())
+        .select("idventa_menudeo", "idcatalogo")
+        .distinct()
+    )
+    sizes = products_per_ticket.groupBy("idventa_menudeo").agg(F.count(F.lit(1)).alias("_m"))
+    blocks = F.ceil(F.col("_m") / F.lit(block)).cast("int")
+    placed = products_per_ticket.join(sizes, "idventa_menudeo", "inner").select(
+        "idventa_menudeo",
+        "idcatalogo",
+        blocks.alias("_nb"),
+        F.pmod(F.xxhash64("idcatalogo"), blocks).cast("int").alias("_blk"),
+    )
+    lower = placed.select(
+        "idventa_menudeo",
+        F.col("idcatalogo").alias("_a"),
+        F.col("_blk").alias("_lo"),
+        F.explode(F.sequence(F.col("_blk"), F.col("_nb") - 1)).alias("_hi"),
+    )
+    upper = placed.select(
+        "idventa_menudeo",
+        F.col("idcatalogo").alias("_b"),
+        F.col("_blk").alias("_hi"),
+        F.explode(F.sequence(F.lit(0), F.col("_blk"))).alias("_lo"),
+    )
+    pairs = lower.join(upper, ["idventa_menudeo", "_lo", "_hi"], "inner").where(
+        (F.col("_lo") < F.col("_hi")) | (F.col("_a") < F.col("_b"))
+    )
+    counted = pairs.groupBy(
+        F.least("_a", "_b").alias("producto_a"), F.greatest("_a", "_b").alias("producto_b")
+    ).agg(F.count(F.lit(1)).alias("tickets_juntos"))
+    return top_n(counted, n, [F.desc("tickets_juntos"), F.asc("producto_a"), F.asc("producto_b")]).select(
+        "posicion", "producto_a", "producto_b", "tickets_juntos"
+    )

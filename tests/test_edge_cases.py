@@ -146,7 +146,7 @@ def test_salon_types_and_unknown_types_are_excluded(spark):
     assert [r.idcliente for r in customers.customer_profile(src).collect()] == [5]
 
 
-def test_director_counts_for_his_own_branch(spark):
+def test_director_counts_for_the_directors_own_branch(spark):
     src = sources(
         spark,
         configuracion_clientes_full=[_terms(1, 1, iddirector=50), _terms(1, 2)],
@@ -225,3 +225,27 @@ def test_drilldown_tells_null_keys_from_subtotals(spark):
         (None, None, 1): (money(2), 1),
         (None, None, 2): (money(7), 1),
     }
+
+
+def test_affinity_pairs_exact_when_tickets_split_into_blocks(spark):
+    from itertools import combinations
+
+    from salesdeck.plans import analytics
+
+    tickets = {11: [1, 2, 3, 4, 5, 6, 7], 12: [1, 2, 2, 3], 13: [5, 6], 14: [7], 15: [2, 3, 9, None]}
+    lines = [{"idventa_menudeo": t, "idcatalogo": p} for t, ps in tickets.items() for p in ps]
+    src = sources(
+        spark,
+        ventas=[{"id": 1, "fecha_venta": ts("2025-05-05T08:00:00")}],
+        ventas_menudeo=[{"id": t, "idventa": 1} for t in tickets],
+        detalle_venta_menudeo=lines,
+    )
+    expected = {}
+    for ps in tickets.values():
+        for a, b in combinations(sorted({p for p in ps if p is not None}), 2):
+            expected[(a, b)] = expected.get((a, b), 0) + 1
+    for block in (2, 3, 1000):
+        got = {(r.producto_a, r.producto_b): r.tickets_juntos for r in analytics.product_affinity_pairs(src, 1000, block).collect()}
+        assert got == expected
+    top = analytics.product_affinity_pairs(src, 2, 2).collect()
+    assert [(r.posicion, r.producto_a, r.producto_b, r.tickets_juntos) for r in top] == [(1, 2, 3, 3), (2, 1, 2, 2)]
