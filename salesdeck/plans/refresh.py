@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,9 @@ from salesdeck.sources.tables import Sources
 
 log = logging.getLogger(__name__)
 
+# Independent copy or publish jobs submitted at the same time.
+DEFAULT_PARALLELISM = 4
+
 STAGE_SCHEMA = T.StructType(
     [
         T.StructField("tabla", T.StringType(), False),
@@ -41,23 +45,30 @@ DATASETS: dict[str, Callable[[Sources], DataFrame]] = {
 }
 
 
-def stage_sources(src: Sources, stage_dir: str, tables=SOURCE_TABLES) -> tuple[DataFrame, Sources]:
+def _stage_one(src: Sources, name: str, stage_dir: str) -> tuple[tuple, DataFrame]:
+    spark = src.spark
+    path = f"{stage_dir.rstrip('/')}/{name}"
+    observed = Observation(f"stage_{name}")
+    src[name].observe(observed, F.count(F.lit(1)).alias("filas")).write.mode("errorifexists").parquet(path)
+    copy = spark.read.schema(SOURCE_SCHEMAS[name]).parquet(path)
+    return (name, int(observed.get["filas"]), copy.count(), len(copy.columns)), copy
+
+
+def stage_sources(
+    src: Sources, stage_dir: str, tables=SOURCE_TABLES, parallelism: int = DEFAULT_PARALLELISM
+) -> tuple[DataFrame, Sources]:
     """Copy each source table once into ``stage_dir`` and return (report, staged sources).
 
     Values are copied unchanged. The report has one row per table: rows read
     (observed during the copy), rows in the staged copy and its column count.
+    The copies are independent Spark jobs and are submitted ``parallelism`` at
+    a time, so small tables do not leave the cluster idle.
     """
-    spark = src.spark
-    report = []
-    staged: dict[str, DataFrame] = {}
-    for name in tables:
-        path = f"{stage_dir.rstrip('/')}/{name}"
-        observed = Observation(f"stage_{name}")
-        src[name].observe(observed, F.count(F.lit(1)).alias("filas")).write.mode("errorifexists").parquet(path)
-        copy = spark.read.schema(SOURCE_SCHEMAS[name]).parquet(path)
-        staged[name] = copy
-        report.append((name, int(observed.get["filas"]), copy.count(), len(copy.columns)))
-    return spark.createDataFrame(report, STAGE_SCHEMA), Sources(staged)
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        results = list(pool.map(lambda name: _stage_one(src, name, stage_dir), tables))
+    report = [row for row, _ in results]
+    staged = {row[0]: copy for row, copy in results}
+    return src.spark.createDataFrame(report, STAGE_SCHEMA), Sources(staged)
 
 
 def refresh_all(
@@ -65,20 +76,27 @@ def refresh_all(
     target_root: str,
     stage_dir: str,
     datasets: dict[str, Callable[[Sources], DataFrame]] | None = None,
+    parallelism: int = DEFAULT_PARALLELISM,
 ) -> DataFrame:
     """Rebuild and publish every dataset from one staged snapshot; one audit row per published table.
 
     A dataset whose build or write fails keeps its previous snapshot and gets
-    no audit row; the others are still published.
+    no audit row; the others are still published. Datasets are published
+    concurrently, as independent jobs over the same staged copies.
     """
     datasets = datasets or DATASETS
-    _, staged = stage_sources(src, stage_dir)
-    done: list[Published] = []
-    for name, build in datasets.items():
+    _, staged = stage_sources(src, stage_dir, parallelism=parallelism)
+
+    def publish_one(item) -> Published | None:
+        name, build = item
         try:
-            done.append(publish(build(staged), f"{target_root.rstrip('/')}/{name}", name=name))
+            return publish(build(staged), f"{target_root.rstrip('/')}/{name}", name=name)
         except Exception:
             log.exception("refresh of %s failed; its previous snapshot stays published", name)
+            return None
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        done = [r for r in pool.map(publish_one, datasets.items()) if r is not None]
     return audit_frame(src.spark, done)
 
 

@@ -10,12 +10,20 @@ from pyspark.sql import SparkSession
 # measured shuffle sizes (broadcasting a side only once it is known to be
 # small) and splits skewed join partitions; dates are computed without a
 # session time zone because all source times are zone-less.
+# Partition sizes target a few hundred MB per task, which keeps shuffle
+# blocks large on a big cluster and lets adaptive execution coalesce the
+# small reports; streaming state goes to RocksDB, off the JVM heap.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 

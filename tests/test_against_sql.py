@@ -11,9 +11,13 @@ from salesdeck import jobs, testing
 NAMES = sorted(p.stem for p in testing.SQL_DIR.glob("*.sql"))
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, data_root, name):
-    source_dir = os.path.join(data_root, "sf0.01")
+def test_matches_reference_sql(spark, data_root, name, folder):
+    """``odd`` holds nulls, repeated rows and repeated keys in every table."""
+    source_dir = os.path.join(data_root, folder)
+    if not os.path.isdir(source_dir):
+        pytest.skip(f"{folder} is not in the test data")
     result = testing.spark_rows(getattr(jobs, name)(spark, source_dir))
     expected = testing.duckdb_rows(source_dir, testing.reference_sql(name))
     only_spark, only_sql = testing.diff(result, expected)
