@@ -139,6 +139,10 @@ def sale_lines(src: Sources, after=LINES_AFTER, sales_rows: DataFrame | None = N
     skip those joins. ``sales_rows`` replaces ``ventas`` (for example sales
     already carrying their channel) and ``carry`` names its extra columns to
     keep.
+
+    Tickets are joined to their sales first: both are far smaller than the
+    lines, which are then shuffled once, by ticket id, instead of once per
+    join.
     """
     base = src.ventas if sales_rows is None else sales_rows
     sales = base.where(after_date("fecha_venta", after)).select(
@@ -154,10 +158,9 @@ def sale_lines(src: Sources, after=LINES_AFTER, sales_rows: DataFrame | None = N
         F.col("idventa").alias("_ticket_sale"),
         F.col("idcliente_full").alias("id_salon"),
     )
+    ticket_sales = tickets.join(sales, F.col("_ticket_sale") == F.col("idventa"), "inner").drop("_ticket_sale")
     return (
-        src.detalle_venta_menudeo.join(tickets, "idventa_menudeo", "inner")
-        .join(sales, F.col("_ticket_sale") == F.col("idventa"), "inner")
-        .drop("_ticket_sale")
+        src.detalle_venta_menudeo.join(ticket_sales, "idventa_menudeo", "inner")
         .withColumnRenamed("precio_unitario", "precio_unitario_publico")
         .withColumnRenamed("importe", "importe_precio_publico")
     )
