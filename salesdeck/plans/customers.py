@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesdeck.functions.expressions import SALON_TYPE, company, full_name, text_differs
+from salesdeck.operators.ordering import sorted_desc
 from salesdeck.operators.selection import first_by
 from salesdeck.plans.dimensions import channel_labels, code_names, staff
 from salesdeck.sources.tables import Sources
@@ -168,13 +169,16 @@ def chosen_terms(src: Sources) -> DataFrame:
     )
 
 
-def customer_dimension(src: Sources) -> DataFrame:
-    """One row per non-salon customer and branch, as the dashboard's customer table."""
+def customer_dimension(src: Sources, sort: bool = False) -> DataFrame:
+    """One row per non-salon customer and branch, as the dashboard's customer table.
+
+    ``sort`` orders the rows by business code, highest first.
+    """
     chosen = chosen_terms(src)
     attrs = _customer_attributes(src, "regioncomercial_municipio", with_region_by_id=True)
     labels = channel_labels(src).select("idsucursal", "idprosalon", "etiqueta")
     first_paid = first_paid_date_by_branch(src)
-    return (
+    result = (
         chosen.join(attrs, "idcliente", "inner")
         .join(staff_assignment(src), ["idcliente", "idsucursal"], "left")
         .join(first_paid, ["idcliente", "idsucursal"], "left")
@@ -210,6 +214,7 @@ def customer_dimension(src: Sources) -> DataFrame:
             F.coalesce("etiqueta", F.lit(DEFAULT_CHANNEL)).alias("filtro_tipo_distribuidor"),
         )
     )
+    return sorted_desc(result, "idprosalon", ["idcliente", "idsucursal"]) if sort else result
 
 
 def _staff_by_customer(src: Sources, role: str, id_col: str) -> DataFrame:
@@ -276,12 +281,13 @@ def customer_profile(src: Sources) -> DataFrame:
     )
 
 
-def first_purchase(src: Sources, require_paid: bool = False) -> DataFrame:
+def first_purchase(src: Sources, require_paid: bool = False, sort: bool = False) -> DataFrame:
     """Each non-salon customer's first purchase: the sale, its date and its first payment date.
 
     T is the customer's earliest sale time among fully paid sales. The chosen
     sale is the lowest id among the customer's sales at T, paid or not, unless
-    ``require_paid``, in which case only paid sales at T compete.
+    ``require_paid``, in which case only paid sales at T compete. ``sort``
+    orders the rows by first payment date, latest first.
     """
     sales = src.ventas.where(F.col("idcliente_full").isNotNull())
     paid = F.col("adeudo") == 0
@@ -307,7 +313,7 @@ def first_purchase(src: Sources, require_paid: bool = False) -> DataFrame:
         .groupBy("idventa")
         .agg(F.min(F.to_date("fecha_autorizacion")).alias("fecha_pago"))
     )
-    return (
+    result = (
         chosen.withColumnRenamed("idcliente_full", "idcliente")
         .join(branch, "idcliente", "inner")
         .join(customers, "idcliente", "inner")
@@ -321,3 +327,4 @@ def first_purchase(src: Sources, require_paid: bool = False) -> DataFrame:
             "idsucursal",
         )
     )
+    return sorted_desc(result, "fecha_pago", ["idcliente"]) if sort else result

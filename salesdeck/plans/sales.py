@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesdeck.functions.expressions import after_date, full_name, in_years, sale_type
+from salesdeck.operators.ordering import sorted_desc
 from salesdeck.plans.dimensions import experience_products, products
 from salesdeck.sources.tables import Sources
 
@@ -177,17 +178,19 @@ def distributor_names(src: Sources) -> DataFrame:
     return pairs.join(names, "id_distribuidor", "inner")
 
 
-def retail_lines(src: Sources, after=LINES_AFTER) -> DataFrame:
+def retail_lines(src: Sources, after=LINES_AFTER, sort: bool = False) -> DataFrame:
     """One row per retail ticket line whose sale is dated after ``after``.
 
     Identical lines stay separate rows. The distributor name is NULL unless
-    the sale's customer has terms in the sale's branch.
+    the sale's customer has terms in the sale's branch. ``sort`` orders the
+    lines by sale date, newest first, for an ordered export.
     """
-    return (
+    lines = (
         sale_lines(src, after, named_sales(src, src.ventas), carry=["nombre_distribuidor"])
         .join(products(src), "idcatalogo", "left")
         .select(*LINE_COLUMNS)
     )
+    return sorted_desc(lines, "fecha_venta", ["idventa", "idventa_menudeo", "idcatalogo"]) if sort else lines
 
 
 def named_sales(src: Sources, sales_rows: DataFrame) -> DataFrame:

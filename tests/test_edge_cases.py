@@ -249,3 +249,33 @@ def test_affinity_pairs_exact_when_tickets_split_into_blocks(spark):
         assert got == expected
     top = analytics.product_affinity_pairs(src, 2, 2).collect()
     assert [(r.posicion, r.producto_a, r.producto_b, r.tickets_juntos) for r in top] == [(1, 2, 3, 3), (2, 1, 2, 2)]
+
+
+def test_sorted_export_orders_newest_first_with_ties_resolved(spark):
+    src = sources(
+        spark,
+        ventas=[
+            {"id": 1, "fecha_venta": ts("2025-01-01T10:00:00")},
+            {"id": 2, "fecha_venta": ts("2025-03-01T10:00:00")},
+        ],
+        ventas_menudeo=[{"id": 11, "idventa": 1}, {"id": 12, "idventa": 2}],
+        detalle_venta_menudeo=[{"idventa_menudeo": 11, "idcatalogo": 5}, {"idventa_menudeo": 12, "idcatalogo": 4}, {"idventa_menudeo": 12, "idcatalogo": 3}],
+    )
+    rows = sales.retail_lines(src, sort=True).collect()
+    assert [(r.idventa, r.idcatalogo) for r in rows] == [(2, 3), (2, 4), (1, 5)]
+
+
+def test_sources_conform_names_types_and_the_discount_column(spark):
+    from salesdeck.sources.tables import Sources
+
+    # Column names as an operational database might return them, made up for the test.
+    raw = spark.createDataFrame(
+        [(7, 1, "10.5", "1", "2", 1, 1, 3, 4, 5)],
+        "IdCliente long, IdSucursal long, Cuota_Inicial string, Cuota string, `Descuento_%` string, "
+        "IdTipo int, IdNivel int, IdDirector long, IdEjecutivo long, IdCoordinador long",
+    )
+    terms = Sources.of({"configuracion_clientes_full": raw}).configuracion_clientes_full
+    assert terms.columns[:5] == ["idcliente", "idsucursal", "cuota_inicial", "cuota", "descuento_pct"]
+    row = terms.first()
+    assert (row.idsucursal, row.cuota_inicial, row.descuento_pct) == (1, money("10.5"), money(2))
+    assert dict(terms.dtypes)["idsucursal"] == "int"
