@@ -201,6 +201,8 @@ def sales_headers_streams(
     first = _start(exp_sales, f"{out}/checkpoint_experience", available_now, "append", sink_path=exp_path)
     if available_now:
         first.awaitTermination()
+    else:
+        first.processAllAvailable()
     spark = exp_sales.sparkSession
     exp_stream = spark.readStream.schema(T.StructType([T.StructField("idventa", T.LongType())])).parquet(exp_path)
 

@@ -19,7 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _COMMIT_SCHEMA = T.StructType(
-    [T.StructField("batch_id", T.LongType(), False), T.StructField("attempt", T.StringType(), False)]
+    [
+        T.StructField("batch_id", T.LongType(), False),
+        T.StructField("attempt", T.StringType(), False),
+        T.StructField("compacted", T.BooleanType(), True),
+    ]
 )
 
 
@@ -43,28 +47,59 @@ class KeyedChangeLog:
         attempt = uuid.uuid4().hex
         batch.write.mode("errorifexists").parquet(f"{self._changes}/batch_id={batch_id}/attempt={attempt}")
         spark = batch.sparkSession
-        spark.createDataFrame([(int(batch_id), attempt)], _COMMIT_SCHEMA).coalesce(1).write.mode("append").json(
+        self._commit(spark, int(batch_id), attempt, compacted=False)
+
+    def _commit(self, spark: SparkSession, batch_id: int, attempt: str, compacted: bool) -> None:
+        spark.createDataFrame([(batch_id, attempt, compacted)], _COMMIT_SCHEMA).coalesce(1).write.mode("append").json(
             self._commits
         )
 
-    def current(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
-        """The latest committed row of every key (``schema`` is the rows' schema)."""
+    def compact(self, spark: SparkSession, schema: T.StructType) -> None:
+        """Write the current value of every key as one compacted batch.
+
+        Readers then start from the latest compaction and only read batches
+        committed after it, so reading cost stays bounded however long the
+        stream has run. Earlier folders stay in place; removing them is left
+        to the storage retention policy.
+        """
+        commits = self._read_commits(spark)
+        if commits is None:
+            return
+        latest = commits.agg(F.max("batch_id")).first()[0]
+        current = self.current(spark, schema)
+        attempt = uuid.uuid4().hex
+        current.write.mode("errorifexists").parquet(f"{self._changes}/batch_id={latest}/attempt={attempt}")
+        self._commit(spark, int(latest), attempt, compacted=True)
+
+    def _read_commits(self, spark: SparkSession) -> DataFrame | None:
         try:
             commits = spark.read.schema(_COMMIT_SCHEMA).json(self._commits)
-            has_commits = bool(commits.limit(1).collect())
+            return commits if commits.limit(1).collect() else None
         except Exception as exc:  # nothing committed yet
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
-            has_commits = False
-        if not has_commits:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return None
+            raise
+
+    def current(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
+        """The latest committed row of every key (``schema`` is the rows' schema)."""
+        commits = self._read_commits(spark)
+        if commits is None:
             return spark.createDataFrame([], schema)
-        chosen = commits.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+        commits = commits.withColumn("compacted", F.coalesce("compacted", F.lit(False)))
+        base = commits.where("compacted").agg(F.max("batch_id")).first()[0]
+        if base is not None:
+            base_attempt = (
+                commits.where(F.col("compacted") & (F.col("batch_id") == base)).agg(F.max("attempt")).first()[0]
+            )
+            chosen = commits.where(F.col("batch_id") > base).where(~F.col("compacted"))
+            chosen = chosen.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+            chosen = chosen.unionByName(spark.createDataFrame([(int(base), base_attempt)], "batch_id long, attempt string"))
+        else:
+            chosen = commits.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
         full_schema = T.StructType(
             [*schema.fields, T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())]
         )
         rows = spark.read.schema(full_schema).parquet(self._changes).join(chosen, ["batch_id", "attempt"], "left_semi")
         values = [c for c in schema.fieldNames() if c not in self.keys]
-        latest = rows.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
-        )
+        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
         return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])

@@ -8,12 +8,14 @@ import tempfile
 import pytest
 from builders import DIVISIONS, TYPES, money, sources, ts
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from salesdeck import testing
 from salesdeck.plans import customers, merge, sales
 from salesdeck.sources.schemas import SOURCE_SCHEMAS
 from salesdeck.sources.snapshots import publish, read_published
 from salesdeck.streaming import datasets as streaming
+from salesdeck.streaming.sinks import KeyedChangeLog
 
 
 def _scratch() -> str:
@@ -151,3 +153,20 @@ def test_customer_dimension_merge_removes_rows_that_stop_qualifying(spark):
     counts = merge.merge_into(customers.customer_dimension(after), target, ["idcliente", "idsucursal"])
     assert counts.deleted == 1
     assert [r.idcliente for r in read_published(spark, target).collect()] == [2]
+
+
+def test_keyed_change_log_replay_and_compaction(spark):
+    log = KeyedChangeLog(os.path.join(_scratch(), "state"), ["k"])
+    schema = "k long, v long"
+
+    def batch(rows):
+        return spark.createDataFrame(rows, schema)
+
+    log.write_batch(batch([(1, 10), (2, 20)]), 0)
+    log.write_batch(batch([(2, 21)]), 1)
+    log.write_batch(batch([(2, 21)]), 1)  # the same batch replayed after a failure
+    struct = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType())])
+    assert sorted(tuple(r) for r in log.current(spark, struct).collect()) == [(1, 10), (2, 21)]
+    log.compact(spark, struct)
+    log.write_batch(batch([(3, 30), (1, 11)]), 2)
+    assert sorted(tuple(r) for r in log.current(spark, struct).collect()) == [(1, 11), (2, 21), (3, 30)]
