@@ -288,20 +288,28 @@ def first_purchase(src: Sources, require_paid: bool = False, sort: bool = False)
     sale is the lowest id among the customer's sales at T, paid or not, unless
     ``require_paid``, in which case only paid sales at T compete. ``sort``
     orders the rows by first payment date, latest first.
+
+    Two aggregations, no join back: sales are first reduced per (customer,
+    instant) to the lowest id and the lowest paid id, then per customer to
+    the earliest instant holding a paid sale. Both combine partially before
+    their shuffle, so a customer with a third of all sales costs one partial
+    row per task.
     """
-    sales = src.ventas.where(F.col("idcliente_full").isNotNull())
     paid = F.col("adeudo") == 0
-    first_time = (
-        sales.where(paid & F.col("fecha_venta").isNotNull())
-        .groupBy("idcliente_full")
-        .agg(F.min("fecha_venta").alias("fecha_venta"))
+    per_instant = (
+        src.ventas.where(F.col("idcliente_full").isNotNull() & F.col("fecha_venta").isNotNull())
+        .groupBy("idcliente_full", "fecha_venta")
+        .agg(
+            F.min("id").alias("_any_id"),
+            F.min(F.when(paid, F.col("id"))).alias("_paid_id"),
+        )
+        .where(F.col("_paid_id").isNotNull())
     )
-    candidates = sales.where(paid) if require_paid else sales
+    pick = "_paid_id" if require_paid else "_any_id"
     chosen = (
-        candidates.select("idcliente_full", "fecha_venta", "id")
-        .join(first_time, ["idcliente_full", "fecha_venta"], "inner")
-        .groupBy("idcliente_full", "fecha_venta")
-        .agg(F.min("id").alias("idventa"))
+        per_instant.groupBy("idcliente_full")
+        .agg(F.min(F.struct("fecha_venta", F.col(pick).alias("idventa"))).alias("_first"))
+        .select("idcliente_full", "_first.fecha_venta", "_first.idventa")
     )
     branch = qualifying_terms(src).groupBy("idcliente").agg(F.min("idsucursal").alias("idsucursal"))
     customers = src.clientes_full.select(
