@@ -8,8 +8,6 @@ measuring the materialised side.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,13 +29,3 @@ def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """``F.broadcast(df)`` when its size is proven small, else ``df`` unchanged."""
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
-
-def lookup(
-    df: DataFrame,
-    dim: DataFrame,
-    on: Sequence[str] | str,
-    how: str = "left",
-) -> DataFrame:
-    """Left join ``df`` to a dimension already reduced to one row per key."""
-    return df.join(dim, on=on, how=how)

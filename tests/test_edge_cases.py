@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from builders import DIVISIONS, TYPES, day, money, sources, ts
+from pyspark.sql import functions as F
 
 from salesdeck.plans import customers, kpis, sales
 from salesdeck.plans.facts import UNASSIGNED
@@ -279,3 +280,13 @@ def test_sources_conform_names_types_and_the_discount_column(spark):
     row = terms.first()
     assert (row.idsucursal, row.cuota_inicial, row.descuento_pct) == (1, money("10.5"), money(2))
     assert dict(terms.dtypes)["idsucursal"] == "int"
+
+
+def test_rows_at_earliest_keeps_ties(spark):
+    from salesdeck.operators.selection import rows_at_earliest
+
+    df = spark.createDataFrame(
+        [(1, 5, True), (1, 5, False), (1, 3, False), (2, 9, True), (2, None, True)], "k long, t long, ok boolean"
+    )
+    got = sorted(tuple(r) for r in rows_at_earliest(df, ["k"], "t", where=F.col("ok")).collect())
+    assert got == [(1, 5, False), (1, 5, True), (2, 9, True)]
