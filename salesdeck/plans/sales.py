@@ -212,8 +212,8 @@ def named_sales(src: Sources, sales_rows: DataFrame) -> DataFrame:
 def retail_lines_salon_fanout(src: Sources, after=LINES_AFTER) -> DataFrame:
     """Retail lines repeated once per branch in which the line's salon has terms.
 
-    Reproduces the row multiplication of the original export. A line whose
-    salon is NULL, unknown or without terms appears once. The copies are made
+    For consumers that read lines per salon branch. A line whose salon is
+    NULL, unknown or without terms appears once. The copies are made
     with ``explode`` on a per-line count, so duplicated rows are never shuffled.
     """
     known = src.clientes_full.select(F.col("id").alias("id_salon"))

@@ -1,6 +1,6 @@
-"""Helpers to compare a query result with reference SQL run in DuckDB.
+"""Helpers to compare a query result with its expected-result SQL run in DuckDB.
 
-DuckDB reads the same Parquet files as Spark; the reference SQL for a query
+DuckDB reads the same Parquet files as Spark; the expected-result SQL of a query
 lives in ``salesdeck/plans/sql/<query>.sql``. Rows are compared as
 multisets, with doubles compared to a relative tolerance.
 """
@@ -33,7 +33,7 @@ TABLES = (
 )
 
 
-def reference_sql(name: str) -> str | None:
+def expected_sql(name: str) -> str | None:
     path = SQL_DIR / f"{name}.sql"
     return path.read_text() if path.exists() else None
 

@@ -1,4 +1,4 @@
-"""Each query with reference SQL gives the same rows as that SQL run in DuckDB."""
+"""Each query with expected-result SQL gives the same rows as that SQL run in DuckDB."""
 
 from __future__ import annotations
 
@@ -13,12 +13,12 @@ NAMES = sorted(p.stem for p in testing.SQL_DIR.glob("*.sql"))
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, data_root, name, folder):
+def test_matches_expected_sql(spark, data_root, name, folder):
     """``odd`` holds nulls, repeated rows and repeated keys in every table."""
     source_dir = os.path.join(data_root, folder)
     if not os.path.isdir(source_dir):
         pytest.skip(f"{folder} is not in the test data")
     result = testing.spark_rows(getattr(jobs, name)(spark, source_dir))
-    expected = testing.duckdb_rows(source_dir, testing.reference_sql(name))
+    expected = testing.duckdb_rows(source_dir, testing.expected_sql(name))
     only_spark, only_sql = testing.diff(result, expected)
     assert not only_spark and not only_sql, (list(only_spark.items())[:3], list(only_sql.items())[:3])
