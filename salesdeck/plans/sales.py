@@ -213,8 +213,10 @@ def retail_lines_salon_fanout(src: Sources, after=LINES_AFTER) -> DataFrame:
     """Retail lines repeated once per branch in which the line's salon has terms.
 
     For consumers that read lines per salon branch. A line whose salon is
-    NULL, unknown or without terms appears once. The copies are made
-    with ``explode`` on a per-line count, so duplicated rows are never shuffled.
+    NULL, unknown or without terms appears once. The number of copies is
+    attached to each ticket and joined to the lines by ticket id, an evenly
+    spread key; the copies are made with ``explode``, so duplicated rows are
+    never shuffled.
     """
     known = src.clientes_full.select(F.col("id").alias("id_salon"))
     branches = (
@@ -224,7 +226,12 @@ def retail_lines_salon_fanout(src: Sources, after=LINES_AFTER) -> DataFrame:
         .groupBy("id_salon")
         .agg(F.count(F.lit(1)).alias("_copies"))
     )
-    lines = retail_lines(src, after).join(branches, "id_salon", "left")
+    ticket_copies = (
+        src.ventas_menudeo.select(F.col("id").alias("idventa_menudeo"), F.col("idcliente_full").alias("id_salon"))
+        .join(branches, "id_salon", "inner")
+        .select("idventa_menudeo", "_copies")
+    )
+    lines = retail_lines(src, after).join(ticket_copies, "idventa_menudeo", "left")
     copies = F.greatest(F.coalesce(F.col("_copies"), F.lit(1)), F.lit(1))
     return lines.withColumn("_copy", F.explode(F.sequence(F.lit(1), copies.cast("int")))).select(*LINE_COLUMNS)
 
