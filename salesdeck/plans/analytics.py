@@ -441,7 +441,7 @@ def retail_sales_by_salon_tier(src: Sources, after=LINES_AFTER) -> DataFrame:
         per_ticket.join(salon_tier, ["id_salon", "idsucursal"], "left")
         .groupBy("nivel")
         .agg(
-            F.sum("importe_precio_publico").alias("importe"),
+            facts.money_sum("importe_precio_publico").alias("importe"),
             F.count_distinct("idventa_menudeo").alias("tickets"),
             F.count_distinct("id_salon").alias("salones"),
         )

@@ -114,3 +114,15 @@ def test_date_filters_reach_the_scan_and_no_python_or_cartesian(spark, sf):
         plan = _plan(getattr(jobs, name)(spark, sf))
         for banned in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
             assert banned not in plan, (name, banned)
+
+
+def test_money_totals_keep_their_declared_precision(spark, sf):
+    for name, column in (
+        ("retail_sales_by_salon_tier", "importe"),
+        ("kpi_trend_monthly", "ventas"),
+        ("kpi_period_comparison", "diferencia"),
+        ("staff_performance", "ventas"),
+        ("outstanding_balance_aging", "adeudo"),
+    ):
+        dtype = dict(getattr(jobs, name)(spark, sf).dtypes)[column]
+        assert dtype == ("decimal(29,2)" if column == "diferencia" else "decimal(28,2)"), (name, dtype)
