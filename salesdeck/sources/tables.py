@@ -37,8 +37,9 @@ class Sources:
     """Named source DataFrames, read lazily once and shared by every plan.
 
     ``Sources.parquet(spark, path)`` reads ``<path>/<table>.parquet`` with the
-    declared schemas; ``Sources.of(frames)`` wraps DataFrames that were read
-    some other way (JDBC, a staged snapshot, test rows).
+    declared schemas (``suffix=""`` for plain table folders);
+    ``Sources.of(frames)`` conforms DataFrames that were read some other way
+    (JDBC, another file format, test rows).
     """
 
     def __init__(self, frames: Mapping[str, DataFrame]):
@@ -66,10 +67,11 @@ class Sources:
         return cls({name: conform(name, df) for name, df in frames.items()})
 
     @classmethod
-    def parquet(cls, spark: SparkSession, base_path: str, tables=SOURCE_TABLES) -> Sources:
+    def parquet(cls, spark: SparkSession, base_path: str, tables=SOURCE_TABLES, suffix: str = ".parquet") -> Sources:
+        """Tables stored as ``<base_path>/<table><suffix>`` (a file or a folder of files)."""
         base = base_path.rstrip("/")
         frames = {
-            name: spark.read.schema(SOURCE_SCHEMAS[name]).parquet(f"{base}/{name}.parquet")
+            name: spark.read.schema(SOURCE_SCHEMAS[name]).parquet(f"{base}/{name}{suffix}")
             for name in tables
         }
         return cls(frames)
