@@ -287,6 +287,10 @@ def product_affinity_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.product_affinity_pairs(_src(spark, source_dir), 100)
 
 
+def late_entry_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.late_entry_sales(_src(spark, source_dir))
+
+
 # Refresh, staging and data quality. These jobs write below the cluster's
 # shared checkpoint folder (``spark.checkpoint.dir``).
 

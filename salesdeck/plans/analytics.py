@@ -669,3 +669,52 @@ def product_affinity_pairs(src: Sources, n: int = 100, block: int = 64, after=LI
     return top_n(counted, n, [F.desc("tickets_juntos"), F.asc("producto_a"), F.asc("producto_b")]).select(
         "posicion", "producto_a", "producto_b", "tickets_juntos"
     )
+
+
+def entry_dates(src: Sources, bucket_size: int = 100_000) -> DataFrame:
+    """Each sale with an estimated entry date: the latest sale date among ids up to its own.
+
+    Sale ids rise with entry time, so a sale entered late carries a low date
+    among higher neighbours. The running maximum over id order is computed as
+    a parallel prefix scan: ids are cut into ranges of ``bucket_size``, each
+    range takes a running maximum of its own rows (a window over at most
+    ``bucket_size`` rows), and adds the maximum of all earlier ranges, taken
+    from the small per-range aggregate. No step sees more than one range.
+    """
+    dated = src.ventas.where(F.col("fecha_venta").isNotNull()).select(
+        "id", "idsucursal", "total", F.to_date("fecha_venta").alias("fecha"), F.floor(F.col("id") / bucket_size).alias("_bucket")
+    )
+    per_bucket = dated.groupBy("_bucket").agg(F.max("fecha").alias("_bucket_max"))
+    earlier = per_bucket.select(
+        "_bucket",
+        F.max("_bucket_max").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
+    )
+    within = F.max("fecha").over(
+        Window.partitionBy("_bucket").orderBy("id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return (
+        dated.withColumn("_within", within)
+        .join(earlier, "_bucket", "inner")
+        .select(
+            "id",
+            "idsucursal",
+            "total",
+            "fecha",
+            F.greatest(F.col("_within"), F.coalesce(F.col("_before"), F.col("_within"))).alias("fecha_entrada"),
+        )
+    )
+
+
+def late_entry_sales(src: Sources, years=ACTIVE_YEARS, days: int = 30) -> DataFrame:
+    """Sales entered more than ``days`` after their date, per branch and month of sale.
+
+    ``ventas`` counts the late sales, ``total`` sums their totals and
+    ``dias_max`` is the longest delay; months are those of the sale date in
+    ``years``. A refresh rewrites these months long after they looked closed.
+    """
+    lags = entry_dates(src).withColumn("_delay", F.datediff("fecha_entrada", "fecha"))
+    first, last = dt.date(min(years), 1, 1), dt.date(max(years), 12, 31)
+    late = lags.where((F.col("_delay") > days) & (F.col("fecha") >= F.lit(first)) & (F.col("fecha") <= F.lit(last)))
+    return late.groupBy("idsucursal", F.trunc("fecha", "month").alias("mes")).agg(
+        F.count(F.lit(1)).alias("ventas"), F.sum("total").alias("total"), F.max("_delay").alias("dias_max")
+    )
