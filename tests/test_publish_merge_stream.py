@@ -170,3 +170,18 @@ def test_keyed_change_log_replay_and_compaction(spark):
     log.compact(spark, struct)
     log.write_batch(batch([(3, 30), (1, 11)]), 2)
     assert sorted(tuple(r) for r in log.current(spark, struct).collect()) == [(1, 11), (2, 21), (3, 30)]
+
+
+def test_refresh_all_publishes_each_dataset_whole(spark, data_root):
+    from salesdeck.plans import refresh
+    from salesdeck.sources.tables import Sources
+
+    src = Sources.parquet(spark, os.path.join(data_root, "sf0.001"))
+    root = _scratch()
+    audit = {r.tabla: r.filas for r in refresh.refresh_all(src, os.path.join(root, "published"), os.path.join(root, "staged")).collect()}
+    assert set(audit) == set(refresh.DATASETS)
+    for name, build in refresh.DATASETS.items():
+        published = refresh.read_target(spark, os.path.join(root, "published"), name)
+        fresh = build(src)
+        assert audit[name] == published.count() == fresh.count()
+        assert published.exceptAll(fresh).count() == 0 and fresh.exceptAll(published).count() == 0
