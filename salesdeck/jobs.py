@@ -168,6 +168,10 @@ def kpi_commercial_period(spark: SparkSession, source_dir: str) -> DataFrame:
     return kpis.by_commercial_period(_src(spark, source_dir))
 
 
+def kpi_sales_growth_weekly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return kpis.sales_growth_weekly_by_channel(_src(spark, source_dir))
+
+
 # Further analyses.
 
 

@@ -160,6 +160,31 @@ def trend_yearly(src: Sources, years=ACTIVE_YEARS) -> DataFrame:
     )
 
 
+def sales_growth_weekly_by_channel(src: Sources, years=ACTIVE_YEARS) -> DataFrame:
+    """Week-over-week sales growth per channel, every Monday week of the window for every channel with sales."""
+    years = sorted(set(years))
+    first, last = dt.date(years[0], 1, 1), dt.date(years[-1], 12, 31)
+    first_monday = first - dt.timedelta(days=first.weekday())
+    last_monday = last - dt.timedelta(days=last.weekday())
+    weekly = (
+        facts.customer_totals(src, years, by=[week_start("fecha_venta").alias("semana")])
+        .groupBy("canal", "semana")
+        .agg(*_sales_measures())
+    )
+    spine = (
+        weekly.select("canal")
+        .distinct()
+        .select(
+            "canal",
+            F.explode(F.sequence(F.lit(first_monday), F.lit(last_monday), F.expr("INTERVAL 7 DAYS"))).alias("semana"),
+        )
+    )
+    filled = fill_on_spine(spine, weekly, ["canal", "semana"], {"ventas": zero_money(), "pedidos": zero_count()})
+    return with_growth(filled, "semana", "ventas", "ventas_anterior", "crecimiento", partition=["canal"]).select(
+        "canal", "semana", "ventas", "pedidos", "ventas_anterior", "crecimiento"
+    )
+
+
 def _product_totals(lines: DataFrame) -> DataFrame:
     return (
         lines.where(F.col("idcatalogo").isNotNull())
