@@ -305,7 +305,12 @@ def stage_sources(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def refresh_all(spark: SparkSession, source_dir: str) -> DataFrame:
-    return refresh.refresh_all(_src(spark, source_dir), job_folder(spark, "published"), run_folder(spark, "staged"))
+    return refresh.refresh_all(
+        _src(spark, source_dir),
+        job_folder(spark, "published"),
+        run_folder(spark, "staged"),
+        quality_target=f"{job_folder(spark, 'quality')}/data_quality_report",
+    )
 
 
 def data_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesdeck.plans import customers, sales
+from salesdeck.plans.quality import data_quality_report
 from salesdeck.sources.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
 from salesdeck.sources.snapshots import Published, audit_frame, publish, read_published
 from salesdeck.sources.tables import Sources
@@ -77,15 +78,21 @@ def refresh_all(
     stage_dir: str,
     datasets: dict[str, Callable[[Sources], DataFrame]] | None = None,
     parallelism: int = DEFAULT_PARALLELISM,
+    quality_target: str | None = None,
 ) -> DataFrame:
     """Rebuild and publish every dataset from one staged snapshot; one audit row per published table.
 
     A dataset whose build or write fails keeps its previous snapshot and gets
     no audit row; the others are still published. Datasets are published
-    concurrently, as independent jobs over the same staged copies.
+    concurrently, as independent jobs over the same staged copies. With
+    ``quality_target``, the data-quality report of the staged snapshot is
+    published there first, so every refresh leaves the counts of broken
+    relations it was built from.
     """
     datasets = datasets or DATASETS
     _, staged = stage_sources(src, stage_dir, parallelism=parallelism)
+    if quality_target is not None:
+        publish(data_quality_report(staged), quality_target, name="data_quality_report")
 
     def publish_one(item) -> Published | None:
         name, build = item
