@@ -7,9 +7,9 @@ previous snapshot or the new one, never a partial or empty table; a failed
 write leaves the previous snapshot current. Nothing is ever overwritten or
 deleted in place, which also makes a rerun of a stopped refresh safe.
 
-On a transactional table format (Delta Lake, Iceberg) the same guarantee
-comes from its atomic overwrite; ``publish`` accepts ``format`` for that case
-and then writes the table in place.
+Any file format can be published this way (``format``); on a transactional
+table format (Delta Lake, Iceberg) the same guarantee comes from the format's
+own atomic overwrite, so the table is written in place.
 """
 
 from __future__ import annotations
@@ -24,6 +24,10 @@ from pyspark.sql import types as T
 
 COMMITS = "_commits"
 
+# Table formats whose overwrite is one atomic commit that keeps the previous
+# files until the table's own retention removes them.
+TABLE_FORMATS = frozenset({"delta", "iceberg"})
+
 AUDIT_SCHEMA = T.StructType(
     [
         T.StructField("tabla", T.StringType(), False),
@@ -74,13 +78,13 @@ def publish(
     name = name or target.rstrip("/").rsplit("/", 1)[-1]
     observed = Observation(f"publish_{uuid.uuid4().hex[:8]}")
     counted = df.observe(observed, F.count(F.lit(1)).alias("filas"))
-    if format != "parquet":
+    if format in TABLE_FORMATS:
         counted.write.format(format).mode("overwrite").options(**options).save(target)
         rows = int(observed.get["filas"])
         return Published(name, rows, dt.datetime.now(), target)
     version = _new_version()
     path = f"{target.rstrip('/')}/v={version}"
-    counted.write.mode("errorifexists").options(**options).parquet(path)
+    counted.write.format(format).mode("errorifexists").options(**options).save(path)
     rows = int(observed.get["filas"])
     finished = dt.datetime.now()
     commit = spark.createDataFrame([(version, rows, finished)], _COMMIT_SCHEMA)
@@ -103,13 +107,17 @@ def current_version(spark: SparkSession, target: str) -> str | None:
     return f"{target.rstrip('/')}/v={latest[0]['version']}"
 
 
-def read_published(spark: SparkSession, target: str, schema: T.StructType | None = None) -> DataFrame | None:
+def read_published(
+    spark: SparkSession, target: str, schema: T.StructType | None = None, format: str = "parquet"
+) -> DataFrame | None:
     """The current snapshot of ``target``, or None when nothing was published."""
     path = current_version(spark, target)
     if path is None:
         return None
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(path)
+    reader = spark.read.format(format)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.load(path)
 
 
 def audit_frame(spark: SparkSession, records: list[Published]) -> DataFrame:

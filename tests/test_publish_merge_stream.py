@@ -185,3 +185,11 @@ def test_refresh_all_publishes_each_dataset_whole(spark, data_root):
         fresh = build(src)
         assert audit[name] == published.count() == fresh.count()
         assert published.exceptAll(fresh).count() == 0 and fresh.exceptAll(published).count() == 0
+
+
+def test_publish_other_file_formats_as_versions(spark):
+    target = os.path.join(_scratch(), "as_json")
+    publish(spark.range(3), target, format="json")
+    publish(spark.range(4), target, format="json")
+    assert read_published(spark, target, format="json").count() == 4
+    assert len([d for d in os.listdir(target) if d.startswith("v=")]) == 2
