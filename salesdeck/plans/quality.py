@@ -21,10 +21,15 @@ LINE_SOURCE_COLUMNS = (
 )
 
 
-def _check(name: str, table: str, rows: DataFrame) -> DataFrame:
-    return rows.agg(F.count(F.lit(1)).alias("filas")).select(
-        F.lit(name).alias("chequeo"), F.lit(table).alias("tabla"), "filas"
+def _as_rows(agg: DataFrame, checks: list[tuple[str, str]]) -> DataFrame:
+    """Turn one aggregated row of counts (one column per check) into one row per check."""
+    rows = F.array(
+        *[
+            F.struct(F.lit(name).alias("chequeo"), F.lit(table).alias("tabla"), F.col(name).cast("long").alias("filas"))
+            for name, table in checks
+        ]
     )
+    return agg.select(F.explode(rows).alias("_r")).select("_r.*")
 
 
 def _excess(name: str, table: str, df: DataFrame, cols: list[str]) -> DataFrame:
@@ -38,60 +43,72 @@ def _excess(name: str, table: str, df: DataFrame, cols: list[str]) -> DataFrame:
 def data_quality_report(src: Sources) -> DataFrame:
     """One row per check: the number of source rows breaking a relation or rule the datasets rely on.
 
-    Every check is an anti join or a filtered count over whole tables; rows
-    with NULL keys never match, so they count as broken relations.
+    Each table is read once: its rows are left-joined to the keys they must
+    match (every joined side is unique on its key, so no row is repeated) and
+    all of the table's checks are counted in one conditional aggregation.
+    Rows with NULL keys never match, so they count as broken relations.
     """
-    lines = src.detalle_venta_menudeo
-    tickets = src.ventas_menudeo
-    sales = src.ventas
-    ticket_ids = tickets.select(F.col("id").alias("_ticket_id"))
-    sale_ids = sales.select(F.col("id").alias("_sale_id"))
+    ticket_ids = src.ventas_menudeo.select(F.col("id").alias("_ticket_id"))
+    sale_ids = src.ventas.select(F.col("id").alias("_sale_id"))
     customer_ids = src.clientes_full.select(F.col("id").alias("_customer_id"))
     product_ids = bounded_broadcast(src.catalogo.select(F.col("id").alias("_product_id")))
     terms_pairs = src.configuracion_clientes_full.select(
         F.col("idcliente").alias("_t_cliente"), F.col("idsucursal").alias("_t_sucursal")
     ).distinct()
-    checks = [
-        _check(
-            "lineas_sin_ticket",
-            "detalle_venta_menudeo",
-            lines.join(ticket_ids, F.col("idventa_menudeo") == F.col("_ticket_id"), "left_anti"),
-        ),
-        _check(
-            "lineas_producto_desconocido",
-            "detalle_venta_menudeo",
-            lines.join(product_ids, F.col("idcatalogo") == F.col("_product_id"), "left_anti"),
-        ),
-        _excess("lineas_repetidas", "detalle_venta_menudeo", lines, list(LINE_SOURCE_COLUMNS)),
-        _check(
-            "tickets_sin_venta",
-            "ventas_menudeo",
-            tickets.join(sale_ids, F.col("idventa") == F.col("_sale_id"), "left_anti"),
-        ),
-        _check(
-            "pagos_sin_venta",
-            "pagos_referenciados",
-            src.pagos_referenciados.join(sale_ids, F.col("idventa") == F.col("_sale_id"), "left_anti"),
+
+    lines = (
+        src.detalle_venta_menudeo.join(ticket_ids, F.col("idventa_menudeo") == F.col("_ticket_id"), "left")
+        .join(product_ids, F.col("idcatalogo") == F.col("_product_id"), "left")
+        .agg(
+            F.count(F.when(F.col("_ticket_id").isNull(), 1)).alias("lineas_sin_ticket"),
+            F.count(F.when(F.col("_product_id").isNull(), 1)).alias("lineas_producto_desconocido"),
+        )
+    )
+    tickets = (
+        src.ventas_menudeo.join(sale_ids, F.col("idventa") == F.col("_sale_id"), "left")
+        .agg(F.count(F.when(F.col("_sale_id").isNull(), 1)).alias("tickets_sin_venta"))
+    )
+    payments = (
+        src.pagos_referenciados.join(sale_ids, F.col("idventa") == F.col("_sale_id"), "left")
+        .agg(F.count(F.when(F.col("_sale_id").isNull(), 1)).alias("pagos_sin_venta"))
+    )
+    known = F.col("_customer_id").isNotNull()
+    sales = (
+        src.ventas.join(customer_ids, F.col("idcliente_full") == F.col("_customer_id"), "left")
+        .join(
+            terms_pairs,
+            (F.col("idcliente_full") == F.col("_t_cliente")) & (F.col("idsucursal") == F.col("_t_sucursal")),
+            "left",
+        )
+        .agg(
+            F.count(F.when(~known, 1)).alias("ventas_sin_cliente"),
+            F.count(F.when(known & F.col("_t_cliente").isNull(), 1)).alias("ventas_fuera_de_sucursal"),
+            F.count(F.when(F.col("fecha_venta").isNull(), 1)).alias("ventas_sin_fecha"),
+            F.count(F.when(F.col("adeudo") < 0, 1)).alias("ventas_adeudo_negativo"),
+        )
+    )
+    parts = [
+        _as_rows(
+            lines,
+            [("lineas_sin_ticket", "detalle_venta_menudeo"), ("lineas_producto_desconocido", "detalle_venta_menudeo")],
         ),
-        _check(
-            "ventas_sin_cliente",
-            "ventas",
-            sales.join(customer_ids, F.col("idcliente_full") == F.col("_customer_id"), "left_anti"),
+        _excess("lineas_repetidas", "detalle_venta_menudeo", src.detalle_venta_menudeo, list(LINE_SOURCE_COLUMNS)),
+        _as_rows(tickets, [("tickets_sin_venta", "ventas_menudeo")]),
+        _as_rows(payments, [("pagos_sin_venta", "pagos_referenciados")]),
+        _as_rows(
+            sales,
+            [
+                ("ventas_sin_cliente", "ventas"),
+                ("ventas_fuera_de_sucursal", "ventas"),
+                ("ventas_sin_fecha", "ventas"),
+                ("ventas_adeudo_negativo", "ventas"),
+            ],
         ),
-        _check(
-            "ventas_fuera_de_sucursal",
-            "ventas",
-            sales.join(customer_ids, F.col("idcliente_full") == F.col("_customer_id"), "left_semi").join(
-                terms_pairs,
-                (F.col("idcliente_full") == F.col("_t_cliente")) & (F.col("idsucursal") == F.col("_t_sucursal")),
-                "left_anti",
-            ),
+        _excess(
+            "terminos_repetidos", "configuracion_clientes_full", src.configuracion_clientes_full, ["idcliente", "idsucursal"]
         ),
-        _check("ventas_sin_fecha", "ventas", sales.where(F.col("fecha_venta").isNull())),
-        _check("ventas_adeudo_negativo", "ventas", sales.where(F.col("adeudo") < 0)),
-        _excess("terminos_repetidos", "configuracion_clientes_full", src.configuracion_clientes_full, ["idcliente", "idsucursal"]),
     ]
-    return reduce(DataFrame.unionByName, checks)
+    return reduce(DataFrame.unionByName, parts)
 
 
 def classify_lines(src: Sources) -> DataFrame:
