@@ -99,10 +99,10 @@ def test_approx_quantiles_within_rank_error(spark, sf):
             assert exact(q - 0.01) <= got <= exact(q + 0.01)
 
 
-def _plan(df) -> str:
+def _plan(df, mode: str = "formatted") -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
-        df.explain(mode="formatted")
+        df.explain(mode=mode)
     return out.getvalue()
 
 
@@ -126,3 +126,21 @@ def test_money_totals_keep_their_declared_precision(spark, sf):
     ):
         dtype = dict(getattr(jobs, name)(spark, sf).dtypes)[column]
         assert dtype == ("decimal(29,2)" if column == "diferencia" else "decimal(28,2)"), (name, dtype)
+
+
+def test_sales_are_aggregated_before_the_channel_join(spark, sf):
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    before = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        lines = _plan(jobs.kpi_trend_monthly(spark, sf), mode="simple").splitlines()
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    join = next(i for i, line in enumerate(lines) if "SortMergeJoin" in line and "idcliente_full" in line)
+    partial = next(i for i, line in enumerate(lines) if "partial_sum(total" in line)
+    assert partial > join, "sales must be partially aggregated below (before) the channel join"
