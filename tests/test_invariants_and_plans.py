@@ -128,19 +128,31 @@ def test_money_totals_keep_their_declared_precision(spark, sf):
         assert dtype == ("decimal(29,2)" if column == "diferencia" else "decimal(28,2)"), (name, dtype)
 
 
-def test_sales_are_aggregated_before_the_channel_join(spark, sf):
+def _plan_without_broadcasts(spark, df) -> list[str]:
+    """The simple plan of ``df`` as planned when no side is small enough to broadcast."""
     keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
     before = {k: spark.conf.get(k, None) for k in keys}
     try:
         for k in keys:
             spark.conf.set(k, "-1")
-        lines = _plan(jobs.kpi_trend_monthly(spark, sf), mode="simple").splitlines()
+        return _plan(df, mode="simple").splitlines()
     finally:
         for k, v in before.items():
             if v is None:
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_sales_are_aggregated_before_the_channel_join(spark, sf):
+    lines = _plan_without_broadcasts(spark, jobs.kpi_trend_monthly(spark, sf))
     join = next(i for i, line in enumerate(lines) if "SortMergeJoin" in line and "idcliente_full" in line)
     partial = next(i for i, line in enumerate(lines) if "partial_sum(total" in line)
     assert partial > join, "sales must be partially aggregated below (before) the channel join"
+
+
+def test_lines_meet_sales_only_after_the_channel_is_attached_per_sale(spark, sf):
+    lines = _plan_without_broadcasts(spark, jobs.kpi_category_performance(spark, sf))
+    line_join = next(i for i, line in enumerate(lines) if "SortMergeJoin [idventa_menudeo" in line)
+    channel_join = next(i for i, line in enumerate(lines) if "SortMergeJoin" in line and "idcliente_full" in line)
+    assert channel_join > line_join, "the channel must be joined to sales below (before) the line join"
