@@ -5,10 +5,13 @@ The channel of a sale is the channel of the customer-dimension row of its
 (``pruebas``) are left out by default.
 
 Joining facts to customers is where skew bites: a few distributors and three
-online accounts hold a large share of all sales. The channel table is one
-narrow row per (customer, branch), far smaller than the facts; adaptive
-execution broadcasts it when its measured size allows and otherwise splits
-the skewed partitions of the sort-merge join.
+online accounts hold a large share of all sales. So sales are first combined
+per (customer, branch, period) on the map side (``customer_totals``) and
+lines meet their sale's channel only through the sale (``lines``). The
+channel table is one narrow row per (customer, branch); adaptive execution
+broadcasts it when its measured size allows and otherwise splits skewed
+partitions of the sort-merge join. ``sales`` keeps one row per sale, for the
+few measures that cannot be combined early (quantiles).
 """
 
 from __future__ import annotations
