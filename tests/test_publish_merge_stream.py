@@ -6,7 +6,7 @@ import os
 import tempfile
 
 import pytest
-from builders import DIVISIONS, TYPES, money, sources, ts
+from builders import DIVISIONS, TYPES, day, money, sources, ts
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -193,3 +193,35 @@ def test_publish_other_file_formats_as_versions(spark):
     publish(spark.range(4), target, format="json")
     assert read_published(spark, target, format="json").count() == 4
     assert len([d for d in os.listdir(target) if d.startswith("v=")]) == 2
+
+
+def test_online_daily_stream_counts_late_sales_on_their_own_date(spark):
+    root = _scratch()
+    landing, out = os.path.join(root, "landing"), os.path.join(root, "out")
+    # Made-up customers and rules: customer 1 is an online account in branch 1, customer 2 is not.
+    static = sources(
+        spark,
+        clientes_full=[{"id": 1, "nombre": "Tienda", "apellidos": "Uno", "idprosalon": 500}, {"id": 2, "nombre": "Ana", "apellidos": "Ruiz"}],
+        configuracion_clientes_full=[{"idcliente": 1, "idsucursal": 1, "idtipo": 1}, {"idcliente": 2, "idsucursal": 1, "idtipo": 1}],
+        catalogos_aux=TYPES,
+        reglas_canal=[{"prioridad": 1, "idsucursal": 1, "idprosalon": 500, "etiqueta": "ecommerce"}],
+    )
+    first = [
+        {"id": 1, "fecha_venta": ts("2025-06-10T10:00:00"), "idcliente_full": 1, "idsucursal": 1, "total": money(10)},
+        {"id": 2, "fecha_venta": ts("2025-06-10T11:00:00"), "idcliente_full": 2, "idsucursal": 1, "total": money(99)},
+    ]
+    late = [
+        {"id": 3, "fecha_venta": ts("2025-02-01T09:00:00"), "idcliente_full": 1, "idsucursal": 1, "total": money(5)},
+        {"id": 4, "fecha_venta": ts("2025-06-10T12:00:00"), "idcliente_full": 1, "idsucursal": 1, "total": None},
+    ]
+
+    def run():
+        streams = streaming.read_streams(spark, {"ventas": os.path.join(landing, "ventas")})
+        streaming.online_sales_daily_stream(streams["ventas"], static, out).awaitTermination()
+
+    _write(spark, landing, "ventas", first, "a")
+    run()
+    _write(spark, landing, "ventas", late, "b")
+    run()
+    got = {r.fecha: (r.ventas_online, r.pedidos_online) for r in streaming.online_sales_daily_result(spark, out).collect()}
+    assert got == {day("2025-06-10"): (money(10), 2), day("2025-02-01"): (money(5), 1)}
