@@ -225,3 +225,31 @@ def test_online_daily_stream_counts_late_sales_on_their_own_date(spark):
     run()
     got = {r.fecha: (r.ventas_online, r.pedidos_online) for r in streaming.online_sales_daily_result(spark, out).collect()}
     assert got == {day("2025-06-10"): (money(10), 2), day("2025-02-01"): (money(5), 1)}
+
+
+def test_sales_headers_stream_updates_type_and_payment_as_rows_arrive(spark):
+    root = _scratch()
+    landing, out = os.path.join(root, "landing"), os.path.join(root, "out")
+    static = sources(spark, catalogo=[{"id": 1, "division": 2}, {"id": 2, "division": 3}], divisiones=DIVISIONS)
+    names = ("ventas", "ventas_menudeo", "detalle_venta_menudeo", "pagos_referenciados")
+    sale = [{"id": 1, "fecha_venta": ts("2025-04-01T10:00:00"), "total": money(50)}]
+
+    def run():
+        streams = streaming.read_streams(spark, {n: os.path.join(landing, n) for n in names})
+        for query in streaming.sales_headers_streams(streams, static, out):
+            query.awaitTermination()
+
+    def header():
+        rows = streaming.sales_headers_result(spark, out).collect()
+        return [(r.idventa, r.tipo, r.fecha_autorizacion) for r in rows]
+
+    for name in names:
+        _write(spark, landing, name, [], "empty")
+    _write(spark, landing, "ventas", sale, "a")
+    _write(spark, landing, "detalle_venta_menudeo", [{"idventa_menudeo": 11, "idcatalogo": 1}], "a")
+    run()
+    assert header() == [(1, "Productos", None)]
+    _write(spark, landing, "ventas_menudeo", [{"id": 11, "idventa": 1}], "a")
+    _write(spark, landing, "pagos_referenciados", [{"idventa": 1, "fecha_autorizacion": ts("2025-04-03T00:00:00")}], "a")
+    run()
+    assert header() == [(1, "Experiencias", ts("2025-04-03T00:00:00"))]
