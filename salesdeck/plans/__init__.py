@@ -1,0 +1 @@
+"""Datasets, KPIs, analyses, data quality, merges and the scheduled refresh."""

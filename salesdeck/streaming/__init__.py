@@ -1,0 +1 @@
+"""Datasets kept current from streams of sales, tickets, lines and payments."""
