@@ -5,8 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesdeck.llm.embedding_dedup import near_vectors
+from salesdeck.llm.packing import pack_documents
+from salesdeck.llm.simhash import simhash_groups
 from salesdeck.llm.substring_dedup import remove_repeated_passages
 from salesdeck.llm.suffix_dedup import remove_repeated_bytes
+from salesdeck.llm.top_k import top_k
+from salesdeck.llm.vectors import whole_numbers
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -17,6 +22,29 @@ def _removed(spans: str) -> F.Column:
     return F.aggregate(spans, F.lit(0).cast("long"), lambda total, s: total + s.end - s.start)
 
 
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 embeddings with the highest inner product for every 50th one, in whole steps of 1/256."""
+    vectors = _table(spark, folder, "embeddings").withColumn("embedding", whole_numbers("embedding", 256))
+    return top_k(vectors, F.col("id") % 50 == 0, k=5).withColumn("score", F.col("score").cast("long"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint of each document in hexadecimal digits, and its group of near-duplicates."""
+    found = simhash_groups(_table(spark, folder, "documents"), shingle=3, distance=2)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Links of each embedding at a cosine of 0.95 or more, its group, and whether it is the one to keep."""
+    found = near_vectors(_table(spark, folder, "embeddings"), threshold=0.95)
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Places of all documents in training sequences of 2048 tokens."""
+    return pack_documents(_table(spark, folder, "documents"), capacity=2048)
+
+
 def passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Words of each document, how many were removed as passages of earlier documents, and a digest of the rest."""
     found = remove_repeated_passages(_table(spark, folder, "documents"))
