@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesdeck.llm import chat, language
 from salesdeck.llm.embedding_dedup import near_vectors
 from salesdeck.llm.packing import pack_documents
 from salesdeck.llm.simhash import simhash_groups
@@ -61,3 +62,25 @@ def byte_string_removal(spark: SparkSession, folder: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of each document, learned from four fifths of the labelled ones; the others are held out."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    found = language.identify(docs, language.train(docs.where(~held_out)))
+    return found.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def formatted_conversations(rows: DataFrame) -> DataFrame:
+    """Turns and learned text of each conversation, read back from its formatted string, as counts and digests."""
+    made = chat.format_conversations(chat.conversations(rows))
+    read = made.select("conv_id", "formatted", chat.read_turns(F.col("formatted")).alias("turns"), F.array_join(chat.read_loss(F.col("formatted"), F.col("loss")), "").alias("learned"))
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), ""), 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
