@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from salesdeck.llm import chat, language
 from salesdeck.llm.embedding_dedup import near_vectors
+from salesdeck.llm.licenses import scan_licenses
 from salesdeck.llm.packing import pack_documents
+from salesdeck.llm.pieces import decode_pieces, encode_pieces
 from salesdeck.llm.simhash import simhash_groups
 from salesdeck.llm.substring_dedup import remove_repeated_passages
 from salesdeck.llm.suffix_dedup import remove_repeated_bytes
@@ -84,3 +86,15 @@ def formatted_conversations(rows: DataFrame) -> DataFrame:
         F.sha2("learned", 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"),
     )
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """License phrases and notices of each document, with its labels joined by commas."""
+    found = scan_licenses(_table(spark, folder, "documents"))
+    return found.withColumns({c: F.array_join(c, ",") for c in ("base_labels", "labels")})
+
+
+def sampled_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """A sampled segmentation of each document: how many pieces, a hash of their ids, and a digest of the text they decode to."""
+    found = decode_pieces(encode_pieces(_table(spark, folder, "documents")))
+    return found.select("doc_id", F.greatest(F.size("ids"), F.lit(0)).cast("long").alias("n_pieces"), F.xxhash64("ids").alias("ids_hash"), F.sha2("text", 256).alias("text_sha256"))
