@@ -22,6 +22,7 @@ from sentencepiece import SentencePieceProcessor
 from salesdeck.llm.hashing import mix
 
 CHARACTERS_AT_ONCE = 2_000_000
+ONE = 1 << 30
 _APART = "\0"
 
 
@@ -49,10 +50,13 @@ class PieceModel:
                 self.matcher.add_word(piece, i)
         self.matcher.make_automaton()
         self.floor = 2 * scores.min()
+        self.common: dict[float, tuple] = {}
 
     def encode(self, keys: np.ndarray, texts: list[str], sharpness: float) -> list[np.ndarray]:
         """A sampled segmentation of each text as piece ids; keys are 64-bit seeds."""
-        index: dict[str, int] = {}
+        # The units of the first texts stay at hand, as most of them come again; the others are worked out each time.
+        old, *kept = self.common.get(sharpness) or ({}, *(np.empty(0, np.int64),) * 5)
+        index = dict(old)
         uses, rows = [], []
         for row, text in enumerate(texts):
             if text:
@@ -62,9 +66,16 @@ class PieceModel:
                 rows.append((row, len(units)))
         if not uses:
             return [np.empty(0, np.int32) for _ in texts]
-        lengths = np.fromiter(map(len, index), np.int64, len(index))
-        begins = np.cumsum(lengths + 1) - lengths - 1
-        edge_sums, piece, start = self._lattice(_APART.join(index) + _APART, lengths, begins, sharpness)
+        if len(index) > len(old):
+            units = list(index)[len(old) :]
+            lengths = np.fromiter(map(len, units), np.int64, len(units))
+            begins = np.cumsum(lengths + 1) - lengths - 1
+            sums, piece, start = self._lattice(_APART.join(units) + _APART, lengths, begins, sharpness)
+            shift = int(kept[0][-1] + kept[1][-1] + 1) if old else 0
+            kept = [np.concatenate(x) for x in zip(kept, (begins + shift, lengths, sums + shift * ONE, piece, start + shift))]
+        begins, lengths, sums, piece, start = kept
+        if not old:
+            self.common[sharpness] = (index, *kept)
 
         uses = np.array(uses)
         row = np.repeat([r for r, _ in rows], [n for _, n in rows])
@@ -73,7 +84,7 @@ class PieceModel:
         active, at, steps = np.arange(len(uses)), (begins + lengths)[uses], []
         while len(active):
             seeds = mix(seeds + np.uint64(1))
-            chosen = np.searchsorted(edge_sums, at + (seeds >> np.uint64(34)) / 2.0**30, "right")
+            chosen = np.searchsorted(sums, at * ONE + (seeds % np.uint64(ONE)).astype(np.int64), "right")
             steps.append((active, piece[chosen]))
             at = start[chosen]
             more = at > begins[uses[active]]
@@ -81,8 +92,11 @@ class PieceModel:
         # Pieces were drawn from the end of each unit; bytes of unknown characters take a place each.
         unit, code = (np.concatenate([s[k] for s in steps]) for k in (0, 1))
         step = np.repeat(np.arange(len(steps)), [len(s[0]) for s in steps])
-        order = np.lexsort((-step, unit))
-        unit, code = unit[order], code[order]
+        count = np.bincount(unit)
+        place = np.cumsum(count)[unit] - 1 - step
+        unit, drawn = np.repeat(np.arange(len(count)), count), code
+        code = np.empty_like(drawn)
+        code[place] = drawn
         odd = np.flatnonzero(code < 0)
         spelled = [self.byte_ids[list(chr(-c - 1).encode())] for c in code[odd].tolist()]
         wide = np.ones(len(code), np.int64)
@@ -94,9 +108,10 @@ class PieceModel:
         return [ids[a:b].astype(np.int32) for a, b in zip(ends, ends[1:])]
 
     def _lattice(self, line: str, lengths: np.ndarray, begins: np.ndarray, sharpness: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Every piece in every unit, ordered by its end: place of the end plus the probability up to this piece, piece, start."""
-        found = np.array([x for match in self.matcher.iter(line) for x in match], np.int64).reshape(-1, 2)
-        end, piece = found[:, 0] + 1, found[:, 1]
+        """Every piece in every unit, ordered by its end: place of the end plus the probability up to this piece (both in
+        steps of 1 / ONE, so that they are exact), piece, and place of the start."""
+        found = np.fromiter(self.matcher.iter(line), np.dtype([("last", np.int64), ("piece", np.int64)]))
+        end, piece = found["last"] + 1, found["piece"].copy()
         start = end - self.lengths[piece]
         codes = np.frombuffer(line.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
         single = np.ones(len(codes), bool)  # characters without a piece of their own
@@ -123,10 +138,11 @@ class PieceModel:
         order = np.argsort(end, kind="stable")
         end, share = end[order], share[order]
         first = np.flatnonzero(np.r_[True, end[1:] != end[:-1]])
+        share = np.floor(share * ONE).astype(np.int64)
         sums = np.cumsum(share)
         sums -= np.repeat(sums[first] - share[first], np.diff(np.r_[first, len(end)]))
-        sums[np.r_[first[1:], len(end)] - 1] = 1
-        return end + sums, piece[order], start[order]
+        sums[np.r_[first[1:], len(end)] - 1] = ONE
+        return end * ONE + sums, piece[order], start[order]
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.bytes.__getitem__, ids)).decode()
