@@ -136,7 +136,3 @@ def nulls_last(c: str | Column) -> list[Column]:
     """
     c = col_of(c)
     return [c.isNull(), c]
-
-
-def money_zero() -> Column:
-    return F.lit(0).cast("decimal(28,2)")

@@ -44,33 +44,3 @@ def first_by(
     return picked.select(
         *keys, *[F.col(f"_first._p{i}").alias(p) for i, p in enumerate(payload)]
     )
-
-
-def earliest_time(
-    df: DataFrame,
-    keys: Sequence[str],
-    ts: str,
-    where: Column | None = None,
-    alias: str | None = None,
-) -> DataFrame:
-    """Earliest non-NULL ``ts`` per ``keys`` among rows passing ``where``."""
-    rows = df if where is None else df.where(where)
-    return rows.where(F.col(ts).isNotNull()).groupBy(*keys).agg(F.min(ts).alias(alias or ts))
-
-
-def rows_at_earliest(
-    df: DataFrame,
-    keys: Sequence[str],
-    ts: str,
-    where: Column | None = None,
-    candidates: Column | None = None,
-) -> DataFrame:
-    """Rows of ``df`` whose ``ts`` equals their group's earliest ``ts`` among rows passing ``where``.
-
-    ``candidates`` further restricts which rows may be returned (ties included).
-    The join back is on ``keys`` plus the time itself, a high-cardinality key,
-    so a customer with many sales does not concentrate in one task.
-    """
-    earliest = earliest_time(df, keys, ts, where, alias=ts)
-    rows = df if candidates is None else df.where(candidates)
-    return rows.join(earliest, on=[*keys, ts], how="inner")

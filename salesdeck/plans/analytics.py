@@ -144,9 +144,13 @@ def distributor_ranking(src: Sources, n: int = 10, years=ACTIVE_YEARS) -> DataFr
 
 def division_mix_by_channel(src: Sources, after=LINES_AFTER) -> DataFrame:
     """How each channel's retail amount splits across divisions."""
-    mix = facts.lines(src, after).groupBy("canal", "division").agg(
+    # A sale has one customer and branch, so its orders still add up after the channel is attached.
+    per_customer = facts.lines(src, after).groupBy("id_distribuidor", "idsucursal", "division").agg(
         F.sum("importe_precio_publico").alias("importe"), F.count_distinct("idventa").alias("pedidos")
     )
+    mix = facts.with_channel(per_customer, src, "id_distribuidor", "idsucursal").groupBy("canal", "division").agg(
+        facts.money_sum("importe").alias("importe"), F.sum("pedidos").alias("pedidos")
+    )
     channel_total = F.sum("importe").over(Window.partitionBy("canal"))
     return mix.select("canal", "division", "importe", "pedidos", ratio(F.col("importe"), channel_total).alias("participacion"))
 
@@ -298,8 +302,8 @@ def online_channel_monthly_scorecard(src: Sources, years=ACTIVE_YEARS) -> DataFr
 def online_top_products(src: Sources, n: int = 10, after=LINES_AFTER) -> DataFrame:
     """The ``n`` products with the highest retail amount sold through the online channel."""
     per_product = (
-        facts.lines(src, after, exclude=())
-        .where((F.col("canal") == facts.ONLINE_CHANNEL) & F.col("idcatalogo").isNotNull())
+        facts.lines(src, after, only=(facts.ONLINE_CHANNEL,))
+        .where(F.col("idcatalogo").isNotNull())
         .groupBy("idcatalogo")
         .agg(
             F.sum("importe_precio_publico").alias("importe"),
@@ -671,38 +675,17 @@ def product_affinity_pairs(src: Sources, n: int = 100, block: int = 64, after=LI
     )
 
 
-def entry_dates(src: Sources, bucket_size: int = 100_000) -> DataFrame:
-    """Each sale with an estimated entry date: the latest sale date among ids up to its own.
+def entry_dates(src: Sources, neighbours: int = 200) -> DataFrame:
+    """Each dated sale with an estimated entry date: the median sale date of its id neighbours.
 
-    Sale ids rise with entry time, so a sale entered late carries a low date
-    among higher neighbours. The running maximum over id order is computed as
-    a parallel prefix scan: ids are cut into ranges of ``bucket_size``, each
-    range takes a running maximum of its own rows (a window over at most
-    ``bucket_size`` rows), and adds the maximum of all earlier ranges, taken
-    from the small per-range aggregate. No step sees more than one range.
+    Sale ids rise with entry time and most sales are entered on their own date, so the median within a
+    narrow range of ids is about when that range was entered. A few sales dated far off do not move it.
     """
     dated = src.ventas.where(F.col("fecha_venta").isNotNull()).select(
-        "id", "idsucursal", "total", F.to_date("fecha_venta").alias("fecha"), F.floor(F.col("id") / bucket_size).alias("_bucket")
-    )
-    per_bucket = dated.groupBy("_bucket").agg(F.max("fecha").alias("_bucket_max"))
-    earlier = per_bucket.select(
-        "_bucket",
-        F.max("_bucket_max").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
-    )
-    within = F.max("fecha").over(
-        Window.partitionBy("_bucket").orderBy("id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        dated.withColumn("_within", within)
-        .join(earlier, "_bucket", "inner")
-        .select(
-            "id",
-            "idsucursal",
-            "total",
-            "fecha",
-            F.greatest(F.col("_within"), F.coalesce(F.col("_before"), F.col("_within"))).alias("fecha_entrada"),
-        )
+        "idsucursal", "total", F.to_date("fecha_venta").alias("fecha"), F.floor(F.col("id") / neighbours).alias("_range")
     )
+    middle = F.percentile(F.unix_date("fecha"), F.lit(0.5)).over(Window.partitionBy("_range"))
+    return dated.withColumn("fecha_entrada", F.date_from_unix_date(F.floor(middle).cast("int")))
 
 
 def late_entry_sales(src: Sources, years=ACTIVE_YEARS, days: int = 30) -> DataFrame:

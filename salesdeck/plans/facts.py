@@ -6,9 +6,9 @@ The channel of a sale is the channel of the customer-dimension row of its
 
 Joining facts to customers is where skew bites: a few distributors and three
 online accounts hold a large share of all sales. So sales are first combined
-per (customer, branch, period) on the map side (``customer_totals``) and
-lines meet their sale's channel only through the sale (``lines``). The
-channel table is one narrow row per (customer, branch); adaptive execution
+per (customer, branch, period) on the map side (``customer_totals``), and
+lines are only kept or dropped by the short list of customers of a channel
+(``lines``), which is broadcast once its size is checked. The channel table is one narrow row per (customer, branch); adaptive execution
 broadcasts it when its measured size allows and otherwise splits skewed
 partitions of the sort-merge join. ``sales`` keeps one row per sale, for the
 few measures that cannot be combined early (quantiles).
@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesdeck.functions.expressions import after_date, in_years
+from salesdeck.operators.lookups import bounded_broadcast
 from salesdeck.plans.customers import customer_channels
 from salesdeck.plans.dimensions import products
 from salesdeck.plans.sales import ACTIVE_YEARS, LINES_AFTER, sale_lines
@@ -96,17 +97,28 @@ def money_sum(c: str | Column = "ventas") -> Column:
     return F.sum(c).cast("decimal(28,2)")
 
 
-def lines(src: Sources, after=LINES_AFTER, exclude: Iterable[str] = (TEST_CHANNEL,)) -> DataFrame:
-    """Retail lines of sales dated after ``after`` with the sale's ``canal``.
+def _customers_of(src: Sources, channels: Iterable[str]) -> DataFrame:
+    """(customer, branch) pairs of the given channels; test and online accounts are only a few."""
+    pairs = customer_channels(src).where(F.col("filtro_tipo_distribuidor").isin(*channels))
+    return bounded_broadcast(pairs.select(F.col("idcliente").alias("idcliente_full"), "idsucursal"))
+
+
+def lines(
+    src: Sources, after=LINES_AFTER, exclude: Iterable[str] = (TEST_CHANNEL,), only: Iterable[str] = ()
+) -> DataFrame:
+    """Retail lines of sales dated after ``after``, of all channels but ``exclude`` or of those in ``only``.
 
     Rows and columns are those of the retail lines dataset except the
     product and distributor names; ``division`` is the product's division name.
-    The channel is attached to each sale (one narrow row per sale) before the
-    lines are joined, so lines are never shuffled by the skewed customer key,
-    and sales of excluded channels never reach the line join.
+    Sales are kept or dropped by the short list of the named channels' customers,
+    so neither sales nor lines are shuffled by the skewed customer key. A sale
+    without customer or branch belongs to no named channel. Both parameters take
+    channels of the customer dimension, not ``sin_asignar``.
     """
-    sales_rows = _exclude(
-        with_channel(src.ventas.where(after_date("fecha_venta", after)), src, "idcliente_full", "idsucursal"), exclude
-    )
-    base = sale_lines(src, after, sales_rows, carry=["canal"])
+    sales_rows, keys = src.ventas.where(after_date("fecha_venta", after)), ["idcliente_full", "idsucursal"]
+    if only := tuple(only):
+        sales_rows = sales_rows.join(_customers_of(src, only), keys, "left_semi")
+    elif exclude := tuple(exclude):
+        sales_rows = sales_rows.join(_customers_of(src, exclude), keys, "left_anti")
+    base = sale_lines(src, after, sales_rows)
     return base.join(products(src).select("idcatalogo", "division"), "idcatalogo", "left")

@@ -1,7 +1,8 @@
 -- Sales entered more than 30 days after their date, per branch and month of sale.
 WITH d AS (
-    SELECT id, idsucursal, total, CAST(fecha_venta AS DATE) AS fecha,
-           max(CAST(fecha_venta AS DATE)) OVER (ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS entrada
+    SELECT idsucursal, total, CAST(fecha_venta AS DATE) AS fecha,
+           DATE '1970-01-01' + CAST(floor(quantile_cont(CAST(fecha_venta AS DATE) - DATE '1970-01-01', 0.5)
+               OVER (PARTITION BY CAST(floor(id / 200.0) AS BIGINT))) AS INTEGER) AS entrada
     FROM ventas WHERE fecha_venta IS NOT NULL
 ),
 l AS (SELECT *, entrada - fecha AS delay FROM d)

@@ -125,13 +125,6 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
 # Source tables in the order a refresh stages them.
 SOURCE_TABLES: tuple[str, ...] = tuple(SOURCE_SCHEMAS)
 
-# Tables whose size does not grow with the business volume (catalogues,
-# code lists, rules, staff, calendar). They are the only candidates for an
-# explicit broadcast, and only after their row count has been checked.
-DIMENSION_TABLES: frozenset[str] = frozenset(
-    {"catalogo", "divisiones", "calendario_comercial", "reglas_canal", "personal", "catalogos_aux"}
-)
-
 # Columns renamed on ingest: the operational column ``Descuento_%`` is not a
 # safe identifier downstream.
 RENAMES: dict[str, dict[str, str]] = {

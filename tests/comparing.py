@@ -16,7 +16,9 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-SQL_DIR = Path(__file__).parent / "plans" / "sql"
+import salesdeck
+
+SQL_DIR = Path(salesdeck.__file__).parent / "plans" / "sql"
 TABLES = (
     "ventas",
     "ventas_menudeo",

@@ -6,9 +6,10 @@ import os
 
 import pytest
 
-from salesdeck import jobs, testing
+import comparing
+from salesdeck import jobs
 
-NAMES = sorted(p.stem for p in testing.SQL_DIR.glob("*.sql"))
+NAMES = sorted(p.stem for p in comparing.SQL_DIR.glob("*.sql"))
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -18,7 +19,7 @@ def test_matches_expected_sql(spark, data_root, name, folder):
     source_dir = os.path.join(data_root, folder)
     if not os.path.isdir(source_dir):
         pytest.skip(f"{folder} is not in the test data")
-    result = testing.spark_rows(getattr(jobs, name)(spark, source_dir))
-    expected = testing.duckdb_rows(source_dir, testing.expected_sql(name))
-    only_spark, only_sql = testing.diff(result, expected)
+    result = comparing.spark_rows(getattr(jobs, name)(spark, source_dir))
+    expected = comparing.duckdb_rows(source_dir, comparing.expected_sql(name))
+    only_spark, only_sql = comparing.diff(result, expected)
     assert not only_spark and not only_sql, (list(only_spark.items())[:3], list(only_sql.items())[:3])

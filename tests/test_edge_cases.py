@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from builders import DIVISIONS, TYPES, day, money, sources, ts
-from pyspark.sql import functions as F
 
 from salesdeck.plans import customers, kpis, sales
 from salesdeck.plans.facts import UNASSIGNED
@@ -280,30 +279,3 @@ def test_sources_conform_names_types_and_the_discount_column(spark):
     row = terms.first()
     assert (row.idsucursal, row.cuota_inicial, row.descuento_pct) == (1, money("10.5"), money(2))
     assert dict(terms.dtypes)["idsucursal"] == "int"
-
-
-def test_rows_at_earliest_keeps_ties(spark):
-    from salesdeck.operators.selection import rows_at_earliest
-
-    df = spark.createDataFrame(
-        [(1, 5, True), (1, 5, False), (1, 3, False), (2, 9, True), (2, None, True)], "k long, t long, ok boolean"
-    )
-    got = sorted(tuple(r) for r in rows_at_earliest(df, ["k"], "t", where=F.col("ok")).collect())
-    assert got == [(1, 5, False), (1, 5, True), (2, 9, True)]
-
-
-def test_entry_dates_prefix_scan_matches_running_max(spark):
-    from salesdeck.plans import analytics
-
-    dates = ["2025-01-05", "2025-01-07", "2024-11-01", "2025-01-08", None, "2024-12-01", "2025-02-01", "2025-01-02"]
-    rows = [{"id": i + 1, "fecha_venta": ts(f"{d}T12:00:00") if d else None} for i, d in enumerate(dates)]
-    src = sources(spark, ventas=rows)
-    expected, running = {}, None
-    for r in rows:
-        if r["fecha_venta"] is None:
-            continue
-        running = max(running, r["fecha_venta"].date()) if running else r["fecha_venta"].date()
-        expected[r["id"]] = running
-    for size in (1, 2, 3, 100):
-        got = {r.id: r.fecha_entrada for r in analytics.entry_dates(src, bucket_size=size).collect()}
-        assert got == expected

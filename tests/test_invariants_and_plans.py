@@ -10,8 +10,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from salesdeck import jobs, testing
-from salesdeck.plans import facts, kpis
+import comparing
+from salesdeck import jobs
+from salesdeck.plans import customers, facts, kpis, sales
 from salesdeck.sources.tables import Sources
 
 
@@ -60,9 +61,9 @@ def test_results_survive_repartitioning(spark, sf):
     shuffled = src.replace(
         ventas=src.ventas.repartition(7), detalle_venta_menudeo=src.detalle_venta_menudeo.repartition(5, "idcatalogo")
     )
-    a = testing.spark_rows(kpis.category_performance(src))
-    b = testing.spark_rows(kpis.category_performance(shuffled))
-    assert testing.normalise(a) == testing.normalise(b)
+    a = comparing.spark_rows(kpis.category_performance(src))
+    b = comparing.spark_rows(kpis.category_performance(shuffled))
+    assert comparing.normalise(a) == testing.normalise(b)
 
 
 def test_approx_distinct_buyers_within_five_percent(spark, sf):
@@ -107,11 +108,17 @@ def _plan(df, mode: str = "formatted") -> str:
 
 
 def test_date_filters_reach_the_scan_and_no_python_or_cartesian(spark, sf):
-    headers = jobs.sales_headers(spark, sf)
-    plan = _plan(headers)
+    src = Sources.parquet(spark, sf)
+    plan = _plan(sales.sales_headers(src))
     assert "PushedFilters: [" in plan and "fecha_venta" in plan.split("PushedFilters: [", 1)[1].split("]", 1)[0]
-    for name in ("kpi_trend_monthly", "retail_lines", "customer_dimension", "kpi_drilldown_division_product"):
-        plan = _plan(getattr(jobs, name)(spark, sf))
+    built = {
+        "kpi_trend_monthly": jobs.kpi_trend_monthly(spark, sf),
+        "retail_lines": sales.retail_lines(src),
+        "customer_dimension": customers.customer_dimension(src),
+        "kpi_drilldown_division_product": jobs.kpi_drilldown_division_product(spark, sf),
+    }
+    for name, df in built.items():
+        plan = _plan(df)
         for banned in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
             assert banned not in plan, (name, banned)
 
@@ -151,8 +158,17 @@ def test_sales_are_aggregated_before_the_channel_join(spark, sf):
     assert partial > join, "sales must be partially aggregated below (before) the channel join"
 
 
-def test_lines_meet_sales_only_after_the_channel_is_attached_per_sale(spark, sf):
-    lines = _plan_without_broadcasts(spark, jobs.kpi_category_performance(spark, sf))
+@pytest.mark.parametrize("name", ["kpi_category_performance", "online_top_products", "division_mix_by_channel"])
+def test_single_sales_are_not_shuffled_by_customer(spark, sf, name):
+    """Test and online accounts are a short list: it is broadcast, whatever the automatic threshold."""
+    lines = _plan_without_broadcasts(spark, getattr(jobs, name)(spark, sf))
     line_join = next(i for i, line in enumerate(lines) if "SortMergeJoin [idventa_menudeo" in line)
-    channel_join = next(i for i, line in enumerate(lines) if "SortMergeJoin" in line and "idcliente_full" in line)
-    assert channel_join > line_join, "the channel must be joined to sales below (before) the line join"
+    below = [line for line in lines[line_join:] if "idcliente_full" in line and "Join" in line]
+    assert any("BroadcastHashJoin" in line and ("LeftAnti" in line or "LeftSemi" in line) for line in below)
+    assert not any("SortMergeJoin [idcliente_full" in line for line in below)
+
+
+def test_sales_without_customer_or_branch_stay_in(spark, sf):
+    src = Sources.parquet(spark, sf)
+    unknown = F.col("id_distribuidor").isNull() | F.col("idsucursal").isNull()
+    assert facts.lines(src).where(unknown).count() == facts.lines(src, exclude=()).where(unknown).count() > 0
