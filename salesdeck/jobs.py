@@ -9,28 +9,43 @@ parameters, for callers that read their sources some other way.
 
 from __future__ import annotations
 
+import hashlib
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from salesdeck.plans import analytics, customers, kpis, merge, quality, refresh, sales
-from salesdeck.session import job_folder, run_folder
+from salesdeck.session import job_folder, remove_run_folder, run_folder
 from salesdeck.sources.snapshots import publish, read_published
 from salesdeck.sources.tables import Sources
 from salesdeck.streaming import datasets as streaming
 
 
+log = logging.getLogger(__name__)
+
+
 def _src(spark: SparkSession, source_dir: str) -> Sources:
     return Sources.parquet(spark, source_dir)
 
 
-# Published datasets and their building blocks.
+def _published(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Replace the published table ``name`` with ``df``, log rows and finish time, and return the published rows."""
+    target = f"{job_folder(spark, 'published')}/{name}"
+    record = publish(df, target, name=name)
+    log.info("published %s: %d rows at %s", record.tabla, record.filas, record.terminado)
+    return read_published(spark, target)
+
+
+# Published datasets and their building blocks. The five datasets replace their
+# published table, as the scheduled refresh does.
 
 
 def sales_headers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sales.sales_headers(_src(spark, source_dir))
+    return _published(spark, sales.sales_headers(_src(spark, source_dir)), "sales_headers")
 
 
 def retail_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sales.retail_lines(_src(spark, source_dir))
+    return _published(spark, sales.retail_lines(_src(spark, source_dir)), "retail_lines")
 
 
 def retail_lines_salon_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -38,7 +53,7 @@ def retail_lines_salon_fanout(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def first_purchase(spark: SparkSession, source_dir: str) -> DataFrame:
-    return customers.first_purchase(_src(spark, source_dir))
+    return _published(spark, customers.first_purchase(_src(spark, source_dir)), "first_purchase")
 
 
 def first_purchase_paid_only(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -46,11 +61,11 @@ def first_purchase_paid_only(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
-    return customers.customer_dimension(_src(spark, source_dir))
+    return _published(spark, customers.customer_dimension(_src(spark, source_dir)), "customer_dimension")
 
 
 def commercial_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sales.commercial_calendar(_src(spark, source_dir))
+    return _published(spark, sales.commercial_calendar(_src(spark, source_dir)), "commercial_calendar")
 
 
 def customer_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -305,12 +320,16 @@ def stage_sources(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def refresh_all(spark: SparkSession, source_dir: str) -> DataFrame:
-    return refresh.refresh_all(
-        _src(spark, source_dir),
-        job_folder(spark, "published"),
-        run_folder(spark, "staged"),
-        quality_target=f"{job_folder(spark, 'quality')}/data_quality_report",
-    )
+    staged = run_folder(spark, "staged")
+    try:
+        return refresh.refresh_all(
+            _src(spark, source_dir),
+            job_folder(spark, "published"),
+            staged,
+            quality_target=f"{job_folder(spark, 'quality')}/data_quality_report",
+        )
+    finally:
+        remove_run_folder(spark, staged)
 
 
 def data_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -327,9 +346,14 @@ def quarantine_invalid_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_published(spark, f"{root}/quarantined_lines")
 
 
-# Streaming: each job streams the given tables as they stand (availableNow),
-# then returns the maintained result. Checkpoints and outputs live below the
-# shared checkpoint folder.
+# Streaming: each job streams what has been added to the given tables since its
+# last run (availableNow), then returns the maintained result. Checkpoints and
+# outputs live below the shared checkpoint folder, one per job and source folder.
+
+
+def _stream_folder(spark: SparkSession, job: str, source_dir: str) -> str:
+    """Where a streaming job keeps its progress for one source folder, from run to run."""
+    return f"{job_folder(spark, job)}/{hashlib.sha256(source_dir.rstrip('/').encode()).hexdigest()[:16]}"
 
 
 def _streams(spark: SparkSession, source_dir: str, names) -> dict[str, DataFrame]:
@@ -339,21 +363,21 @@ def _streams(spark: SparkSession, source_dir: str, names) -> dict[str, DataFrame
 
 def streaming_first_payment(spark: SparkSession, source_dir: str) -> DataFrame:
     streams = _streams(spark, source_dir, ["ventas", "pagos_referenciados"])
-    out = run_folder(spark, "streaming_first_payment")
+    out = _stream_folder(spark, "streaming_first_payment", source_dir)
     streaming.first_payment_stream(streams["ventas"], streams["pagos_referenciados"], out).awaitTermination()
     return streaming.first_payment_result(spark, out)
 
 
 def streaming_online_sales_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     streams = _streams(spark, source_dir, ["ventas"])
-    out = run_folder(spark, "streaming_online_sales_daily")
+    out = _stream_folder(spark, "streaming_online_sales_daily", source_dir)
     streaming.online_sales_daily_stream(streams["ventas"], _src(spark, source_dir), out).awaitTermination()
     return streaming.online_sales_daily_result(spark, out)
 
 
 def streaming_sales_headers(spark: SparkSession, source_dir: str) -> DataFrame:
     names = ["ventas", "ventas_menudeo", "detalle_venta_menudeo", "pagos_referenciados"]
-    out = run_folder(spark, "streaming_sales_headers")
+    out = _stream_folder(spark, "streaming_sales_headers", source_dir)
     for query in streaming.sales_headers_streams(_streams(spark, source_dir, names), _src(spark, source_dir), out):
         query.awaitTermination()
     return streaming.sales_headers_result(spark, out)
@@ -361,7 +385,7 @@ def streaming_sales_headers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def streaming_retail_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     streams = _streams(spark, source_dir, ["ventas", "ventas_menudeo", "detalle_venta_menudeo"])
-    out = run_folder(spark, "streaming_retail_lines")
+    out = _stream_folder(spark, "streaming_retail_lines", source_dir)
     streaming.retail_lines_stream(streams, _src(spark, source_dir), out).awaitTermination()
     return streaming.retail_lines_result(spark, out)
 
@@ -370,13 +394,13 @@ def streaming_retail_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sales_headers_merge(spark: SparkSession, source_dir: str) -> DataFrame:
-    target = f"{job_folder(spark, 'merged')}/sales_headers"
+    target = f"{job_folder(spark, 'published')}/sales_headers"
     merge.merge_into(sales.sales_headers(_src(spark, source_dir)), target, ["idventa"], name="sales_headers")
     return read_published(spark, target)
 
 
 def customer_dimension_merge(spark: SparkSession, source_dir: str) -> DataFrame:
-    target = f"{job_folder(spark, 'merged')}/customer_dimension"
+    target = f"{job_folder(spark, 'published')}/customer_dimension"
     merge.merge_into(
         customers.customer_dimension(_src(spark, source_dir)), target, ["idcliente", "idsucursal"], name="customer_dimension"
     )

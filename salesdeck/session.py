@@ -62,3 +62,9 @@ def run_folder(spark: SparkSession, job: str) -> str:
 def job_folder(spark: SparkSession, job: str) -> str:
     """The stable folder of ``job`` below the checkpoint folder, kept across runs."""
     return f"{checkpoint_dir(spark)}/salesdeck/{job}"
+
+
+def remove_run_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that ``run_folder`` made in this run, once nothing reads it any more."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

@@ -18,6 +18,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -111,13 +112,18 @@ def read_published(
     spark: SparkSession, target: str, schema: T.StructType | None = None, format: str = "parquet"
 ) -> DataFrame | None:
     """The current snapshot of ``target``, or None when nothing was published."""
-    path = current_version(spark, target)
-    if path is None:
-        return None
     reader = spark.read.format(format)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.load(path)
+    if format in TABLE_FORMATS:  # these keep their own versions
+        try:
+            return reader.load(target)
+        except AnalysisException as exc:
+            if exc.getCondition() in ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND", "DELTA_TABLE_NOT_FOUND"):
+                return None
+            raise
+    path = current_version(spark, target)
+    return None if path is None else reader.load(path)
 
 
 def audit_frame(spark: SparkSession, records: list[Published]) -> DataFrame:

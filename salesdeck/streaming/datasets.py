@@ -8,8 +8,8 @@ dataset of the same name over the same rows.
 
 Late data is never dropped: none of these queries sets a watermark, because
 a sale may be entered months after its date and a line may arrive long
-before its ticket. The state therefore holds one entry per key (sale, date
-or unmatched ticket/line); on a cluster use the RocksDB state store
+before its ticket. The state therefore holds one entry per key of an
+aggregation and every row of a stream join, matched or not; on a cluster use the RocksDB state store
 (``spark.sql.streaming.stateStore.providerClass``) so that state lives on
 local disk and in checkpoints rather than in executor memory.
 """

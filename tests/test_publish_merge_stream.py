@@ -10,10 +10,14 @@ from builders import DIVISIONS, TYPES, day, money, sources, ts
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesdeck import testing
+import comparing
+from salesdeck import jobs
 from salesdeck.plans import customers, merge, sales
+from salesdeck.session import job_folder
+from salesdeck.sources import snapshots
 from salesdeck.sources.schemas import SOURCE_SCHEMAS
 from salesdeck.sources.snapshots import publish, read_published
+from salesdeck.sources.tables import Sources
 from salesdeck.streaming import datasets as streaming
 from salesdeck.streaming.sinks import KeyedChangeLog
 
@@ -32,6 +36,38 @@ def test_failed_publish_keeps_previous_snapshot(spark):
     assert sorted(r.id for r in read_published(spark, target).collect()) == [0, 1]
 
 
+def test_dataset_jobs_replace_their_table_and_record_it(spark, data_root):
+    source_dir = os.path.join(data_root, "sf0.001")
+    rows = jobs.commercial_calendar(spark, source_dir)
+    target = f"{job_folder(spark, 'published')}/commercial_calendar"
+    log = spark.read.json(f"{target}/_commits").orderBy(F.desc("version")).first()
+    assert log.filas == rows.count() == sales.commercial_calendar(Sources.parquet(spark, source_dir)).count() > 0
+    assert log.terminado and comparing.spark_rows(rows) == comparing.spark_rows(read_published(spark, target))
+
+
+def test_table_formats_are_read_in_place(spark, monkeypatch):
+    monkeypatch.setattr(snapshots, "TABLE_FORMATS", frozenset({"orc"}))
+    target = os.path.join(_scratch(), "table")
+    assert read_published(spark, target, format="orc") is None
+    publish(spark.range(3), target, format="orc")
+    assert read_published(spark, target, format="orc").count() == 3
+
+
+def test_streaming_jobs_go_on_where_they_stopped(spark, data_root):
+    """The second run finds nothing new: it adds no batch and returns the same rows."""
+    source_dir = os.path.join(data_root, "sf0.001")
+    first = comparing.spark_rows(jobs.streaming_first_payment(spark, source_dir))
+    files = lambda: {os.path.join(d, f) for d, _, names in os.walk(job_folder(spark, "streaming_first_payment")) for f in names if "/commits" in d}
+    before = files()
+    assert before and comparing.spark_rows(jobs.streaming_first_payment(spark, source_dir)) == first
+    assert files() == before
+
+
+def test_refresh_leaves_no_staged_copy(spark, data_root):
+    assert jobs.refresh_all(spark, os.path.join(data_root, "sf0.001")).count() == 5
+    assert not os.path.isdir(job_folder(spark, "staged")) or not os.listdir(job_folder(spark, "staged"))
+
+
 def _sales_src(spark, sales_rows, payments):
     return sources(
         spark,
@@ -60,8 +96,8 @@ def test_merge_inserts_updates_and_deletes(spark):
     )
     counts = merge.merge_into(sales.sales_headers(changed), target, ["idventa"])
     assert (counts.inserted, counts.updated, counts.deleted) == (1, 1, 1)
-    expected = testing.spark_rows(sales.sales_headers(changed))
-    only_a, only_b = testing.diff(testing.spark_rows(read_published(spark, target)), expected)
+    expected = comparing.spark_rows(sales.sales_headers(changed))
+    only_a, only_b = comparing.diff(comparing.spark_rows(read_published(spark, target)), expected)
     assert not only_a and not only_b
     again = merge.merge_into(sales.sales_headers(changed), target, ["idventa"])
     assert not again.changed
@@ -101,9 +137,9 @@ def test_first_payment_stream_handles_order_repeats_and_restart(spark):
     _write(spark, landing, "pagos_referenciados", pays_2, "b")
     run()
     run()
-    got = testing.spark_rows(streaming.first_payment_result(spark, out))
+    got = comparing.spark_rows(streaming.first_payment_result(spark, out))
     batch = sources(spark, ventas=sales_1 + sales_2, pagos_referenciados=pays_1 + pays_2)
-    only_a, only_b = testing.diff(got, testing.spark_rows(sales.first_payment_per_sale(batch)))
+    only_a, only_b = comparing.diff(got, comparing.spark_rows(sales.first_payment_per_sale(batch)))
     assert not only_a and not only_b
     assert {r[0]: r[2] for r in got} == {1: 1, 2: 3, 3: 0}
 
