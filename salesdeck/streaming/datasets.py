@@ -267,10 +267,11 @@ def retail_lines_stream(
     tickets = streams["ventas_menudeo"].select(
         F.col("id").alias("_ticket_id"), F.col("idventa").alias("_ticket_sale"), F.col("idcliente_full").alias("id_salon")
     )
+    # Lines are by far the most rows: joined last, they are kept in the state of one join only.
+    ticket_sales = tickets.join(sales, F.col("_ticket_sale") == F.col("idventa"), "inner")
     lines = (
         streams["detalle_venta_menudeo"]
-        .join(tickets, F.col("idventa_menudeo") == F.col("_ticket_id"), "inner")
-        .join(sales, F.col("_ticket_sale") == F.col("idventa"), "inner")
+        .join(ticket_sales, F.col("idventa_menudeo") == F.col("_ticket_id"), "inner")
         .withColumnRenamed("precio_unitario", "precio_unitario_publico")
         .withColumnRenamed("importe", "importe_precio_publico")
         .join(products(static), "idcatalogo", "left")
