@@ -14,7 +14,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesdeck.plans import analytics, customers, kpis, merge, quality, refresh, sales
+from salesdeck.plans import analytics, customers, kpis, merge, quality, reconciliation, refresh, sales
 from salesdeck.session import job_folder, remove_run_folder, run_folder
 from salesdeck.sources.snapshots import publish, read_published
 from salesdeck.sources.tables import Sources
@@ -48,6 +48,16 @@ def retail_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return _published(spark, sales.retail_lines(_src(spark, source_dir)), "retail_lines")
 
 
+def retail_lines_sorted_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publishes the lines so that the files, read in the order of their names, give them by position."""
+    folder = run_folder(spark, "numbered_lines")
+    try:
+        lines = sales.numbered_retail_lines(_src(spark, source_dir), folder)
+        return _published(spark, lines.orderBy("posicion"), "retail_lines_sorted_export")
+    finally:
+        remove_run_folder(spark, folder)
+
+
 def retail_lines_salon_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales.retail_lines_salon_fanout(_src(spark, source_dir))
 
@@ -306,6 +316,34 @@ def product_affinity_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.product_affinity_pairs(_src(spark, source_dir), 100)
 
 
+def salon_reactivation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.salon_reactivation(_src(spark, source_dir))
+
+
+def dashboard_filter_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.dashboard_filter_cube(_src(spark, source_dir))
+
+
+def payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reconciliation.payment_reconciliation(_src(spark, source_dir))
+
+
+# Comparisons with the previous refresh, whose tables are stored as ``<table>_anterior``.
+
+
+def _earlier(spark: SparkSession, source_dir: str, *tables: str) -> Sources:
+    return Sources.parquet(spark, source_dir, tables, suffix="_anterior.parquet")
+
+
+def sales_restatement_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reconciliation.sales_restatement(_earlier(spark, source_dir, "ventas"), _src(spark, source_dir))
+
+
+def changed_sales_since_last_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    tables = ["ventas", "ventas_menudeo", "detalle_venta_menudeo", "pagos_referenciados"]
+    return reconciliation.changed_sales(_earlier(spark, source_dir, *tables), _src(spark, source_dir))
+
+
 def late_entry_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.late_entry_sales(_src(spark, source_dir))
 
@@ -339,10 +377,16 @@ def data_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quarantine_invalid_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    src = _src(spark, source_dir)
-    root = job_folder(spark, "quality")
-    publish(quality.clean_lines(src), f"{root}/clean_lines")
-    publish(quality.quarantine_invalid_lines(src), f"{root}/quarantined_lines")
+    """Lines are classified once, so that clean and quarantined ones always add up to the source."""
+    root, staged = job_folder(spark, "quality"), run_folder(spark, "classified")
+    found = quality.classify_lines(_src(spark, source_dir))
+    try:
+        found.write.parquet(staged)
+        classified = spark.read.schema(found.schema).parquet(staged)
+        publish(quality.clean(classified), f"{root}/clean_lines")
+        publish(quality.quarantined(classified), f"{root}/quarantined_lines")
+    finally:
+        remove_run_folder(spark, staged)
     return read_published(spark, f"{root}/quarantined_lines")
 
 

@@ -51,6 +51,19 @@ def fill_on_spine(
     return joined
 
 
+def fill_periods(values: DataFrame, by: Sequence[str], period: str, periods: Column, zeros: dict[str, Column]) -> DataFrame:
+    """One row per group of ``by`` and date in the array ``periods``, with zeros where ``values`` has none.
+
+    ``values`` holds one row per group and period, and is read only once: each
+    group becomes one row with its periods in a map, which is then spread over
+    all of them.
+    """
+    known = F.map_from_entries(F.collect_list(F.struct(period, F.struct(*zeros))))
+    spread = values.groupBy(*by).agg(known.alias("_known")).select(*by, "_known", F.explode(periods).alias(period))
+    found = F.col("_known")[F.col(period)]
+    return spread.select(*by, period, *[F.coalesce(found[name], zero).alias(name) for name, zero in zeros.items()])
+
+
 def with_previous(
     df: DataFrame,
     order: str,

@@ -13,20 +13,21 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesdeck.functions.expressions import change, company, full_name, in_years, month_start, ratio
+from salesdeck.functions.expressions import change, company, full_name, in_years, month_start, ratio, sale_type
 from salesdeck.operators.periods import fill_on_spine, month_spine, with_growth
 from salesdeck.operators.ranking import top_n, top_n_per_group
 from salesdeck.plans import facts
 from salesdeck.plans.customers import (
     chosen_terms,
     customer_channels,
+    customer_dimension,
     first_paid_date_by_branch,
     first_purchase,
     staff_assignment,
 )
 from salesdeck.plans.dimensions import code_names, products
 from salesdeck.plans.kpis import calendar_days, online_monthly, zero_count, zero_money
-from salesdeck.plans.sales import ACTIVE_YEARS, LINES_AFTER, sale_lines, sales_headers
+from salesdeck.plans.sales import ACTIVE_YEARS, LINES_AFTER, experience_sales, sale_lines, sales_headers
 from salesdeck.sources.tables import Sources
 
 WINDOW_FIRST = dt.date(2025, 1, 1)
@@ -233,6 +234,13 @@ def inactive_customers(src: Sources, as_of=AS_OF, days: int = 90) -> DataFrame:
     )
 
 
+def _ticket_months(tickets: DataFrame, first_month) -> DataFrame:
+    """Every month from ``first_month`` to that of the latest ticket; none if all tickets are older."""
+    start, last = F.lit(first_month), F.col("_last")
+    months = F.when(last >= start, F.sequence(start, last, F.expr("INTERVAL 1 MONTH"))).otherwise(F.array().cast("array<date>"))
+    return tickets.agg(month_start(F.max("fecha_venta")).alias("_last")).select(F.explode(months).alias("mes"))
+
+
 def new_salons_monthly(src: Sources, first_month=WINDOW_FIRST) -> DataFrame:
     """Salons buying retail for the first time each month, and how many bought again in a later month."""
     tickets = src.ventas_menudeo.where(F.col("fecha_venta").isNotNull())
@@ -245,18 +253,67 @@ def new_salons_monthly(src: Sources, first_month=WINDOW_FIRST) -> DataFrame:
         F.count(F.lit(1)).alias("salones_nuevos"),
         F.count(F.when(F.col("_last") > F.col("mes"), F.lit(1))).alias("con_recompra"),
     )
-    last_month = tickets.agg(month_start(F.max("fecha_venta")).alias("_last"))
-    start = F.lit(first_month)
-    spine = last_month.select(
-        F.explode(
-            F.when(F.col("_last") >= start, F.sequence(start, F.col("_last"), F.expr("INTERVAL 1 MONTH"))).otherwise(
-                F.array().cast("array<date>")
-            )
-        ).alias("mes")
-    )
+    spine = _ticket_months(tickets, first_month)
     return fill_on_spine(spine, monthly, ["mes"], {"salones_nuevos": zero_count(), "con_recompra": zero_count()})
 
 
+def salon_reactivation(src: Sources, first_month=WINDOW_FIRST, idle_days: int = 90) -> DataFrame:
+    """Salons per month that bought again more than ``idle_days`` days after their previous purchase date.
+
+    Tickets are reduced to one row per salon and date first, so the window of a
+    salon never holds more rows than there are days.
+    """
+    tickets = src.ventas_menudeo.where(F.col("fecha_venta").isNotNull())
+    days = tickets.where(F.col("idcliente_full").isNotNull()).select("idcliente_full", F.to_date("fecha_venta").alias("dia")).distinct()
+    previous = F.lag("dia").over(Window.partitionBy("idcliente_full").orderBy("dia"))
+    monthly = (
+        days.withColumn("_idle", F.datediff("dia", previous))
+        .where(F.col("_idle") > idle_days)
+        .groupBy(month_start("dia").alias("mes"))
+        .agg(F.count_distinct("idcliente_full").alias("salones_reactivados"))
+    )
+    return fill_on_spine(_ticket_months(tickets, first_month), monthly, ["mes"], {"salones_reactivados": zero_count()})
+
+
+def dashboard_filter_cube(src: Sources, years=ACTIVE_YEARS) -> DataFrame:
+    """Sales, orders, customers and average ticket for every combination of the dashboard's filters.
+
+    ``filtros`` names the filters a row applies; the other filter columns are
+    NULL. Sales are combined per customer before the 32 combinations are
+    formed, so single sales are neither multiplied nor joined to the customers.
+    """
+    filters = ["mes", "idsucursal", "canal", "tipo", "estado"]
+    per_customer = (
+        src.ventas.where(in_years("fecha_venta", years))
+        .join(experience_sales(src).withColumnsRenamed({"idventa": "id"}).withColumn("_experience", F.lit(True)), "id", "left")
+        .groupBy("idcliente_full", "idsucursal", month_start("fecha_venta").alias("mes"), sale_type("_experience").alias("tipo"))
+        .agg(F.sum("total").alias("_ventas"), F.count(F.lit(1)).alias("_pedidos"))
+    )
+    customers = customer_dimension(src).select(
+        F.col("idcliente").alias("idcliente_full"), "idsucursal", F.col("filtro_tipo_distribuidor").alias("canal"), "estado"
+    )
+    rows = (
+        per_customer.join(customers, ["idcliente_full", "idsucursal"], "left")
+        .withColumn("canal", F.coalesce("canal", F.lit(facts.UNASSIGNED)))
+        .where(F.col("canal") != facts.TEST_CHANNEL)
+    )
+    cube = rows.cube(*filters).agg(
+        F.grouping_id().alias("_left_out"),
+        F.coalesce(facts.money_sum("_ventas"), zero_money()).alias("ventas"),
+        F.sum("_pedidos").alias("pedidos"),
+        F.count_distinct("idcliente_full").alias("clientes"),
+    )
+    applied = [F.when(F.col("_left_out").bitwiseAND(16 >> i) == 0, F.lit(f)) for i, f in enumerate(filters)]
+    return cube.select(
+        F.concat_ws(",", *applied).alias("filtros"),
+        *filters,
+        "ventas",
+        "pedidos",
+        "clientes",
+        ratio("ventas", "pedidos").alias("ticket_promedio"),
+    )
+
+
 def _monthly_buyers(src: Sources, years) -> DataFrame:
     """Distinct (customer, month) pairs with a sale, from per-customer monthly totals."""
     return (

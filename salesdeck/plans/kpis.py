@@ -21,7 +21,7 @@ from salesdeck.functions.expressions import (
     ratio,
     week_start,
 )
-from salesdeck.operators.periods import fill_on_spine, month_spine, period_spine, with_growth
+from salesdeck.operators.periods import fill_on_spine, fill_periods, month_spine, period_spine, with_growth
 from salesdeck.operators.ranking import dense_gap_rank, top_n, top_n_per_group
 from salesdeck.operators.rollups import drilldown
 from salesdeck.plans import facts
@@ -108,17 +108,12 @@ def sales_growth_monthly(src: Sources, years=ACTIVE_YEARS) -> DataFrame:
 def sales_growth_by_channel(src: Sources, years=ACTIVE_YEARS) -> DataFrame:
     """Month-over-month growth per channel, every month of the window for every channel with sales.
 
-    The per-channel spine is generated with ``explode`` from the distinct
-    channels, not by a cross join.
+    Each channel's months are spread over the window with ``explode``, so sales are read once.
     """
     first, last = _window_bounds(years)
     monthly = monthly_sales(src, years, by=("canal",))
-    spine = (
-        monthly.select("canal")
-        .distinct()
-        .select("canal", F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 1 MONTH"))).alias("mes"))
-    )
-    filled = fill_on_spine(spine, monthly, ["canal", "mes"], {"ventas": zero_money()})
+    months = F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 1 MONTH"))
+    filled = fill_periods(monthly, ["canal"], "mes", months, {"ventas": zero_money()})
     return with_growth(filled, "mes", "ventas", "ventas_anterior", "crecimiento", partition=["canal"]).select(
         "canal", "mes", "ventas", "ventas_anterior", "crecimiento"
     )
@@ -171,15 +166,8 @@ def sales_growth_weekly_by_channel(src: Sources, years=ACTIVE_YEARS) -> DataFram
         .groupBy("canal", "semana")
         .agg(*_sales_measures())
     )
-    spine = (
-        weekly.select("canal")
-        .distinct()
-        .select(
-            "canal",
-            F.explode(F.sequence(F.lit(first_monday), F.lit(last_monday), F.expr("INTERVAL 7 DAYS"))).alias("semana"),
-        )
-    )
-    filled = fill_on_spine(spine, weekly, ["canal", "semana"], {"ventas": zero_money(), "pedidos": zero_count()})
+    weeks = F.sequence(F.lit(first_monday), F.lit(last_monday), F.expr("INTERVAL 7 DAYS"))
+    filled = fill_periods(weekly, ["canal"], "semana", weeks, {"ventas": zero_money(), "pedidos": zero_count()})
     return with_growth(filled, "semana", "ventas", "ventas_anterior", "crecimiento", partition=["canal"]).select(
         "canal", "semana", "ventas", "pedidos", "ventas_anterior", "crecimiento"
     )
@@ -366,27 +354,9 @@ def ticket_variation(src: Sources, after=LINES_AFTER, first_month: str = "2025-0
         .groupBy("division", month_start("fecha_venta").alias("mes"))
         .agg(F.sum("importe_precio_publico").alias("importe"), F.count_distinct("idventa").alias("pedidos"))
     )
-    last_month = F.max("mes").over(Window.partitionBy())
-    spine = (
-        monthly.select("division", last_month.alias("_last"))
-        .distinct()
-        .select(
-            F.col("division").alias("_division"),
-            F.explode(F.sequence(F.lit(dt.date.fromisoformat(first_month)), F.col("_last"), F.expr("INTERVAL 1 MONTH"))).alias(
-                "_mes"
-            ),
-        )
-    )
-    filled = spine.join(
-        monthly,
-        F.col("_division").eqNullSafe(F.col("division")) & (F.col("_mes") == F.col("mes")),
-        "left",
-    ).select(
-        F.col("_division").alias("division"),
-        F.col("_mes").alias("mes"),
-        F.coalesce("importe", zero_money()).alias("importe"),
-        F.coalesce("pedidos", zero_count()).alias("pedidos"),
-    )
+    dated = monthly.withColumn("_last", F.max("mes").over(Window.partitionBy()))
+    months = F.sequence(F.lit(dt.date.fromisoformat(first_month)), F.col("_last"), F.expr("INTERVAL 1 MONTH"))
+    filled = fill_periods(dated, ["division", "_last"], "mes", months, {"importe": zero_money(), "pedidos": zero_count()})
     with_ticket = filled.withColumn("ticket_promedio", ratio("importe", "pedidos"))
     prev = F.lag("ticket_promedio").over(Window.partitionBy("division").orderBy("mes"))
     return with_ticket.select(

@@ -138,11 +138,11 @@ def classify_lines(src: Sources) -> DataFrame:
     return joined.select(*LINE_SOURCE_COLUMNS, motivo.alias("motivo"))
 
 
-def quarantine_invalid_lines(src: Sources) -> DataFrame:
+def quarantined(classified: DataFrame) -> DataFrame:
     """Ticket lines that cannot be tied to a sale or product, with the reason."""
-    return classify_lines(src).where(F.col("motivo").isNotNull())
+    return classified.where(F.col("motivo").isNotNull())
 
 
-def clean_lines(src: Sources) -> DataFrame:
+def clean(classified: DataFrame) -> DataFrame:
     """Ticket lines passing every check, with the source columns only."""
-    return classify_lines(src).where(F.col("motivo").isNull()).select(*LINE_SOURCE_COLUMNS)
+    return classified.where(F.col("motivo").isNull()).select(*LINE_SOURCE_COLUMNS)

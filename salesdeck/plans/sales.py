@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from salesdeck.functions.expressions import after_date, full_name, in_years, sale_type
 from salesdeck.operators.ordering import sorted_desc
+from salesdeck.operators.positions import numbered
 from salesdeck.plans.dimensions import experience_products, products
 from salesdeck.sources.tables import Sources
 
@@ -193,6 +194,24 @@ def retail_lines(src: Sources, after=LINES_AFTER, sort: bool = False) -> DataFra
     return sorted_desc(lines, "fecha_venta", ["idventa", "idventa_menudeo", "idcatalogo"]) if sort else lines
 
 
+def numbered_retail_lines(src: Sources, folder: str, after=LINES_AFTER) -> DataFrame:
+    """The retail lines with ``posicion``, their place from 1 on in an export with the latest sale first.
+
+    The time of day of the sale counts, though the lines show only its date.
+    ``folder`` takes the lines while they are numbered.
+    """
+    timed = src.ventas.withColumn("_time", F.col("fecha_venta"))
+    lines = (
+        sale_lines(src, after, named_sales(src, timed), carry=["nombre_distribuidor", "_time"])
+        .join(products(src), "idcatalogo", "left")
+        .select(*LINE_COLUMNS, "_time")
+    )
+    ties = ["idventa", "idventa_menudeo", "idcatalogo", "idpromocion", "idoferta"]
+    ties += ["cantidad", "precio_unitario_publico", "importe_precio_publico"]
+    order = [F.desc_nulls_last("_time"), *[F.asc_nulls_last(c) for c in ties]]
+    return numbered(lines, order, "posicion", folder).select("posicion", *LINE_COLUMNS)
+
+
 def named_sales(src: Sources, sales_rows: DataFrame) -> DataFrame:
     """Sales with the distributor name of their (customer, branch), joined per sale, not per line.
 

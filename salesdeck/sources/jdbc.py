@@ -16,9 +16,13 @@ from salesdeck.sources.schemas import PARTITION_KEYS, SOURCE_TABLES
 from salesdeck.sources.tables import Sources, conform
 
 
+# Database times carry no zone; read otherwise, they would shift where the zones of the JVM and the session differ.
+ZONELESS_TIMES = {"preferTimestampNTZ": "true"}
+
+
 def read_query(spark: SparkSession, url: str, sql: str, properties: Mapping[str, str] | None = None) -> DataFrame:
     """The result of ``sql`` run in the database (a single partition)."""
-    return spark.read.format("jdbc").options(url=url, query=sql, **(properties or {})).load()
+    return spark.read.format("jdbc").options(url=url, query=sql, **{**ZONELESS_TIMES, **(properties or {})}).load()
 
 
 def read_table(
@@ -30,7 +34,7 @@ def read_table(
     num_partitions: int = 64,
 ) -> DataFrame:
     """A whole table, read by ranges of ``partition_by`` when given."""
-    props = dict(properties or {})
+    props = {**ZONELESS_TIMES, **(properties or {})}
     if not partition_by:
         return spark.read.format("jdbc").options(url=url, dbtable=table, **props).load()
     bounds = read_query(

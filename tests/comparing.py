@@ -32,6 +32,10 @@ TABLES = (
     "reglas_canal",
     "personal",
     "catalogos_aux",
+    "ventas_anterior",
+    "ventas_menudeo_anterior",
+    "detalle_venta_menudeo_anterior",
+    "pagos_referenciados_anterior",
 )
 
 
