@@ -121,28 +121,30 @@ class PieceModel:
         start, end = np.r_[start, odd], np.r_[end, odd + 1]
         score = sharpness * np.r_[self.scores[piece], np.full(len(odd), self.floor)]
         piece = np.r_[piece, -codes[odd] - 1]
+        if len(odd):
+            order = np.argsort(end, kind="stable")
+            start, end, piece, score = start[order], end[order], piece[order], score[order]
         depth = end - np.repeat(begins, lengths + 1)[end]
-        order = np.lexsort((end, depth))
-        start, end, piece, score, depth = start[order], end[order], piece[order], score[order], depth[order]
+        deepest = int(lengths.max())
+        by_depth = np.argsort(depth.astype(np.min_scalar_type(deepest)), kind="stable")
         total, share = np.zeros(len(codes) + 1), np.empty(len(end))
-        edges = np.flatnonzero(np.r_[True, depth[1:] != depth[:-1], True])
+        edges = np.cumsum(np.bincount(depth, minlength=deepest + 1))
         for a, b in zip(edges, edges[1:]):  # all places that lie so deep in their unit at once
-            weight = total[start[a:b]] + score[a:b]
-            first = np.flatnonzero(np.r_[True, end[a + 1 : b] != end[a : b - 1]])
+            here = by_depth[a:b]
+            ends, weight = end[here], total[start[here]] + score[here]
+            first = np.flatnonzero(np.r_[True, ends[1:] != ends[:-1]])
             size = np.diff(np.r_[first, b - a])
             most = np.maximum.reduceat(weight, first)
             part = np.exp(weight - np.repeat(most, size))
             sums = np.add.reduceat(part, first)
-            total[end[a:b][first]] = most + np.log(sums)
-            share[a:b] = part / np.repeat(sums, size)
-        order = np.argsort(end, kind="stable")
-        end, share = end[order], share[order]
+            total[ends[first]] = most + np.log(sums)
+            share[here] = part / np.repeat(sums, size)
         first = np.flatnonzero(np.r_[True, end[1:] != end[:-1]])
         share = np.floor(share * ONE).astype(np.int64)
         sums = np.cumsum(share)
         sums -= np.repeat(sums[first] - share[first], np.diff(np.r_[first, len(end)]))
         sums[np.r_[first[1:], len(end)] - 1] = ONE
-        return end * ONE + sums, piece[order], start[order]
+        return end * ONE + sums, piece, start
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.bytes.__getitem__, ids)).decode()
