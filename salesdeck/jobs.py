@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -357,14 +358,23 @@ def stage_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     return report
 
 
-def refresh_all(spark: SparkSession, source_dir: str) -> DataFrame:
+def refresh_all(
+    spark: SparkSession, source: str | Sources, format: str = "parquet", options: Mapping[str, str] | None = None
+) -> DataFrame:
+    """``source`` is a folder, or a bundle read some other way, such as ``jdbc_sources``.
+
+    Datasets in another format than Parquet are published to ``published_<format>``,
+    beside those that the other jobs read and merge into.
+    """
     staged = run_folder(spark, "staged")
     try:
         return refresh.refresh_all(
-            _src(spark, source_dir),
-            job_folder(spark, "published"),
+            source if isinstance(source, Sources) else _src(spark, source),
+            job_folder(spark, "published" if format == "parquet" else f"published_{format}"),
             staged,
             quality_target=f"{job_folder(spark, 'quality')}/data_quality_report",
+            format=format,
+            options=options,
         )
     finally:
         remove_run_folder(spark, staged)

@@ -104,7 +104,11 @@ def _customers_of(src: Sources, channels: Iterable[str]) -> DataFrame:
 
 
 def lines(
-    src: Sources, after=LINES_AFTER, exclude: Iterable[str] = (TEST_CHANNEL,), only: Iterable[str] = ()
+    src: Sources,
+    after=LINES_AFTER,
+    exclude: Iterable[str] = (TEST_CHANNEL,),
+    only: Iterable[str] = (),
+    where: Column | None = None,
 ) -> DataFrame:
     """Retail lines of sales dated after ``after``, of all channels but ``exclude`` or of those in ``only``.
 
@@ -113,7 +117,8 @@ def lines(
     Sales are kept or dropped by the short list of the named channels' customers,
     so neither sales nor lines are shuffled by the skewed customer key. A sale
     without customer or branch belongs to no named channel. Both parameters take
-    channels of the customer dimension, not ``sin_asignar``.
+    channels of the customer dimension, not ``sin_asignar``. ``where`` filters
+    the lines by any of their columns.
     """
     sales_rows, keys = src.ventas.where(after_date("fecha_venta", after)), ["idcliente_full", "idsucursal"]
     if only := tuple(only):
@@ -121,4 +126,5 @@ def lines(
     elif exclude := tuple(exclude):
         sales_rows = sales_rows.join(_customers_of(src, exclude), keys, "left_anti")
     base = sale_lines(src, after, sales_rows)
-    return base.join(products(src).select("idcatalogo", "division"), "idcatalogo", "left")
+    found = base.join(products(src).select("idcatalogo", "division"), "idcatalogo", "left")
+    return found if where is None else found.where(where)

@@ -5,6 +5,11 @@ distributor price; product and category measures use retail lines at public
 price. Each sale is one order. Every KPI aggregates first and only then
 joins to a period spine or ranks, so windows and spines run on a handful of
 rows whatever the data volume.
+
+Every KPI takes an optional filter ``where``, as a dashboard sets it: order
+measures filter by columns of sales (``ventas``), product and category measures
+by columns of retail lines, ``division`` included. It applies before anything
+is summed, so totals, shares and ranks are those of the rows that it keeps.
 """
 
 from __future__ import annotations
@@ -45,73 +50,77 @@ def _window_bounds(years) -> tuple[dt.date, dt.date]:
     return dt.date(years[0], 1, 1), dt.date(years[-1], 12, 1)
 
 
+def _both(condition: Column, where: Column | None) -> Column:
+    return condition if where is None else condition & where
+
+
 def _sales_measures() -> list[Column]:
     """Re-aggregation of pre-aggregated customer totals into sales and orders."""
     return [facts.money_sum("ventas").alias("ventas"), F.sum("pedidos").alias("pedidos")]
 
 
-def online_sales(src: Sources, years=ACTIVE_YEARS, channel: str = facts.ONLINE_CHANNEL) -> DataFrame:
+def online_sales(src: Sources, years=ACTIVE_YEARS, channel: str = facts.ONLINE_CHANNEL, where: Column | None = None) -> DataFrame:
     """Total sales and orders of one channel (online by default) over ``years``."""
-    t = facts.customer_totals(src, years, exclude=()).where(F.col("canal") == channel)
+    t = facts.customer_totals(src, years, exclude=(), where=where).where(F.col("canal") == channel)
     return t.agg(
         F.coalesce(facts.money_sum("ventas"), zero_money()).alias("ventas_online"),
         F.coalesce(F.sum("pedidos"), zero_count()).alias("pedidos_online"),
     )
 
 
-def orders_by_channel(src: Sources, years=ACTIVE_YEARS) -> DataFrame:
+def orders_by_channel(src: Sources, years=ACTIVE_YEARS, where: Column | None = None) -> DataFrame:
     """Orders and distinct buying customers per channel."""
-    return facts.customer_totals(src, years).groupBy("canal").agg(
+    return facts.customer_totals(src, years, where=where).groupBy("canal").agg(
         F.sum("pedidos").alias("pedidos"), F.count_distinct("idcliente_full").alias("clientes")
     )
 
 
-def average_ticket(src: Sources, years=ACTIVE_YEARS) -> DataFrame:
+def average_ticket(src: Sources, years=ACTIVE_YEARS, where: Column | None = None) -> DataFrame:
     """Sales divided by orders per channel."""
     return (
-        facts.customer_totals(src, years)
+        facts.customer_totals(src, years, where=where)
         .groupBy("canal")
         .agg(*_sales_measures())
         .select("canal", "ventas", "pedidos", ratio("ventas", "pedidos").alias("ticket_promedio"))
     )
 
 
-def monthly_sales(src: Sources, years=ACTIVE_YEARS, by: tuple[str, ...] = ()) -> DataFrame:
+def monthly_sales(src: Sources, years=ACTIVE_YEARS, by: tuple[str, ...] = (), where: Column | None = None) -> DataFrame:
     """Sales and orders per month (and ``by`` columns, such as ``canal``), only months with sales."""
-    t = facts.customer_totals(src, years, by=[month_start("fecha_venta").alias("mes")])
+    t = facts.customer_totals(src, years, where=where, by=[month_start("fecha_venta").alias("mes")])
     return t.groupBy(*by, "mes").agg(*_sales_measures())
 
 
-def trend_monthly(src: Sources, years=ACTIVE_YEARS) -> DataFrame:
+def trend_monthly(src: Sources, years=ACTIVE_YEARS, where: Column | None = None) -> DataFrame:
     """Monthly sales, orders and average ticket; empty months as zero."""
     first, last = _window_bounds(years)
     filled = fill_on_spine(
         month_spine(src.spark, first, last),
-        monthly_sales(src, years),
+        monthly_sales(src, years, where=where),
         ["mes"],
         {"ventas": zero_money(), "pedidos": zero_count()},
     )
     return filled.select("mes", "ventas", "pedidos", ratio("ventas", "pedidos").alias("ticket_promedio"))
 
 
-def sales_growth_monthly(src: Sources, years=ACTIVE_YEARS) -> DataFrame:
+def sales_growth_monthly(src: Sources, years=ACTIVE_YEARS, where: Column | None = None) -> DataFrame:
     """Month-over-month growth; a month after an empty month has no growth."""
     first, last = _window_bounds(years)
     filled = fill_on_spine(
-        month_spine(src.spark, first, last), monthly_sales(src, years), ["mes"], {"ventas": zero_money()}
+        month_spine(src.spark, first, last), monthly_sales(src, years, where=where), ["mes"], {"ventas": zero_money()}
     )
     return with_growth(filled, "mes", "ventas", "ventas_anterior", "crecimiento").select(
         "mes", "ventas", "ventas_anterior", "crecimiento"
     )
 
 
-def sales_growth_by_channel(src: Sources, years=ACTIVE_YEARS) -> DataFrame:
+def sales_growth_by_channel(src: Sources, years=ACTIVE_YEARS, where: Column | None = None) -> DataFrame:
     """Month-over-month growth per channel, every month of the window for every channel with sales.
 
     Each channel's months are spread over the window with ``explode``, so sales are read once.
     """
     first, last = _window_bounds(years)
-    monthly = monthly_sales(src, years, by=("canal",))
+    monthly = monthly_sales(src, years, where=where, by=("canal",))
     months = F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 1 MONTH"))
     filled = fill_periods(monthly, ["canal"], "mes", months, {"ventas": zero_money()})
     return with_growth(filled, "mes", "ventas", "ventas_anterior", "crecimiento", partition=["canal"]).select(
@@ -119,7 +128,7 @@ def sales_growth_by_channel(src: Sources, years=ACTIVE_YEARS) -> DataFrame:
     )
 
 
-def trend_weekly(src: Sources, years=ACTIVE_YEARS) -> DataFrame:
+def trend_weekly(src: Sources, years=ACTIVE_YEARS, where: Column | None = None) -> DataFrame:
     """Weekly sales and orders, weeks starting Monday; empty weeks as zero."""
     years = sorted(set(years))
     first = dt.date(years[0], 1, 1)
@@ -127,7 +136,7 @@ def trend_weekly(src: Sources, years=ACTIVE_YEARS) -> DataFrame:
     first_monday = first - dt.timedelta(days=first.weekday())
     last_monday = last - dt.timedelta(days=last.weekday())
     weekly = (
-        facts.customer_totals(src, years, by=[week_start("fecha_venta").alias("semana")])
+        facts.customer_totals(src, years, where=where, by=[week_start("fecha_venta").alias("semana")])
         .groupBy("semana")
         .agg(*_sales_measures())
     )
@@ -139,10 +148,10 @@ def trend_weekly(src: Sources, years=ACTIVE_YEARS) -> DataFrame:
     ).select("semana", "ventas", "pedidos")
 
 
-def trend_yearly(src: Sources, years=ACTIVE_YEARS) -> DataFrame:
+def trend_yearly(src: Sources, years=ACTIVE_YEARS, where: Column | None = None) -> DataFrame:
     """Yearly sales, orders, average ticket and growth against the previous year."""
     yearly = (
-        facts.customer_totals(src, years, by=[F.year("fecha_venta").alias("anio")]).groupBy("anio").agg(*_sales_measures())
+        facts.customer_totals(src, years, where=where, by=[F.year("fecha_venta").alias("anio")]).groupBy("anio").agg(*_sales_measures())
     )
     spine = src.spark.range(1).select(F.explode(F.array(*[F.lit(y) for y in sorted(set(years))])).alias("anio"))
     filled = fill_on_spine(spine, yearly, ["anio"], {"ventas": zero_money(), "pedidos": zero_count()})
@@ -155,14 +164,14 @@ def trend_yearly(src: Sources, years=ACTIVE_YEARS) -> DataFrame:
     )
 
 
-def sales_growth_weekly_by_channel(src: Sources, years=ACTIVE_YEARS) -> DataFrame:
+def sales_growth_weekly_by_channel(src: Sources, years=ACTIVE_YEARS, where: Column | None = None) -> DataFrame:
     """Week-over-week sales growth per channel, every Monday week of the window for every channel with sales."""
     years = sorted(set(years))
     first, last = dt.date(years[0], 1, 1), dt.date(years[-1], 12, 31)
     first_monday = first - dt.timedelta(days=first.weekday())
     last_monday = last - dt.timedelta(days=last.weekday())
     weekly = (
-        facts.customer_totals(src, years, by=[week_start("fecha_venta").alias("semana")])
+        facts.customer_totals(src, years, where=where, by=[week_start("fecha_venta").alias("semana")])
         .groupBy("canal", "semana")
         .agg(*_sales_measures())
     )
@@ -181,19 +190,19 @@ def _product_totals(lines: DataFrame) -> DataFrame:
     )
 
 
-def top_products(src: Sources, n: int = 10, measure: str = "unidades", after=LINES_AFTER) -> DataFrame:
+def top_products(src: Sources, n: int = 10, measure: str = "unidades", after=LINES_AFTER, where: Column | None = None) -> DataFrame:
     """The ``n`` best-selling products by ``unidades`` or ``importe``; ties to the lower id."""
-    totals = _product_totals(facts.lines(src, after))
+    totals = _product_totals(facts.lines(src, after, where=where))
     ranked = top_n(totals, n, [F.desc_nulls_last(measure), F.asc("idcatalogo")])
     named = ranked.join(products(src).select("idcatalogo", "nombre_producto"), "idcatalogo", "left")
     other = "importe" if measure == "unidades" else "unidades"
     return named.select("posicion", "idcatalogo", "nombre_producto", measure, other)
 
 
-def top_products_per_division(src: Sources, n: int = 5, after=LINES_AFTER) -> DataFrame:
+def top_products_per_division(src: Sources, n: int = 5, after=LINES_AFTER, where: Column | None = None) -> DataFrame:
     """The ``n`` best-selling products by amount within each division (NULL division included)."""
     totals = (
-        facts.lines(src, after)
+        facts.lines(src, after, where=where)
         .where(F.col("idcatalogo").isNotNull())
         .groupBy("division", "idcatalogo")
         .agg(F.sum("importe_precio_publico").alias("importe"), F.sum("cantidad").alias("unidades"))
@@ -202,9 +211,9 @@ def top_products_per_division(src: Sources, n: int = 5, after=LINES_AFTER) -> Da
     return ranked.select("division", "posicion", "idcatalogo", "importe", "unidades")
 
 
-def sales_by_channel(src: Sources, years=ACTIVE_YEARS) -> DataFrame:
+def sales_by_channel(src: Sources, years=ACTIVE_YEARS, where: Column | None = None) -> DataFrame:
     """Sales, orders, share of total and rank per channel."""
-    per_channel = facts.customer_totals(src, years).groupBy("canal").agg(*_sales_measures())
+    per_channel = facts.customer_totals(src, years, where=where).groupBy("canal").agg(*_sales_measures())
     everything = Window.partitionBy()
     return per_channel.select(
         "canal",
@@ -215,9 +224,9 @@ def sales_by_channel(src: Sources, years=ACTIVE_YEARS) -> DataFrame:
     )
 
 
-def category_performance(src: Sources, after=LINES_AFTER) -> DataFrame:
+def category_performance(src: Sources, after=LINES_AFTER, where: Column | None = None) -> DataFrame:
     """Amount, units, lines and orders per product division."""
-    return facts.lines(src, after).groupBy("division").agg(
+    return facts.lines(src, after, where=where).groupBy("division").agg(
         F.sum("importe_precio_publico").alias("importe"),
         F.sum("cantidad").alias("unidades"),
         F.count(F.lit(1)).alias("lineas"),
@@ -225,7 +234,7 @@ def category_performance(src: Sources, after=LINES_AFTER) -> DataFrame:
     )
 
 
-def purchase_behaviour(src: Sources, years=ACTIVE_YEARS) -> DataFrame:
+def purchase_behaviour(src: Sources, years=ACTIVE_YEARS, where: Column | None = None) -> DataFrame:
     """Per customer: orders, spend, first and last date, mean days between orders, repeat flag.
 
     Totals are combined per (customer, branch) first, where the channel is
@@ -236,7 +245,7 @@ def purchase_behaviour(src: Sources, years=ACTIVE_YEARS) -> DataFrame:
             src,
             years,
             extra=[F.min(F.to_date("fecha_venta")).alias("_first"), F.max(F.to_date("fecha_venta")).alias("_last")],
-            where=F.col("idcliente_full").isNotNull(),
+            where=_both(F.col("idcliente_full").isNotNull(), where),
         )
         .groupBy(F.col("idcliente_full").alias("idcliente"))
         .agg(
@@ -264,12 +273,13 @@ def compare_periods(
     src: Sources,
     current=("2026-01-01", "2026-07-01"),
     baseline=("2025-01-01", "2025-07-01"),
+    where: Column | None = None,
 ) -> DataFrame:
     """Two half-open date ranges side by side per channel, in one pass over the sales."""
     in_cur = in_range("fecha_venta", *current)
     in_base = in_range("fecha_venta", *baseline)
     t = facts.customer_totals(
-        src, years=None, by=[in_cur.alias("_cur"), in_base.alias("_base")], where=in_cur | in_base
+        src, years=None, by=[in_cur.alias("_cur"), in_base.alias("_base")], where=_both(in_cur | in_base, where)
     )
     per_channel = t.groupBy("canal").agg(
         F.coalesce(facts.money_sum(F.when(F.col("_cur"), F.col("ventas"))), zero_money()).alias("ventas_actual"),
@@ -288,10 +298,10 @@ def compare_periods(
     )
 
 
-def drilldown_year_month(src: Sources, years=ACTIVE_YEARS) -> DataFrame:
+def drilldown_year_month(src: Sources, years=ACTIVE_YEARS, where: Column | None = None) -> DataFrame:
     """Sales, orders and average ticket by year and month, with year subtotals and a grand total."""
     t = facts.customer_totals(
-        src, years, by=[F.year("fecha_venta").alias("anio"), F.month("fecha_venta").alias("mes")]
+        src, years, where=where, by=[F.year("fecha_venta").alias("anio"), F.month("fecha_venta").alias("mes")]
     )
     rolled = drilldown(t, ["anio", "mes"], _sales_measures())
     return rolled.select(
@@ -299,10 +309,10 @@ def drilldown_year_month(src: Sources, years=ACTIVE_YEARS) -> DataFrame:
     )
 
 
-def drilldown_division_product(src: Sources, after=LINES_AFTER) -> DataFrame:
+def drilldown_division_product(src: Sources, after=LINES_AFTER, where: Column | None = None) -> DataFrame:
     """Retail amount, units and orders by division and product, with subtotals and a grand total."""
     rolled = drilldown(
-        facts.lines(src, after),
+        facts.lines(src, after, where=where),
         ["division", "idcatalogo"],
         [
             F.sum("importe_precio_publico").alias("importe"),
@@ -313,12 +323,12 @@ def drilldown_division_product(src: Sources, after=LINES_AFTER) -> DataFrame:
     return rolled.select("division", "idcatalogo", "nivel", "importe", "unidades", "pedidos")
 
 
-def online_monthly(src: Sources, years=ACTIVE_YEARS) -> DataFrame:
+def online_monthly(src: Sources, years=ACTIVE_YEARS, where: Column | None = None) -> DataFrame:
     """Per month of the window: online sales and orders plus all channels' sales, zeros filled."""
     first, last = _window_bounds(years)
     online = F.col("canal") == facts.ONLINE_CHANNEL
     monthly = (
-        facts.customer_totals(src, years, by=[month_start("fecha_venta").alias("mes")])
+        facts.customer_totals(src, years, where=where, by=[month_start("fecha_venta").alias("mes")])
         .groupBy("mes")
         .agg(
             facts.money_sum(F.when(online, F.col("ventas"))).alias("ventas_online"),
@@ -334,15 +344,15 @@ def online_monthly(src: Sources, years=ACTIVE_YEARS) -> DataFrame:
     )
 
 
-def peak_periods(src: Sources, n: int = 5, years=ACTIVE_YEARS) -> DataFrame:
+def peak_periods(src: Sources, n: int = 5, years=ACTIVE_YEARS, where: Column | None = None) -> DataFrame:
     """The ``n`` months with the highest online sales; ties to the earlier month."""
-    monthly = online_monthly(src, years)
+    monthly = online_monthly(src, years, where=where)
     return top_n(monthly, n, [F.desc("ventas_online"), F.asc("mes")]).select(
         "posicion", "mes", "ventas_online", "pedidos_online"
     )
 
 
-def ticket_variation(src: Sources, after=LINES_AFTER, first_month: str = "2025-01-01") -> DataFrame:
+def ticket_variation(src: Sources, after=LINES_AFTER, first_month: str = "2025-01-01", where: Column | None = None) -> DataFrame:
     """Average retail ticket per division and month, and its change from the previous month.
 
     Every division present gets every month from ``first_month`` to the last
@@ -350,7 +360,7 @@ def ticket_variation(src: Sources, after=LINES_AFTER, first_month: str = "2025-0
     division-month rows, which are few.
     """
     monthly = (
-        facts.lines(src, after)
+        facts.lines(src, after, where=where)
         .groupBy("division", month_start("fecha_venta").alias("mes"))
         .agg(F.sum("importe_precio_publico").alias("importe"), F.count_distinct("idventa").alias("pedidos"))
     )
@@ -364,14 +374,14 @@ def ticket_variation(src: Sources, after=LINES_AFTER, first_month: str = "2025-0
     )
 
 
-def product_share(src: Sources, after=LINES_AFTER) -> DataFrame:
+def product_share(src: Sources, after=LINES_AFTER, where: Column | None = None) -> DataFrame:
     """Each product's share of retail line amount.
 
     The total is a window sum over the per-product rows, whose number is
     bounded by the product catalogue.
     """
     per_product = (
-        facts.lines(src, after)
+        facts.lines(src, after, where=where)
         .where(F.col("idcatalogo").isNotNull())
         .groupBy("idcatalogo")
         .agg(F.sum("importe_precio_publico").alias("importe"))
@@ -381,9 +391,9 @@ def product_share(src: Sources, after=LINES_AFTER) -> DataFrame:
     )
 
 
-def summary(src: Sources, year: int = 2026) -> DataFrame:
+def summary(src: Sources, year: int = 2026, where: Column | None = None) -> DataFrame:
     """Headline figures of ``year`` against the year before, in one conditional aggregation."""
-    t = facts.customer_totals(src, (year - 1, year), by=[F.year("fecha_venta").alias("anio")])
+    t = facts.customer_totals(src, (year - 1, year), where=where, by=[F.year("fecha_venta").alias("anio")])
     cur = F.col("anio") == year
     online = F.col("canal") == facts.ONLINE_CHANNEL
     agg = t.agg(
@@ -414,7 +424,7 @@ def calendar_days(src: Sources) -> DataFrame:
     return src.dimension("calendar", lambda: src.calendario_comercial, "calendario_comercial")
 
 
-def by_commercial_period(src: Sources, years=ACTIVE_YEARS) -> DataFrame:
+def by_commercial_period(src: Sources, years=ACTIVE_YEARS, where: Column | None = None) -> DataFrame:
     """Sales and orders per commercial-calendar period over the window; empty periods as zero.
 
     Periods are those with at least one calendar date inside the window,
@@ -429,7 +439,7 @@ def by_commercial_period(src: Sources, years=ACTIVE_YEARS) -> DataFrame:
         .agg(F.min("etiqueta_periodo").alias("etiqueta_periodo"))
     )
     per_period = (
-        facts.customer_totals(src, years, by=[F.to_date("fecha_venta").alias("fecha")])
+        facts.customer_totals(src, years, where=where, by=[F.to_date("fecha_venta").alias("fecha")])
         .join(cal.select("fecha", "anio_comercial", "periodo"), "fecha", "inner")
         .groupBy("anio_comercial", "periodo")
         .agg(*_sales_measures())

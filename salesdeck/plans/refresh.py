@@ -9,7 +9,7 @@ the database keeps changing.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -79,6 +79,8 @@ def refresh_all(
     datasets: dict[str, Callable[[Sources], DataFrame]] | None = None,
     parallelism: int = DEFAULT_PARALLELISM,
     quality_target: str | None = None,
+    format: str = "parquet",
+    options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Rebuild and publish every dataset from one staged snapshot; one audit row per published table.
 
@@ -87,7 +89,8 @@ def refresh_all(
     concurrently, as independent jobs over the same staged copies. With
     ``quality_target``, the data-quality report of the staged snapshot is
     published there first, so every refresh leaves the counts of broken
-    relations it was built from.
+    relations it was built from. ``format`` and ``options`` are those of the
+    published datasets.
     """
     datasets = datasets or DATASETS
     _, staged = stage_sources(src, stage_dir, parallelism=parallelism)
@@ -97,7 +100,7 @@ def refresh_all(
     def publish_one(item) -> Published | None:
         name, build = item
         try:
-            return publish(build(staged), f"{target_root.rstrip('/')}/{name}", name=name)
+            return publish(build(staged), f"{target_root.rstrip('/')}/{name}", name, format, **(options or {}))
         except Exception:
             log.exception("refresh of %s failed; its previous snapshot stays published", name)
             return None
@@ -107,6 +110,6 @@ def refresh_all(
     return audit_frame(src.spark, done)
 
 
-def read_target(spark: SparkSession, target_root: str, name: str) -> DataFrame | None:
+def read_target(spark: SparkSession, target_root: str, name: str, format: str = "parquet") -> DataFrame | None:
     """The current published snapshot of dataset ``name`` below ``target_root``."""
-    return read_published(spark, f"{target_root.rstrip('/')}/{name}")
+    return read_published(spark, f"{target_root.rstrip('/')}/{name}", format=format)
