@@ -19,6 +19,10 @@ from salesdeck.sources.tables import Sources, conform
 # Database times carry no zone; read otherwise, they would shift where the zones of the JVM and the session differ.
 ZONELESS_TIMES = {"preferTimestampNTZ": "true"}
 
+# Width of the key range that one task reads, so that tasks keep their size as a table grows. How many of them
+# query the database at the same time is set by the cores of the session.
+KEYS_PER_TASK = 1_000_000
+
 
 def read_query(spark: SparkSession, url: str, sql: str, properties: Mapping[str, str] | None = None) -> DataFrame:
     """The result of ``sql`` run in the database (a single partition)."""
@@ -31,7 +35,7 @@ def read_table(
     table: str,
     properties: Mapping[str, str] | None = None,
     partition_by: str | None = None,
-    num_partitions: int = 64,
+    keys_per_task: int = KEYS_PER_TASK,
 ) -> DataFrame:
     """A whole table, read by ranges of ``partition_by`` when given."""
     props = {**ZONELESS_TIMES, **(properties or {})}
@@ -42,15 +46,16 @@ def read_table(
     ).collect()[0]
     if bounds["lo"] is None:
         return spark.read.format("jdbc").options(url=url, dbtable=table, **props).load()
+    low, high = int(bounds["lo"]), int(bounds["hi"]) + 1
     return (
         spark.read.format("jdbc")
         .options(
             url=url,
             dbtable=table,
             partitionColumn=partition_by,
-            lowerBound=str(bounds["lo"]),
-            upperBound=str(int(bounds["hi"]) + 1),
-            numPartitions=str(num_partitions),
+            lowerBound=str(low),
+            upperBound=str(high),
+            numPartitions=str(-(-(high - low) // keys_per_task)),
             **props,
         )
         .load()
@@ -62,7 +67,7 @@ def jdbc_sources(
     url: str,
     properties: Mapping[str, str] | None = None,
     table_names: Mapping[str, str] | None = None,
-    num_partitions: int = 64,
+    keys_per_task: int = KEYS_PER_TASK,
 ) -> Sources:
     """All source tables from the database, conformed to the declared schemas.
 
@@ -76,7 +81,7 @@ def jdbc_sources(
             table_names.get(name, name),
             properties,
             PARTITION_KEYS.get(name),
-            num_partitions,
+            keys_per_task,
         )
         for name in SOURCE_TABLES
     }
