@@ -63,7 +63,7 @@ def test_results_survive_repartitioning(spark, sf):
     )
     a = comparing.spark_rows(kpis.category_performance(src))
     b = comparing.spark_rows(kpis.category_performance(shuffled))
-    assert comparing.normalise(a) == testing.normalise(b)
+    assert comparing.normalise(a) == comparing.normalise(b)
 
 
 def test_approx_distinct_buyers_within_five_percent(spark, sf):
