@@ -1,11 +1,12 @@
 """License notices in documents, in DataFrame functions only.
 
 Two things are looked for: phrases, at every place where their words stand one after the other, and notices,
-by an exact set-similarity join of the lines of all texts with templates. A line matches if it holds a given
-share of the template's words. The words are put in order of their frequency in the whole corpus, rarest
-first. A match must share one of the first few words of the template (prefix filter), the line must hold
-enough template words at all (length filter), and enough of them must be left after the shared word on both
-sides (positional filter). Only what passes is compared word by word.
+by an exact set-similarity join of runs of words with templates. Runs go on across line breaks, as notices are
+often wrapped, and are longer than the template by as much as the share allows, so that comment marks or a few words
+in between do no harm. A run matches if it holds a given share of the template's words. The words are put in
+order of the number of texts that have them, rarest first. Texts are cut into overlapping parts that hold every run
+whole. A part with a match must share one of the first few words of the template (prefix filter), and enough template
+words must be left after the shared word on both sides (positional filter). Only in what passes are all runs compared.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from salesdeck.llm.tables import keyed_rows
 
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
-#: Usual one-line notices of public licenses, with the label each gives.
+#: Usual notices of public licenses, with the label each gives.
 NOTICES = {
     "released under the mit license": "mit-notice",
     "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit-text",
@@ -67,25 +68,36 @@ def _phrase_places(docs: DataFrame, phrases: dict[str, str]) -> DataFrame:
     )
 
 
-def _notices_by_line(spark: SparkSession, docs: DataFrame, notices: dict[str, str], share: float) -> DataFrame:
-    """id, found (labels) and best (highest share of a template's words in a line) of texts with a matching line."""
+def _notices_by_run(spark: SparkSession, docs: DataFrame, notices: dict[str, str], share: float) -> DataFrame:
+    """id, found (labels) and best (highest share of a template's words in a run) of texts with a matching run."""
     vocabulary = sorted({w for text in notices for w in text.split()})
-    any_word = F.lit(f" (?:{'|'.join(vocabulary)}) ")
-    counted = docs.select(F.explode(F.regexp_extract_all("spaced", any_word, F.lit(0))).alias("word")).groupBy("word").count()
-    frequency = {r.word.strip(): r["count"] for r in counted.collect()}  # one row for each word of the templates at most
+    words = F.split(F.replace(F.trim("spaced"), F.lit("  "), F.lit(" ")), " ")
+    counted = docs.select(F.explode(F.array_intersect(words, F.array(*map(F.lit, vocabulary)))).alias("word")).groupBy("word").count()
+    frequency = {r.word: r["count"] for r in counted.collect()}  # one row for each word of the templates at most
     ordered = sorted(vocabulary, key=lambda w: (frequency.get(w, 0), w))
-    templates = [(label, sorted(set(text.split()), key=ordered.index)) for text, label in notices.items()]
-    rows = [(w, k, label, words, ceil(share * len(words) - 1e-9)) for label, words in templates for k, w in enumerate(words) if k <= len(words) - ceil(share * len(words) - 1e-9)]
-    prefixes = spark.createDataFrame(rows, "word string, place int, label string, template array<string>, needed int")
-
-    lines = docs.select("id", F.explode(F.split("text", "\n")).alias("line"))
-    held = F.array_intersect(F.array(*map(F.lit, ordered)), F.split(_spaced(F.col("line")), " +"))
-    lines = lines.select("id", held.alias("held")).where(F.size("held") >= min(r[4] for r in rows))
-    shared = lines.select("id", "held", F.posexplode("held").alias("at", "word")).join(F.broadcast(prefixes), "word")
-    left = F.least(F.size("held") - F.col("at"), F.size("template") - F.col("place"))
-    overlap = F.size(F.array_intersect("held", "template"))
-    matches = shared.where(left >= F.col("needed")).where(overlap >= F.col("needed"))
-    return matches.groupBy("id").agg(F.collect_set("label").alias("found"), F.max(overlap / F.size("template")).alias("best"))
+    rows = []
+    for text, label in notices.items():
+        template = sorted(set(text.split()), key=ordered.index)
+        needed, width = ceil(share * len(template) - 1e-9), ceil(len(text.split()) / share - 1e-9)
+        rows += [(w, k, label, template, needed, width) for k, w in enumerate(template[: len(template) - needed + 1])]
+    prefixes = spark.createDataFrame(rows, "word string, place int, label string, template array<string>, needed int, width int")
+    rare = F.array(*(F.lit(w) for w in sorted({r[0] for r in rows})))
+
+    # Parts of twice the greatest width, one begun at every such width, hold every run whole.
+    step = max(r[5] for r in rows)
+    starts = F.sequence(F.lit(1), F.size("words"), F.lit(step))
+    parts = docs.select("id", words.alias("words")).select("id", F.explode(F.transform(starts, lambda k: F.slice("words", k, 2 * step))).alias("part"))
+    parts = parts.where(F.arrays_overlap("part", rare)).withColumn("held", F.array_intersect(F.array(*map(F.lit, ordered)), "part"))
+    shared = parts.select("id", "part", "held", F.explode(F.array_intersect("held", rare)).alias("word")).join(F.broadcast(prefixes), "word")
+    left = F.least(F.size("held") - F.array_position("held", F.col("word")) + 1, F.size("template") - F.col("place"))
+    common = F.array_intersect("template", "held")
+    near = shared.where(left >= F.col("needed")).where((F.size(common) >= F.col("needed")) & (common[0] == F.col("word")))  # once for each template
+    runs = F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size("part") - F.col("width") + 1, F.lit(1))),
+        lambda k: F.size(F.array_intersect(F.slice("part", k, F.col("width")), "template")),
+    )
+    matches = near.select("id", "label", "template", "needed", F.array_max(runs).alias("overlap")).where("overlap >= needed")
+    return matches.groupBy("id").agg(F.collect_set("label").alias("found"), F.max(F.col("overlap") / F.size("template")).alias("best"))
 
 
 def scan_licenses(
@@ -96,14 +108,14 @@ def scan_licenses(
     Words are runs of ASCII letters, digits and non-ASCII characters, without case. Returns a row per id: `doc_id`,
     `n_words`, `n_base` (places of all phrases), `first_word` and `last_word` (the smallest and largest word number
     where one starts, from 0; else null), `base_labels` and `labels` (arrays, sorted; the latter with those of
-    notices) and `score` (1 with a phrase, else the best share of a notice's words in a line, 0 without a match).
+    notices) and `score` (1 with a phrase, else the best share of a notice's words in a run, 0 without a match).
 
     A null or empty text has no words and no labels. An empty table gives an empty result. Null and repeated ids:
     see `tables.keyed_rows`.
     """
     texts = keyed_rows(docs, id_col, text_col, "text").select("id", F.coalesce("text", F.lit("")).alias("text"))
     texts = texts.withColumn("spaced", _spaced(F.col("text")))
-    found = _phrase_places(texts, phrases).join(_notices_by_line(docs.sparkSession, texts, notices, share), "id", "left")
+    found = _phrase_places(texts, phrases).join(_notices_by_run(docs.sparkSession, texts, notices, share), "id", "left")
     none = F.array().cast("array<string>")
     return found.select(
         F.col("id").alias("doc_id"),
