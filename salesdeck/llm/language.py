@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
@@ -17,13 +17,36 @@ MEMORY = 200_000
 _WORD = re.compile(r"[^\W\d_]+")
 
 
+@dataclass(frozen=True)
+class Frequencies:
+    """Log frequency of keys by language. Only languages that have a key take up space for it."""
+
+    places: dict[str, int]
+    edges: np.ndarray
+    languages: np.ndarray
+    logs: np.ndarray
+    unseen: np.ndarray
+
+    def __len__(self) -> int:
+        return len(self.places)
+
+    def get(self, key: str) -> np.ndarray | None:
+        place = self.places.get(key)
+        if place is None:
+            return None
+        a, b = self.edges[place], self.edges[place + 1]
+        found = self.unseen.copy()
+        found[self.languages[a:b]] = self.logs[a:b]
+        return found
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """Log frequency of each known word, and of each n-gram of the known words, in every language."""
 
     languages: list[str]
-    words: dict[str, np.ndarray]
-    grams: dict[str, np.ndarray]
+    words: Frequencies
+    grams: Frequencies
 
     def score(self, word: str) -> np.ndarray:
         """Log frequency of a word by language; for an unseen one, the mean of its longest known n-grams."""
@@ -38,26 +61,35 @@ class LanguageModel:
         return np.zeros(len(self.languages))
 
 
-def _log_frequencies(counts: DataFrame, key: str, languages: list[str], keep: int) -> dict[str, np.ndarray]:
-    """Of the `keep` most frequent keys: the log of their share in each language, with half a count for unseen ones."""
+def _log_frequencies(counts: DataFrame, key: str, languages: list[str], keep: int) -> Frequencies:
+    """Of the `keep` most frequent keys of each language: the log of their share in every language.
+
+    Each of all different keys counts half a time more than it was seen. So a language with few texts does not make
+    keys that it never had likely.
+    """
     totals = {r.lang: r.n for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
-    by_key = counts.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by"), F.sum("n").alias("total"))
-    rows = by_key.orderBy(F.desc("total"), key).limit(keep).collect()
-    total = np.array([totals[x] for x in languages], float)
-    return {r[key]: np.log((np.array([r.by.get(x, 0) for x in languages]) + 0.5) / total) for r in rows}
+    total = np.array([totals[x] for x in languages], float) + 0.5 * counts.select(key).distinct().count()
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), key))  # as many rows as the sample of a language has keys
+    by_key = counts.withColumn("rank", rank).groupBy(key).agg(F.min("rank").alias("best"), F.collect_list("lang").alias("langs"), F.collect_list("n").alias("ns"))
+    rows = by_key.where(F.col("best") <= keep).select(key, "langs", "ns").collect()
+    number = {x: k for k, x in enumerate(languages)}
+    held = np.array([number[x] for r in rows for x in r.langs], np.int64)
+    seen = np.array([n for r in rows for n in r.ns], float)
+    edges = np.cumsum([0, *(len(r.langs) for r in rows)])
+    return Frequencies({r[key]: k for k, r in enumerate(rows)}, edges, held, np.log((seen + 0.5) / total[held]), np.log(0.5 / total))
 
 
 def train(
     labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", documents: int = 10_000, words: int = 20_000, grams: int = 50_000
 ) -> LanguageModel:
-    """Learns from about `documents` of the labelled texts, chosen by a hash of their ids; all, if there are fewer.
+    """Learns from about `documents` texts of each language, chosen by a hash of their ids; all, if there are fewer.
 
-    Keeps the `words` and `grams` seen most often, so the model's size does not grow with the corpus. Rows with
-    a null id, text or language are not used; without any others the model knows no language.
+    Keeps the `words` and `grams` seen most often in each language, so the model's size does not grow with the corpus.
+    Rows with a null id, text or language are not used; without any others the model knows no language.
     """
     rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
-    share = 1_000_000 * documents // max(1, rows.count())
-    rows = rows.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share)
+    sizes = rows.groupBy("lang").agg(F.count("*").alias("size"))
+    rows = rows.join(F.broadcast(sizes), "lang").where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) / 1_000_000 * F.col("size") < documents)
     counts = rows.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("word"))
     counts = counts.groupBy("lang", "word").agg(F.count("*").alias("n")).persist()
     languages = sorted(r.lang for r in counts.select("lang").distinct().collect())

@@ -14,8 +14,8 @@ WORDS = {
 def test_held_out_texts(spark):
     rng = random.Random(4)
     rows = [(i, " ".join(rng.choices(WORDS[x], k=12)), x) for i in range(300) for x in [rng.choice(list(WORDS))]]
-    model = train(spark.createDataFrame(rows[:200] + [(900, None, "en"), (901, "x", None), (None, "x", "xx")], "doc_id long, text string, lang string"), words=25)
-    assert model.languages == ["de", "en", "fr"] and len(model.words) == 25
+    model = train(spark.createDataFrame(rows[:200] + [(900, None, "en"), (901, "x", None), (None, "x", "xx")], "doc_id long, text string, lang string"), words=8)
+    assert model.languages == ["de", "en", "fr"] and len(model.words) == 24
     asked = spark.createDataFrame(rows[200:] + [(900, None, ""), (901, "12 + _ ² !", ""), (902, "", ""), (903, "thinghouses", ""), (904, "日本", "")], "doc_id long, text string, score string")
     got = {r.doc_id: r for r in identify(asked, model).collect()}
     assert sum(got[i].lang_pred == x for i, _, x in rows[200:]) >= 98
@@ -24,6 +24,17 @@ def test_held_out_texts(spark):
     assert got[904].lang_pred in model.languages
 
 
+def test_rare_languages_and_stray_labels(spark):
+    rng = random.Random(5)
+    text = lambda x: " ".join(rng.choices(WORDS[x], k=12))
+    rows = [(i, text("en"), "en") for i in range(600)] + [(600 + i, text("de"), "de") for i in range(3)] + [(700, "house zzz", "stray")]
+    model = train(spark.createDataFrame(rows, "doc_id long, text string, lang string"), documents=60, words=9)
+    assert model.languages == ["de", "en", "stray"]
+    asked = [(i, text("de" if i % 2 else "en")) for i in range(60)]
+    got = {r.doc_id: r.lang_pred for r in identify(spark.createDataFrame(asked, "doc_id long, text string"), model).collect()}
+    assert got == {i: "de" if i % 2 else "en" for i in range(60)}
+
+
 def test_nothing_to_learn_from(spark):
     none = spark.createDataFrame([], "doc_id long, text string, lang string")
     model = train(none)
