@@ -20,9 +20,15 @@ from salesdeck.llm.tables import written
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Removes documents whose language cannot be told: those without text or without any letter."""
+    """Removes documents whose language cannot be told: those without text or without any letter.
+
+    If no document is labelled, there is no language to learn, and all documents with a letter stay.
+    """
     docs = docs.where("doc_id is not null")
-    found = language.identify(docs, language.train(docs))
+    model = language.train(docs)
+    if not model.languages:
+        return docs.where(F.rlike("text", F.lit(r"\p{L}")))
+    found = language.identify(docs, model)
     rejected = written(found.where(F.col("lang_pred") == language.UNKNOWN).select("doc_id"), "rejected_languages")
     return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
 

@@ -27,6 +27,11 @@ def test_stages_keep_clean_documents(spark):
     assert {r.doc_id for r in packed} == set(cut)
 
 
+def test_unlabelled_documents_stay(spark):
+    docs = spark.createDataFrame([(i, t, None, "s", 0) for i, t in enumerate(["the house", "日本", "12 !", "", None])], SCHEMA)
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {0, 1}
+
+
 def test_run_on_an_empty_table(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
