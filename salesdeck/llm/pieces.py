@@ -1,6 +1,7 @@
 """Sampled segmentations of texts into the pieces of a SentencePiece model, and back.
 
-A text is cut before every space, and the possible segmentations of each such unit form a lattice. Forward
+A text is cut where a run of spaces begins, as no piece has a space after another character. The possible
+segmentations of each such unit, the spaces and the word after them, form a lattice. Forward
 filtering gives each place of the lattice the total weight of all ways to reach it; backward sampling walks from
 the end, choosing each piece in proportion to the weight of the ways through it. That draws a segmentation with
 exactly its probability. The random numbers are hashes of the row's key, so a row always gets the same one.
@@ -9,6 +10,7 @@ exactly its probability. The random numbers are hashes of the row's key, so a ro
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,6 +26,7 @@ from salesdeck.llm.hashing import mix
 CHARACTERS_AT_ONCE = 2_000_000
 ONE = 1 << 30
 _APART = "\0"
+_UNIT = re.compile(" +[^ ]*|[^ ]+")
 
 
 class PieceModel:
@@ -60,8 +63,7 @@ class PieceModel:
         uses, rows = [], []
         for row, text in enumerate(texts):
             if text:
-                first, *rest = text.split(" ")
-                units = [first, *(" " + u for u in rest)] if first else [" " + u for u in rest]
+                units = _UNIT.findall(text)
                 uses += [index.setdefault(u, len(index)) for u in units]
                 rows.append((row, len(units)))
         if not uses:

@@ -25,12 +25,13 @@ def test_draws_follow_the_weights():
             return {(): 0.0}
         return {(i, *rest): MODEL.scores[i] + w for n in range(1, len(text) + 1) if (i := MODEL.matcher.get(text[:n], None)) is not None for rest, w in ways(text[n:]).items()}
 
-    weights = {k: np.exp(w) for k, w in ways(" then").items()}
-    total, n = sum(weights.values()), 40_000
-    seen = Counter(tuple(x.tolist()) for x in MODEL.encode(np.arange(n, dtype=np.uint64), [" then"] * n, 1.0))
-    assert set(seen) <= set(weights)
-    for k, w in weights.items():
-        assert abs(seen[k] / n - w / total) < 0.01
+    for text in (" then", "a   b", "    if"):
+        weights = {k: np.exp(w) for k, w in ways(text).items()}
+        total, n = sum(weights.values()), 40_000
+        seen = Counter(tuple(x.tolist()) for x in MODEL.encode(np.arange(n, dtype=np.uint64), [text] * n, 1.0))
+        assert set(seen) <= set(weights)
+        for k, w in weights.items():
+            assert abs(seen[k] / n - w / total) < 0.01
 
 
 def test_tables(spark):
