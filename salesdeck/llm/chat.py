@@ -1,7 +1,8 @@
 """Chat records of different layouts as one training format, in DataFrame functions only.
 
-The fingerprint of a record is the hash of the paths of its fields that hold something. It selects the
-mapping that turns the record into a list of turns (role and text), so a table may mix layouts.
+The fingerprint of a record is the hash of the names of its fields that hold something, of those that layouts use. It
+selects the mapping that turns the record into a list of turns (role and text), so a table may mix layouts and have
+other fields. A list of turns is a whole conversation: fields beside it do not count.
 """
 
 from __future__ import annotations
@@ -21,9 +22,9 @@ _TAIL = r"(?=/?(?:s>|INST\]))"
 
 @dataclass(frozen=True)
 class Layout:
-    """The field paths that a record of this layout fills, and how its turns are read from a column of it."""
+    """The fields that a record of this layout fills, and how its turns are read from a column of it."""
 
-    paths: tuple[str, ...]
+    fields: tuple[str, ...]
     turns: Callable[[Column], Column]
 
 
@@ -31,14 +32,10 @@ def _turn(role: str | Column, text: Column) -> Column:
     return F.struct((F.lit(role) if isinstance(role, str) else role).alias("role"), text.alias("text"))
 
 
-def _listed(field: str, role: str, text: str) -> Layout:
-    return Layout((f"{field}.{role}", f"{field}.{text}"), lambda r: F.transform(r[field], lambda m: _turn(m[role], m[text])))
-
-
+#: Fields with a list of turns: where each turn has its role, and where it may have its text.
+LISTS = {"messages": ("role", ("content", "text")), "conversations": ("from", ("value",))}
+#: Layouts with a field for each turn.
 LAYOUTS = (
-    _listed("messages", "role", "content"),
-    _listed("messages", "role", "text"),
-    _listed("conversations", "from", "value"),
     Layout(("prompt", "response"), lambda r: F.array(_turn("user", r["prompt"]), _turn("assistant", r["response"]))),
     Layout(("prompt", "completion"), lambda r: F.array(_turn("user", r["prompt"]), _turn("assistant", r["completion"]))),
     Layout(("instruction", "output"), lambda r: F.array(_turn("user", r["instruction"]), _turn("assistant", r["output"]))),
@@ -49,27 +46,30 @@ LAYOUTS = (
 )
 
 
-def _paths(kind: T.DataType, at: Column, path: str = "") -> list[tuple[str, Column]]:
-    """Every leaf path of a type, with the condition that a value has it."""
-    if isinstance(kind, T.StructType):
-        return [p for f in kind.fields for p in _paths(f.dataType, at[f.name], f"{path}.{f.name}" if path else f.name)]
-    if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.StructType):
-        return [(p, at.isNotNull()) for p, _ in _paths(kind.elementType, at[0], path)]
-    return [(path, at.isNotNull())]
+def _listed(kind: T.StructType) -> list[Layout]:
+    """The layouts of the lists of turns that a type has; the text of a turn is in the first field that holds one."""
+    found = []
+    for name, (role, texts) in LISTS.items():
+        element = getattr(kind[name].dataType, "elementType", None) if name in kind.names else None
+        if isinstance(element, T.StructType) and role in element.names and (held := [t for t in texts if t in element.names]):
+            found.append(Layout((name,), lambda r, name=name, role=role, held=held: F.transform(r[name], lambda m: _turn(m[role], F.coalesce(*(m[t] for t in held))))))
+    return found
 
 
 def fingerprint(kind: T.StructType, record: Column) -> Column:
-    """The hash of the sorted paths that a record fills."""
-    return F.xxhash64(F.array_join(F.sort_array(F.array_compact(F.array(*(F.when(there, F.lit(p)) for p, there in _paths(kind, record))))), ","))
+    """The hash of the first list of turns that has any, else of the sorted fields that a record fills and layouts use."""
+    used = sorted({f for layout in LAYOUTS for f in layout.fields}.intersection(kind.names))
+    names = F.array_join(F.array(*(F.when(record[f].isNotNull(), F.lit(f)) for f in used)).cast("array<string>"), ",")
+    return F.xxhash64(F.coalesce(*(F.when(F.size(record[x.fields[0]]) > 0, F.lit(x.fields[0])) for x in _listed(kind)), names))
 
 
 def canonical_turns(records: DataFrame, record_col: str = "record") -> DataFrame:
-    """Adds `turns` (role and text in order) to records; null for a record whose layout is not in LAYOUTS."""
+    """Adds `turns` (role and text in order) to records; null for a record without a known layout."""
     kind = records.schema[record_col].dataType
-    known, mark, turns = {p for p, _ in _paths(kind, F.col(record_col))}, fingerprint(kind, F.col(record_col)), F.lit(None).cast(TURNS)
-    for layout in LAYOUTS:
-        if known.issuperset(layout.paths):
-            is_it = mark == F.xxhash64(F.lit(",".join(sorted(layout.paths))))
+    mark, turns = fingerprint(kind, F.col(record_col)), F.lit(None).cast(TURNS)
+    for layout in (*_listed(kind), *LAYOUTS):
+        if set(kind.names).issuperset(layout.fields):
+            is_it = mark == F.xxhash64(F.lit(",".join(sorted(layout.fields))))
             turns = F.when(is_it, layout.turns(F.col(record_col)).cast(TURNS)).otherwise(turns)
     return records.withColumn("turns", turns)
 

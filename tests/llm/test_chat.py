@@ -28,6 +28,19 @@ def test_layouts_give_the_same_turns(spark):
     assert chat.format_conversations(spark.createDataFrame(rows, schema)).where("id = 6").first().formatted == ""
 
 
+def test_mixed_lists_and_other_fields(spark):
+    schema = "id int, record struct<messages: array<struct<role: string, content: string, text: string, name: string>>, prompt: string, response: string, source: string>"
+    rows = [
+        (0, ([("user", "a", None, "x"), ("assistant", "b", None, None)], None, None, "web")),
+        (1, ([("user", None, "a", None), ("assistant", None, "b", None)], None, None, None)),
+        (2, ([("user", "a", None, None), ("assistant", None, "b", None)], "a", None, "web")),
+        (3, ([], "a", "b", "web")),
+        (4, ([("user", None, None, None)], None, None, None)),
+    ]
+    got = {r.id: [tuple(t) for t in r.turns] for r in chat.canonical_turns(spark.createDataFrame(rows, schema)).collect()}
+    assert got == dict.fromkeys(range(4), [("user", "a"), ("assistant", "b")]) | {4: [("user", None)]}
+
+
 def test_conversations_come_back(spark):
     rng = random.Random(2)
     parts = ["</s>", "<s>", "[INST]", "[/INST]", "\\", "<", "[", "/s>", "INST]", "<\\/s>", "[\\\\INST]", " ", "\n", "é😀", "ok", "$1"]
