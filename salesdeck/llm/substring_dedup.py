@@ -1,11 +1,8 @@
-"""Removing passages that occur in earlier documents, by relative Lempel-Ziv parsing.
-
-The reference is the corpus itself, cut into blocks by the codes of its anchor grams (see `repeats`).
-Each block indexes its stretches of words with the first document that holds them. Every document is
-factored against every block that shares a gram with it: a factor begins at the first window of words
-that the index holds for an earlier document and runs on as long as the following windows are held too.
-Factors are as long as a window at least. Where two factors of different blocks meet or overlap, the
-windows across their boundary have been looked up on their own, so joining them loses and adds nothing.
+"""Removing passages that occur in earlier documents, by grouping equal windows of words.
+
+Anchors in the text (see `repeats`) bring every window of words together with its copies. Equal windows have equal
+hashes, and each one that a document with a smaller id holds too is a repeat. Repeated windows that meet or overlap
+are joined, so passages may be of any length from one window on.
 """
 
 from __future__ import annotations
