@@ -1,9 +1,8 @@
-"""Removing byte strings that occur earlier in the corpus, by sorting suffixes.
+"""Removing byte strings that occur earlier in the corpus, by grouping equal strings.
 
-The suffixes of all documents that start at anchors are range-partitioned at sampled splitters of
-their leading tokens, each range is sorted on its own token by token, and neighbours are compared.
-Suffixes whose leading tokens run over a range's edge are compared again in a second sort, together
-with those that agree only in part (see `repeats`).
+Anchors in the text (see `repeats`) bring every string together with its copies. They are range-partitioned by the hash
+of the bytes at the anchor, and each range is sorted by that hash, then by the hash of the string around it. Neighbours
+with equal hashes are copies, and all but the earliest are repeats.
 """
 
 from __future__ import annotations
