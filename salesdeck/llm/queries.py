@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesdeck.llm import chat, language
+from salesdeck.llm.digests import joined_sha256
 from salesdeck.llm.embedding_dedup import near_vectors
 from salesdeck.llm.licenses import scan_licenses
 from salesdeck.llm.packing import pack_documents
 from salesdeck.llm.pieces import decode_pieces, encode_pieces
+from salesdeck.llm.prefix_trie import prefix_trie
 from salesdeck.llm.simhash import simhash_groups
 from salesdeck.llm.substring_dedup import remove_repeated_passages
 from salesdeck.llm.suffix_dedup import remove_repeated_bytes
@@ -98,3 +100,15 @@ def sampled_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """A sampled segmentation of each document: how many pieces, a hash of their ids, and a digest of the text they decode to."""
     found = decode_pieces(encode_pieces(_table(spark, folder, "documents")))
     return found.select("doc_id", F.greatest(F.size("ids"), F.lit(0)).cast("long").alias("n_pieces"), F.xxhash64("ids").alias("ids_hash"), F.sha2("text", 256).alias("text_sha256"))
+
+
+def shared_prefixes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every prefix that conversations share or end at, what encoding it once saves, and a digest of the ids that end there.
+
+    Ids are joined in lists of neighbours first, so that a prefix at which very many conversations end is a short list of texts.
+    """
+    trie = prefix_trie(turns, conversations)
+    neighbours = trie.ends.groupBy("node", F.floor(F.col("conv_id") / 1000).alias("part")).agg(F.sort_array(F.collect_list("conv_id")).alias("ids"))
+    ends = joined_sha256(neighbours.withColumn("ids", F.array_join(F.col("ids").cast("array<string>"), ",")), "node", ["part"], "ids", ",")
+    found = trie.nodes.join(ends, "node", "left").withColumn("ends_sha256", F.coalesce("sha256", F.sha2(F.lit(""), 256)))
+    return found.select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", "ends_sha256")
