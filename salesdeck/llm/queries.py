@@ -12,6 +12,7 @@ from salesdeck.llm.licenses import scan_licenses
 from salesdeck.llm.packing import pack_documents
 from salesdeck.llm.pieces import decode_pieces, encode_pieces
 from salesdeck.llm.prefix_trie import prefix_trie
+from salesdeck.llm.repair import repair_conversations
 from salesdeck.llm.simhash import simhash_groups
 from salesdeck.llm.substring_dedup import remove_repeated_passages
 from salesdeck.llm.suffix_dedup import remove_repeated_bytes
@@ -112,3 +113,12 @@ def shared_prefixes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
     ends = joined_sha256(neighbours.withColumn("ids", F.array_join(F.col("ids").cast("array<string>"), ",")), "node", ["part"], "ids", ",")
     found = trie.nodes.join(ends, "node", "left").withColumn("ends_sha256", F.coalesce("sha256", F.sha2(F.lit(""), 256)))
     return found.select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", "ends_sha256")
+
+
+def repaired_conversations(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Structural faults of each conversation, the cheapest edits that mend them, and a digest of the repaired turns."""
+    made = repair_conversations(turns, conversations)
+    lines = made.turns.withColumn("line", F.concat("role", F.lit(":"), "text"))
+    found = made.report.join(joined_sha256(lines, "conv_id", ["place"], "line", "\n"), "conv_id", "left")
+    columns = ("conv_id", "gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit")
+    return found.select(*columns, F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
