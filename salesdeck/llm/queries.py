@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesdeck.llm import chat, language
+from salesdeck.llm import chat, language, quality
 from salesdeck.llm.digests import joined_sha256
 from salesdeck.llm.embedding_dedup import near_vectors
 from salesdeck.llm.licenses import scan_licenses
@@ -122,3 +122,11 @@ def repaired_conversations(turns: DataFrame, conversations: DataFrame) -> DataFr
     found = made.report.join(joined_sha256(lines, "conv_id", ["place"], "line", "\n"), "conv_id", "left")
     columns = ("conv_id", "gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit")
     return found.select(*columns, F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of each document, learned from three quarters of the labelled ones; the others are held out."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    found = quality.score_quality(docs, quality.train(docs, labels.where(~held_out)))
+    return found.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
