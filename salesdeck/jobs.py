@@ -12,10 +12,11 @@ from __future__ import annotations
 import hashlib
 import logging
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesdeck.plans import analytics, customers, kpis, merge, quality, reconciliation, refresh, sales
+from salesdeck.plans import analytics, customers, incremental, kpis, quality, reconciliation, refresh, registrations, sales, segments, star
 from salesdeck.session import job_folder, remove_run_folder, run_folder
 from salesdeck.sources.snapshots import publish, read_published
 from salesdeck.sources.tables import Sources
@@ -329,6 +330,21 @@ def payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     return reconciliation.payment_reconciliation(_src(spark, source_dir))
 
 
+def customer_rfm_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return segments.rfm_segments(_src(spark, source_dir))
+
+
+def duplicate_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return registrations.duplicate_customers(_src(spark, source_dir))
+
+
+def customer_master(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publishes the master id of every customer too, so that other tables can be joined to the master records."""
+    src = _src(spark, source_dir)
+    masters = _published(spark, registrations.master_ids(src), "customer_master_ids")
+    return _published(spark, registrations.customer_master(src, masters), "customer_master")
+
+
 # Comparisons with the previous refresh, whose tables are stored as ``<table>_anterior``.
 
 
@@ -380,6 +396,16 @@ def refresh_all(
         remove_run_folder(spark, staged)
 
 
+def semantic_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stages the sources once, as the tables of the model have to describe the same moment."""
+    folder = run_folder(spark, "model_sources")
+    try:
+        _, staged = refresh.stage_sources(_src(spark, source_dir), folder)
+        return star.publish_star(staged, job_folder(spark, "semantic_model"))
+    finally:
+        remove_run_folder(spark, folder)
+
+
 def data_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     target = f"{job_folder(spark, 'quality')}/data_quality_report"
     publish(quality.data_quality_report(_src(spark, source_dir)), target)
@@ -448,14 +474,26 @@ def streaming_retail_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sales_headers_merge(spark: SparkSession, source_dir: str) -> DataFrame:
-    target = f"{job_folder(spark, 'published')}/sales_headers"
-    merge.merge_into(sales.sales_headers(_src(spark, source_dir)), target, ["idventa"], name="sales_headers")
-    return read_published(spark, target)
+    return incremental.merge_published(spark, "sales_headers", _src(spark, source_dir), f"{job_folder(spark, 'published')}/sales_headers")
 
 
 def customer_dimension_merge(spark: SparkSession, source_dir: str) -> DataFrame:
-    target = f"{job_folder(spark, 'published')}/customer_dimension"
-    merge.merge_into(
-        customers.customer_dimension(_src(spark, source_dir)), target, ["idcliente", "idsucursal"], name="customer_dimension"
-    )
-    return read_published(spark, target)
+    return incremental.merge_published(spark, "customer_dimension", _src(spark, source_dir), f"{job_folder(spark, 'published')}/customer_dimension")
+
+
+def incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publishes four datasets from the tables of the earlier refresh, then brings them up to date with the current ones."""
+    current = _src(spark, source_dir)
+    changing = ["ventas", "ventas_menudeo", "detalle_venta_menudeo", "pagos_referenciados"]
+    earlier = current.replace(**{t: _earlier(spark, source_dir, t)[t] for t in changing})
+    root = job_folder(spark, "incremental")
+
+    def bring_up_to_date(name: str) -> tuple:
+        publish(incremental.DATASETS[name].build(earlier), f"{root}/{name}", name=name)
+        done = incremental.update_published(name, earlier, current, f"{root}/{name}")
+        log.info("%s: %d keys recomputed", name, done.recalculadas)
+        return (done.tabla, done.filas_antes, done.filas_ahora, done.retiradas, done.agregadas)
+
+    with ThreadPoolExecutor(max_workers=refresh.DEFAULT_PARALLELISM) as pool:
+        rows = list(pool.map(bring_up_to_date, incremental.DATASETS))
+    return spark.createDataFrame(rows, "tabla string, filas_antes long, filas_ahora long, retiradas long, agregadas long")

@@ -50,21 +50,27 @@ def changes(current: DataFrame, published: DataFrame, keys: Sequence[str]) -> Da
     return joined.select(*keys, kind.alias("cambio")).where(F.col("cambio").isNotNull())
 
 
-def merge_into(current: DataFrame, target: str, keys: Sequence[str], name: str | None = None) -> MergeCounts:
-    """Upsert ``current`` into the published table at ``target`` by ``keys`` and delete vanished keys."""
+def merge_into(
+    current: DataFrame, target: str, keys: Sequence[str], name: str | None = None, base: str | None = None
+) -> MergeCounts:
+    """Upsert ``current`` into the published table at ``target`` by ``keys`` and delete vanished keys.
+
+    With ``base``, the copy of the sources that ``current`` is built from, a
+    version is published even if no row changed, so that it is on record.
+    """
     spark = current.sparkSession
     published = read_published(spark, target, schema=current.schema)
     if published is None:
-        rows = publish(current, target, name=name).filas
+        rows = publish(current, target, name=name, base=base).filas
         return MergeCounts(rows, 0, 0)
     delta = changes(current, published, keys).cache()
     try:
         summary = {r["cambio"]: r["n"] for r in delta.groupBy("cambio").agg(F.count(F.lit(1)).alias("n")).collect()}
         counts = MergeCounts(summary.get("insert", 0), summary.get("update", 0), summary.get("delete", 0))
-        if counts.changed:
+        if counts.changed or base:
             kept = published.join(delta.select(*keys), list(keys), "left_anti")
             upserts = current.join(delta.where(F.col("cambio") != "delete").select(*keys), list(keys), "left_semi")
-            publish(kept.unionByName(upserts).select(*current.columns), target, name=name)
+            publish(kept.unionByName(upserts).select(*current.columns), target, name=name, base=base)
         return counts
     finally:
         delta.unpersist()

@@ -87,6 +87,12 @@ def _parts(src: Sources) -> list[DataFrame]:
     ]
 
 
+def differing_rows(was: DataFrame, now: DataFrame) -> DataFrame:
+    """Rows that two tables of the same columns do not hold equally often; ``_n`` is by how many more ``now`` has."""
+    rows = was.withColumn("_n", F.lit(-1)).unionByName(now.withColumn("_n", F.lit(1)))
+    return rows.groupBy(*was.columns).agg(F.sum("_n").alias("_n")).where("_n <> 0")
+
+
 def changed_sales(earlier: Sources, current: Sources) -> DataFrame:
     """``idventa`` of sales whose own row, tickets, lines or payments differ between two snapshots.
 
@@ -95,9 +101,7 @@ def changed_sales(earlier: Sources, current: Sources) -> DataFrame:
     """
 
     def differing(was: DataFrame, now: DataFrame) -> DataFrame:
-        rows = was.withColumn("_n", F.lit(-1)).unionByName(now.withColumn("_n", F.lit(1)))
-        counted = rows.groupBy(*was.columns).agg(F.sum("_n").alias("_n"))
-        return counted.where("_n <> 0").select(F.col("_sale").alias("idventa"))
+        return differing_rows(was, now).select(F.col("_sale").alias("idventa"))
 
     changed = reduce(DataFrame.union, map(differing, _parts(earlier), _parts(current))).where("idventa is not null").distinct()
     known = earlier.ventas.select("id").union(current.ventas.select("id"))

@@ -19,7 +19,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,6 +42,7 @@ _COMMIT_SCHEMA = T.StructType(
         T.StructField("version", T.StringType(), False),
         T.StructField("filas", T.LongType(), False),
         T.StructField("terminado", T.TimestampNTZType(), False),
+        T.StructField("base", T.StringType(), True),
     ]
 )
 
@@ -68,44 +69,68 @@ def publish(
     target: str,
     name: str | None = None,
     format: str = "parquet",
+    base: str | None = None,
     **options: str,
 ) -> Published:
     """Replace the table at ``target`` with ``df`` and report rows written and finish time.
 
     Rows are counted by an observation attached to the write itself, so the
-    count costs no second pass over the data.
+    count costs no second pass over the data. ``base`` names the copy of the
+    sources that the rows were built from (see ``published_base``).
     """
-    spark = df.sparkSession
-    name = name or target.rstrip("/").rsplit("/", 1)[-1]
-    observed = Observation(f"publish_{uuid.uuid4().hex[:8]}")
-    counted = df.observe(observed, F.count(F.lit(1)).alias("filas"))
     if format in TABLE_FORMATS:
+        counted, observed = _counted(df)
         counted.write.format(format).mode("overwrite").options(**options).save(target)
-        rows = int(observed.get["filas"])
-        return Published(name, rows, dt.datetime.now(), target)
-    version = _new_version()
-    path = f"{target.rstrip('/')}/v={version}"
+        return Published(name or _last_part(target), int(observed.get["filas"]), dt.datetime.now(), target)
+    return commit(df.sparkSession, prepare(df, target, name, format, **options), base)
+
+
+def _last_part(target: str) -> str:
+    return target.rstrip("/").rsplit("/", 1)[-1]
+
+
+def _counted(df: DataFrame) -> tuple[DataFrame, Observation]:
+    observed = Observation(f"publish_{uuid.uuid4().hex[:8]}")
+    return df.observe(observed, F.count(F.lit(1)).alias("filas")), observed
+
+
+def prepare(df: DataFrame, target: str, name: str | None = None, format: str = "parquet", **options: str) -> Published:
+    """Write ``df`` as a version of ``target`` that readers don't see until it is committed."""
+    path = f"{target.rstrip('/')}/v={_new_version()}"
+    counted, observed = _counted(df)
     counted.write.format(format).mode("errorifexists").options(**options).save(path)
-    rows = int(observed.get["filas"])
-    finished = dt.datetime.now()
-    commit = spark.createDataFrame([(version, rows, finished)], _COMMIT_SCHEMA)
-    commit.coalesce(1).write.mode("append").json(f"{target.rstrip('/')}/{COMMITS}")
-    return Published(name, rows, finished, path)
+    return Published(name or _last_part(target), int(observed.get["filas"]), dt.datetime.now(), path)
 
 
-def current_version(spark: SparkSession, target: str) -> str | None:
-    """Path of the latest committed version of ``target``, or None when nothing was published."""
-    log_path = f"{target.rstrip('/')}/{COMMITS}"
+def commit(spark: SparkSession, prepared: Published, base: str | None = None) -> Published:
+    """Make a prepared version the current one of its table."""
+    target, version = prepared.path.rsplit("/v=", 1)
+    row = spark.createDataFrame([(version, prepared.filas, prepared.terminado, base)], _COMMIT_SCHEMA)
+    row.coalesce(1).write.mode("append").json(f"{target}/{COMMITS}")
+    return prepared
+
+
+def _latest(spark: SparkSession, target: str) -> Row | None:
+    """The last commit of ``target``, or None when nothing was published."""
     try:
-        log = spark.read.schema(_COMMIT_SCHEMA).json(log_path)
-        latest = log.orderBy(F.desc("version")).select("version").limit(1).collect()
+        log = spark.read.schema(_COMMIT_SCHEMA).json(f"{target.rstrip('/')}/{COMMITS}")
+        return log.orderBy(F.desc("version")).first()
     except Exception as exc:  # a table never published has no commit log yet
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return None
         raise
-    if not latest:
-        return None
-    return f"{target.rstrip('/')}/v={latest[0]['version']}"
+
+
+def current_version(spark: SparkSession, target: str) -> str | None:
+    """Path of the latest committed version of ``target``, or None when nothing was published."""
+    latest = _latest(spark, target)
+    return None if latest is None else f"{target.rstrip('/')}/v={latest.version}"
+
+
+def published_base(spark: SparkSession, target: str) -> str | None:
+    """The copy of the sources that the current snapshot was built from, if its publisher named one."""
+    latest = _latest(spark, target)
+    return None if latest is None else latest.base
 
 
 def read_published(

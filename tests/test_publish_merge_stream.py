@@ -64,8 +64,10 @@ def test_streaming_jobs_go_on_where_they_stopped(spark, data_root):
 
 
 def test_refresh_leaves_no_staged_copy(spark, data_root):
+    copies = lambda: set(os.listdir(job_folder(spark, "staged"))) if os.path.isdir(job_folder(spark, "staged")) else set()
+    before = copies()
     assert jobs.refresh_all(spark, os.path.join(data_root, "sf0.001")).count() == 5
-    assert not os.path.isdir(job_folder(spark, "staged")) or not os.listdir(job_folder(spark, "staged"))
+    assert copies() == before
 
 
 def _sales_src(spark, sales_rows, payments):
