@@ -24,6 +24,8 @@ from sentencepiece import SentencePieceProcessor
 from salesdeck.llm.hashing import mix
 
 CHARACTERS_AT_ONCE = 2_000_000
+#: Units whose lattices a worker keeps at hand.
+UNITS_KEPT = 150_000
 ONE = 1 << 30
 _APART = "\0"
 _UNIT = re.compile(" +[^ ]*|[^ ]+")
@@ -57,7 +59,7 @@ class PieceModel:
 
     def encode(self, keys: np.ndarray, texts: list[str], sharpness: float) -> list[np.ndarray]:
         """A sampled segmentation of each text as piece ids; keys are 64-bit seeds."""
-        # The units of the first texts stay at hand, as most of them come again; the others are worked out each time.
+        # The units of the first texts stay at hand, and later ones that come more than once; others are worked out each time.
         old, *kept = self.common.get(sharpness) or ({}, *(np.empty(0, np.int64),) * 5)
         index = dict(old)
         uses, rows = [], []
@@ -68,18 +70,24 @@ class PieceModel:
                 rows.append((row, len(units)))
         if not uses:
             return [np.empty(0, np.int32) for _ in texts]
+        uses = np.array(uses)
         if len(index) > len(old):
             units = list(index)[len(old) :]
-            lengths = np.fromiter(map(len, units), np.int64, len(units))
-            begins = np.cumsum(lengths + 1) - lengths - 1
-            sums, piece, start = self._lattice(_APART.join(units) + _APART, lengths, begins, sharpness)
-            shift = int(kept[0][-1] + kept[1][-1] + 1) if old else 0
-            kept = [np.concatenate(x) for x in zip(kept, (begins + shift, lengths, sums + shift * ONE, piece, start + shift))]
+            often = np.bincount(uses)[len(old) :] > 1 if old else np.ones(len(units), bool)
+            if len(old) + np.count_nonzero(often) > UNITS_KEPT and old:
+                often[:] = False
+            order = np.argsort(~often, kind="stable")
+            number = np.arange(len(index))
+            number[len(old) + order] = np.arange(len(old), len(index))
+            uses = number[uses]
+            units, n = [units[k] for k in order], int(np.count_nonzero(often))
+            if n:
+                kept = self._with_lattices(kept, units[:n], sharpness)
+                self.common[sharpness] = (old | {u: len(old) + k for k, u in enumerate(units[:n])}, *kept)
+            if n < len(units):
+                kept = self._with_lattices(kept, units[n:], sharpness)
         begins, lengths, sums, piece, start = kept
-        if not old:
-            self.common[sharpness] = (index, *kept)
 
-        uses = np.array(uses)
         row = np.repeat([r for r, _ in rows], [n for _, n in rows])
         nth = np.arange(len(uses)) - np.searchsorted(row, row)
         seeds = mix(keys[row] + nth.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
@@ -109,6 +117,14 @@ class PieceModel:
         ends = np.searchsorted(np.repeat(row[unit], wide), np.arange(len(texts) + 1))
         return [ids[a:b].astype(np.int32) for a, b in zip(ends, ends[1:])]
 
+    def _with_lattices(self, kept: list[np.ndarray], units: list[str], sharpness: float) -> list[np.ndarray]:
+        """Adds units behind those whose places and lattices are in `kept`."""
+        lengths = np.fromiter(map(len, units), np.int64, len(units))
+        begins = np.cumsum(lengths + 1) - lengths - 1
+        sums, piece, start = self._lattice(_APART.join(units) + _APART, lengths, begins, sharpness)
+        shift = int(kept[0][-1] + kept[1][-1] + 1) if len(kept[0]) else 0
+        return [np.concatenate(x) for x in zip(kept, (begins + shift, lengths, sums + shift * ONE, piece, start + shift))]
+
     def _lattice(self, line: str, lengths: np.ndarray, begins: np.ndarray, sharpness: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Every piece in every unit, ordered by its end: place of the end plus the probability up to this piece (both in
         steps of 1 / ONE, so that they are exact), piece, and place of the start."""
