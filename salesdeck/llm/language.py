@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "und"
 LONGEST_GRAM = 4
-MEMORY = 200_000
+MEMORY = 50_000
 _WORD = re.compile(r"[^\W\d_]+")
 
 

@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from salesdeck.session import run_folder
 
 
+#: Rows that Python workers get at once while an intermediate table is written. Texts are long, and each worker holds a few copies.
+ROWS_AT_ONCE = 1_000
+_BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
 def keyed_rows(df: DataFrame, id_col: str, value_col: str, value_name: str) -> DataFrame:
     """Columns `id` and `value_name`, one row per id; other columns are left behind.
 
@@ -24,6 +29,11 @@ def written(df: DataFrame, name: str) -> DataFrame:
 
     Later steps read the files, so nothing is computed twice and lost executors cost no rework.
     """
-    path = f"{run_folder(df.sparkSession, name)}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path, usual = f"{run_folder(spark, name)}/rows", spark.conf.get(_BATCH)
+    spark.conf.set(_BATCH, min(int(usual), ROWS_AT_ONCE) if int(usual) > 0 else ROWS_AT_ONCE)
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_BATCH, usual)
+    return spark.read.schema(df.schema).parquet(path)
