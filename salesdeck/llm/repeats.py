@@ -12,14 +12,15 @@ place. The work runs in three steps:
 3. The repeated stretches come back to their documents.
 
 The ranges are cut at sampled splitters. A gram that fills more than one range is hot: its anchors
-are dealt over those ranges, and in step 2 its windows by their own codes, so that no task gets a
-whole hot group.
+are dealt over those ranges. In step 2, the windows around a gram with very many different contexts are
+dealt by their own codes, so that no task gets a whole hot group.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,11 @@ from salesdeck.llm.tables import written
 #: One in SAMPLE documents chooses the splitters; that share decides only how even the ranges are.
 SAMPLE = 32
 ANCHORS_PER_RANGE = 500_000
-CONTEXTS_PER_GROUP = 20_000
+CONTEXTS_PER_GROUP = 5_000
+#: A gram with more different contexts has its windows dealt out one by one.
+CROWDED = 10_000
+#: Rows with contexts or windows that a worker gathers before it sends them on.
+ROWS_SENT = 20_000
 
 
 class Units:
@@ -125,35 +130,40 @@ def repeated_spans(docs: DataFrame, units: Units, name: str) -> DataFrame:
         new_gram = np.r_[True, grams[1:] != grams[:-1]]
         new_context = new_gram | np.r_[True, contexts[1:] != contexts[:-1]]
         group = np.cumsum(new_gram) - 1
-        differs = (np.bincount(group, new_context)[group] > 1) | np.isin(_token(grams), hot)
-        keep = repeats | differs
-        return pa.table({"id": ids[keep], "at": at[keep], "gram": grams[keep], "whole": repeats[keep]})
+        different, is_hot = np.bincount(group, new_context)[group], np.isin(_token(grams), hot)
+        keep = repeats | is_hot | (different > 1)
+        spread = is_hot | (different > CROWDED)
+        return pa.table({"id": ids[keep], "at": at[keep], "gram": grams[keep], "whole": repeats[keep], "spread": spread[keep]})
 
     uses = docs.mapInArrow(sent, "part long, gram long, context long, id long, at long")
-    uses = written(uses.groupBy("part").applyInArrow(compared, "id long, at long, gram long, whole boolean"), name)
+    uses = written(uses.groupBy("part").applyInArrow(compared, "id long, at long, gram long, whole boolean, spread boolean"), name)
     groups = uses.where("not whole").count() // CONTEXTS_PER_GROUP + 1
 
+    def placed_contexts(batch: pa.RecordBatch) -> Iterator[tuple]:
+        for (i, text), found in zip(texts(batch), batch.column("anchors")):
+            codes = units.codes(text)
+            rolling = RollingHash(codes)
+            at, grams = (found.values.field(c).to_numpy() for c in ("at", "gram"))
+            spread = found.values.field("spread").to_pylist()
+            for p, g, dealt in zip(at.tolist(), grams.tolist(), spread):
+                start, end = max(p - units.reach, 0), min(p + units.window, len(codes))
+                if dealt:
+                    for s in range(start, end - units.window + 1):
+                        data = units.pack(text, rolling, s, s + units.window)
+                        yield zlib.crc32(data) % groups, g, i, s, data
+                else:
+                    yield g % groups, g, i, start, units.pack(text, rolling, start, end)
+
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for (i, text), found in zip(texts(batch), batch.column("anchors")):
-                codes = units.codes(text)
-                rolling = RollingHash(codes)
-                at, grams = (found.values.field(c).to_numpy() for c in ("at", "gram"))
-                for p, g, is_hot in zip(at.tolist(), grams.tolist(), np.isin(_token(grams), hot).tolist()):
-                    start, end = max(p - units.reach, 0), min(p + units.window, len(codes))
-                    if is_hot:
-                        for s in range(start, end - units.window + 1):
-                            data = units.pack(text, rolling, s, s + units.window)
-                            rows.append((zlib.crc32(data) % groups, g, i, s, data))
-                    else:
-                        rows.append((g % groups, g, i, start, units.pack(text, rolling, start, end)))
-            if rows:
-                yield pa.record_batch([pa.array(c) for c in zip(*rows)], ["part", "gram", "id", "start", "data"])
+            rows = placed_contexts(batch)
+            while part := list(islice(rows, ROWS_SENT)):
+                yield pa.record_batch([pa.array(c) for c in zip(*part)], ["part", "gram", "id", "start", "data"])
 
     def resolved(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-        row, offset, codes = units.unpack(table.column("data").chunk(0))
+        chunks = [units.unpack(chunk) for chunk in table.column("data").chunks if len(chunk)]
+        before = np.cumsum([0, *(len(chunk) for chunk in table.column("data").chunks if len(chunk))])
+        row, offset, codes = (np.concatenate(c) for c in zip(*((r + b, o, c) for (r, o, c), b in zip(chunks, before))))
         grams, ids, starts = (table.column(c).to_numpy()[row] for c in ("gram", "id", "start"))
         order, repeats = units.compare(grams, codes, ids, starts + offset)
         found = np.sort(order[repeats])
@@ -164,13 +174,14 @@ def repeated_spans(docs: DataFrame, units: Units, name: str) -> DataFrame:
         return pa.table({"id": ids[found][first], "start": at[first], "end": at[last] + units.window})
 
     placed = docs.repartition("id")
-    differing = uses.where("not whole").groupBy("id").agg(F.collect_list(F.struct("at", "gram")).alias("anchors"))
+    differing = uses.where("not whole").groupBy("id").agg(F.collect_list(F.struct("at", "gram", "spread")).alias("anchors"))
     near = (
         placed.join(differing, "id")
         .mapInArrow(contexts, "part long, gram long, id long, start long, data binary")
         .groupBy("part")
         .applyInArrow(resolved, "id long, start long, end long")
     )
+    near = written(near, f"{name}_near")
     whole = uses.where("whole").select("id", F.greatest(F.col("at") - units.reach, F.lit(0)).alias("start"), (F.col("at") + units.window).alias("end"))
     spans = whole.unionAll(near).groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     return placed.join(spans, "id", "left")

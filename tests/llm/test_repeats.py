@@ -43,6 +43,7 @@ def test_bytes_match_brute_force(spark, rows, monkeypatch, size):
     monkeypatch.setattr(repeats, "ANCHORS_PER_RANGE", size)
     monkeypatch.setattr(repeats, "SAMPLE", 2)
     monkeypatch.setattr(repeats, "CONTEXTS_PER_GROUP", size)
+    monkeypatch.setattr(repeats, "CROWDED", size // 20)
     docs = {i: (t or "").encode() for i, t, _ in rows}
     want = brute(docs, 100, same_document=True)
     got = remove_repeated_bytes(spark.createDataFrame(rows, "doc_id long, text string, spans string")).collect()
@@ -57,6 +58,7 @@ def test_words_match_brute_force(spark, rows, monkeypatch, size):
     monkeypatch.setattr(repeats, "ANCHORS_PER_RANGE", size)
     monkeypatch.setattr(repeats, "SAMPLE", 2)
     monkeypatch.setattr(repeats, "CONTEXTS_PER_GROUP", size)
+    monkeypatch.setattr(repeats, "CROWDED", size // 20)
     docs = {i: (t or "").split() for i, t, _ in rows}
     want = brute(docs, 50, same_document=False)
     got = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string, spans string")).collect()
