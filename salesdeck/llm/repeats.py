@@ -34,7 +34,7 @@ from salesdeck.llm.tables import written
 SAMPLE = 32
 ANCHORS_PER_RANGE = 500_000
 CONTEXTS_PER_GROUP = 5_000
-#: A gram with more different contexts has its windows dealt out one by one.
+#: The windows around a gram with more different contexts are dealt out over several groups, of about so many contexts.
 CROWDED = 10_000
 #: Rows with contexts or windows that a worker gathers before it sends them on.
 ROWS_SENT = 20_000
@@ -130,13 +130,15 @@ def repeated_spans(docs: DataFrame, units: Units, name: str) -> DataFrame:
         new_gram = np.r_[True, grams[1:] != grams[:-1]]
         new_context = new_gram | np.r_[True, contexts[1:] != contexts[:-1]]
         group = np.cumsum(new_gram) - 1
-        different, is_hot = np.bincount(group, new_context)[group], np.isin(_token(grams), hot)
+        different, is_hot = np.bincount(group[new_context])[group], np.isin(_token(grams), hot)
         keep = repeats | is_hot | (different > 1)
-        spread = is_hot | (different > CROWDED)
+        # All tasks have to deal a hot gram's windows alike, so only what all know of it counts.
+        ranges = np.searchsorted(splitters, _token(grams), "right") - np.searchsorted(splitters, _token(grams), "left")
+        spread = np.where(is_hot, ranges * ANCHORS_PER_RANGE, different) // CROWDED
         return pa.table({"id": ids[keep], "at": at[keep], "gram": grams[keep], "whole": repeats[keep], "spread": spread[keep]})
 
     uses = docs.mapInArrow(sent, "part long, gram long, context long, id long, at long")
-    uses = written(uses.groupBy("part").applyInArrow(compared, "id long, at long, gram long, whole boolean, spread boolean"), name)
+    uses = written(uses.groupBy("part").applyInArrow(compared, "id long, at long, gram long, whole boolean, spread long"), name)
     groups = uses.where("not whole").count() // CONTEXTS_PER_GROUP + 1
 
     def placed_contexts(batch: pa.RecordBatch) -> Iterator[tuple]:
@@ -150,7 +152,7 @@ def repeated_spans(docs: DataFrame, units: Units, name: str) -> DataFrame:
                 if dealt:
                     for s in range(start, end - units.window + 1):
                         data = units.pack(text, rolling, s, s + units.window)
-                        yield zlib.crc32(data) % groups, g, i, s, data
+                        yield (g + zlib.crc32(data) % (dealt + 1)) % groups, g, i, s, data
                 else:
                     yield g % groups, g, i, start, units.pack(text, rolling, start, end)
 
@@ -166,12 +168,13 @@ def repeated_spans(docs: DataFrame, units: Units, name: str) -> DataFrame:
         row, offset, codes = (np.concatenate(c) for c in zip(*((r + b, o, c) for (r, o, c), b in zip(chunks, before))))
         grams, ids, starts = (table.column(c).to_numpy()[row] for c in ("gram", "id", "start"))
         order, repeats = units.compare(grams, codes, ids, starts + offset)
-        found = np.sort(order[repeats])
-        # All windows of a row hold its gram, so those that repeat make one stretch.
-        first = np.flatnonzero(np.r_[True, row[found][1:] != row[found][:-1]]) if len(found) else found
-        last = np.r_[first[1:], len(found)] - 1 if len(found) else found
-        at = (starts + offset)[found]
-        return pa.table({"id": ids[found][first], "start": at[first], "end": at[last] + units.window})
+        ids, at = ids[order[repeats]], (starts + offset)[order[repeats]]
+        by_place = np.lexsort((at, ids))
+        ids, at = ids[by_place], at[by_place]
+        # Windows of one document that overlap or meet make one stretch.
+        first = np.r_[True, (ids[1:] != ids[:-1]) | (at[1:] - at[:-1] > units.window)][: len(ids)]
+        last = np.r_[first[1:], True][: len(ids)]
+        return pa.table({"id": ids[first], "start": at[first], "end": at[last] + units.window})
 
     placed = docs.repartition("id")
     differing = uses.where("not whole").groupBy("id").agg(F.collect_list(F.struct("at", "gram", "spread")).alias("anchors"))
