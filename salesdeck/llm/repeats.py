@@ -18,7 +18,6 @@ dealt by their own codes, so that no task gets a whole hot group.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 from itertools import islice
 
@@ -149,23 +148,26 @@ def repeated_spans(docs: DataFrame, units: Units, name: str) -> DataFrame:
             spread = found.values.field("spread").to_pylist()
             for p, g, dealt in zip(at.tolist(), grams.tolist(), spread):
                 start, end = max(p - units.reach, 0), min(p + units.window, len(codes))
-                if dealt:
-                    for s in range(start, end - units.window + 1):
-                        data = units.pack(text, rolling, s, s + units.window)
-                        yield (g + zlib.crc32(data) % (dealt + 1)) % groups, g, i, s, data
-                else:
-                    yield g % groups, g, i, start, units.pack(text, rolling, start, end)
+                data, shares = units.pack(text, rolling, start, end), dealt + 1
+                windows = np.arange(start, end - units.window + 1)
+                mine = np.unique(rolling.spans(windows, windows + units.window) % np.uint64(shares)).tolist() if dealt else [0]
+                for share in mine:
+                    yield (g + share) % groups, g, i, start, share, shares, data
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = placed_contexts(batch)
             while part := list(islice(rows, ROWS_SENT)):
-                yield pa.record_batch([pa.array(c) for c in zip(*part)], ["part", "gram", "id", "start", "data"])
+                yield pa.record_batch([pa.array(c) for c in zip(*part)], ["part", "gram", "id", "start", "share", "shares", "data"])
 
     def resolved(table: pa.Table) -> pa.Table:
         chunks = [units.unpack(chunk) for chunk in table.column("data").chunks if len(chunk)]
         before = np.cumsum([0, *(len(chunk) for chunk in table.column("data").chunks if len(chunk))])
         row, offset, codes = (np.concatenate(c) for c in zip(*((r + b, o, c) for (r, o, c), b in zip(chunks, before))))
+        share, shares = (table.column(c).to_numpy().view(np.uint64) for c in ("share", "shares"))
+        if shares.max(initial=1) > 1:  # the other windows of these contexts are compared in other groups
+            mine = codes.view(np.uint64) % shares[row] == share[row]
+            row, offset, codes = row[mine], offset[mine], codes[mine]
         grams, ids, starts = (table.column(c).to_numpy()[row] for c in ("gram", "id", "start"))
         order, repeats = units.compare(grams, codes, ids, starts + offset)
         ids, at = ids[order[repeats]], (starts + offset)[order[repeats]]
@@ -180,7 +182,7 @@ def repeated_spans(docs: DataFrame, units: Units, name: str) -> DataFrame:
     differing = uses.where("not whole").groupBy("id").agg(F.collect_list(F.struct("at", "gram", "spread")).alias("anchors"))
     near = (
         placed.join(differing, "id")
-        .mapInArrow(contexts, "part long, gram long, id long, start long, data binary")
+        .mapInArrow(contexts, "part long, gram long, id long, start long, share long, shares long, data binary")
         .groupBy("part")
         .applyInArrow(resolved, "id long, start long, end long")
     )
