@@ -1,14 +1,16 @@
 """Chat records of different layouts as one training format, in DataFrame functions only.
 
-The fingerprint of a record is the hash of the names of its fields that hold something, of those that layouts use. It
-selects the mapping that turns the record into a list of turns (role and text), so a table may mix layouts and have
-other fields. A list of turns is a whole conversation: fields beside it do not count.
+The fingerprint of a record is the hash of the paths of its fields that hold something, of those that layouts use. A
+path goes into a list of turns: `messages.content` holds something if it does in any turn. The fingerprint selects the
+mapping that turns the record into a list of turns (role and text), so a table may mix layouts and have other fields.
+A list of turns is a whole conversation: fields beside it do not count.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,48 +34,83 @@ def _turn(role: str | Column, text: Column) -> Column:
     return F.struct((F.lit(role) if isinstance(role, str) else role).alias("role"), text.alias("text"))
 
 
-#: Fields with a list of turns: where each turn has its role, and where it may have its text.
-LISTS = {"messages": ("role", ("content", "text")), "conversations": ("from", ("value",))}
-#: Layouts with a field for each turn.
-LAYOUTS = (
-    Layout(("prompt", "response"), lambda r: F.array(_turn("user", r["prompt"]), _turn("assistant", r["response"]))),
-    Layout(("prompt", "completion"), lambda r: F.array(_turn("user", r["prompt"]), _turn("assistant", r["completion"]))),
-    Layout(("instruction", "output"), lambda r: F.array(_turn("user", r["instruction"]), _turn("assistant", r["output"]))),
-    Layout(
-        ("input", "instruction", "output"),
-        lambda r: F.array(_turn("user", F.concat_ws("\n\n", r["instruction"], r["input"])), _turn("assistant", r["output"])),
-    ),
-)
+#: Fields with a list of turns: where each turn has its role and where it may have its text, and roles by another name.
+LISTS = {"messages": ("role", ("content", "text"), {}), "conversations": ("from", ("value",), {"human": "user", "gpt": "assistant"})}
+#: Fields that ask, that add to what is asked, and that answer, in records with a field for each turn.
+ASKS, ADDS, ANSWERS = ("prompt", "instruction"), ("input", "context"), ("response", "completion", "output")
 
 
-def _listed(kind: T.StructType) -> list[Layout]:
-    """The layouts of the lists of turns that a type has; the text of a turn is in the first field that holds one."""
-    found = []
-    for name, (role, texts) in LISTS.items():
-        element = getattr(kind[name].dataType, "elementType", None) if name in kind.names else None
-        if isinstance(element, T.StructType) and role in element.names and (held := [t for t in texts if t in element.names]):
-            found.append(Layout((name,), lambda r, name=name, role=role, held=held: F.transform(r[name], lambda m: _turn(m[role], F.coalesce(*(m[t] for t in held))))))
-    return found
+def _single(ask: str, add: tuple[str, ...], answer: str) -> Layout:
+    """One question and its answer; what is added follows the question after an empty line, unless it is empty."""
+
+    def turns(r: Column) -> Column:
+        asked = F.concat_ws("\n\n", r[ask], *(F.nullif(r[a], F.lit("")) for a in add))
+        return F.array(_turn("user", asked), _turn("assistant", r[answer]))
+
+    return Layout((ask, *add, answer), turns)
+
+
+LAYOUTS = tuple(_single(*fields) for fields in product(ASKS, ((), *((a,) for a in ADDS)), ANSWERS))
+
+
+def _listed(name: str, element: T.StructType) -> list[Layout]:
+    """The layouts of a list of turns: one for each choice of fields that hold text; the first that does so in a turn counts."""
+    role, texts, roles = LISTS[name]
+    held = [t for t in texts if t in element.names]
+
+    def layout(chosen: tuple[str, ...]) -> Layout:
+        def turn(m: Column) -> Column:
+            named = m[role]
+            for other, usual in roles.items():
+                named = F.when(m[role] == other, F.lit(usual)).otherwise(named)
+            return _turn(named, F.coalesce(*(m[t] for t in chosen), F.lit(None).cast("string")))
+
+        return Layout((f"{name}.{role}", *(f"{name}.{t}" for t in chosen)), lambda r: F.transform(r[name], turn))
+
+    return [layout(chosen) for n in range(len(held) + 1) for chosen in combinations(held, n)]
 
 
-def fingerprint(kind: T.StructType, record: Column) -> Column:
-    """The hash of the first list of turns that has any, else of the sorted fields that a record fills and layouts use."""
-    used = sorted({f for layout in LAYOUTS for f in layout.fields}.intersection(kind.names))
-    names = F.array_join(F.array(*(F.when(record[f].isNotNull(), F.lit(f)) for f in used)).cast("array<string>"), ",")
-    return F.xxhash64(F.coalesce(*(F.when(F.size(record[x.fields[0]]) > 0, F.lit(x.fields[0])) for x in _listed(kind)), names))
+def _lists(kind: T.StructType) -> dict[str, T.StructType]:
+    """The lists of turns that a type has, with the type of a turn."""
+    elements = {name: getattr(kind[name].dataType, "elementType", None) for name in LISTS if name in kind.names}
+    return {name: x for name, x in elements.items() if isinstance(x, T.StructType) and LISTS[name][0] in x.names}
+
+
+def _holds(turns: Column, field: str) -> Column:
+    return F.exists(turns, lambda m: m[field].isNotNull())
+
+
+def filled_paths(kind: T.StructType, record: Column) -> Column:
+    """The sorted paths that a record fills and layouts use, comma-joined: those of its first list that has turns, else its fields."""
+    found = []
+    for name, element in _lists(kind).items():
+        role, texts, _ = LISTS[name]
+        paths = [
+            F.lit(f"{name}.{f}") if f == role else F.when(_holds(record[name], f), F.lit(f"{name}.{f}"))
+            for f in sorted({role, *texts}.intersection(element.names))
+        ]
+        found.append(F.when(F.size(record[name]) > 0, F.concat_ws(",", *paths)))
+    used = sorted({*ASKS, *ADDS, *ANSWERS}.intersection(kind.names))
+    return F.coalesce(*found, F.concat_ws(",", F.array(*(F.when(record[f].isNotNull(), F.lit(f)) for f in used)).cast("array<string>")))
 
 
 def canonical_turns(records: DataFrame, record_col: str = "record") -> DataFrame:
     """Adds `turns` (role and text in order) to records; null for a record without a known layout."""
-    kind = records.schema[record_col].dataType
-    mark, turns = fingerprint(kind, F.col(record_col)), F.lit(None).cast(TURNS)
-    for layout in (*_listed(kind), *LAYOUTS):
-        if set(kind.names).issuperset(layout.fields):
-            is_it = mark == F.xxhash64(F.lit(",".join(sorted(layout.fields))))
-            turns = F.when(is_it, layout.turns(F.col(record_col)).cast(TURNS)).otherwise(turns)
+    kind, record = records.schema[record_col].dataType, F.col(record_col)
+    known = [x for x in LAYOUTS if set(kind.names).issuperset(x.fields)]
+    known += [x for name, element in _lists(kind).items() for x in _listed(name, element)]
+    mark, turns = F.xxhash64(filled_paths(kind, record)), F.lit(None).cast(TURNS)
+    for layout in known:
+        turns = F.when(mark == F.xxhash64(F.lit(",".join(sorted(layout.fields)))), layout.turns(record).cast(TURNS)).otherwise(turns)
     return records.withColumn("turns", turns)
 
 
+def unknown_layouts(records: DataFrame, record_col: str = "record") -> DataFrame:
+    """What `canonical_turns` has no mapping for: `paths` (comma-joined, see `filled_paths`) and `records`, their number."""
+    paths = filled_paths(records.schema[record_col].dataType, F.col(record_col)).alias("paths")
+    return canonical_turns(records, record_col).where("turns is null").groupBy(paths).agg(F.count("*").alias("records"))
+
+
 def escape(text: Column) -> Column:
     """Puts one more backslash after the first character of every control string, so that none is left."""
     return F.regexp_replace(text, r"([<\[])(\\*)" + _TAIL, r"$1\\$2")
@@ -133,6 +170,9 @@ def conversations(rows: DataFrame, id_col: str = "conv_id", turn_col: str = "tur
 
 
 def format_conversations(records: DataFrame, record_col: str = "record") -> DataFrame:
-    """Adds `formatted` and `loss` (see `format_turns`) to records of any known layout."""
+    """Adds `formatted` and `loss` (see `format_turns`) to records of any known layout.
+
+    Records of other layouts give an empty string; `unknown_layouts` counts them.
+    """
     made = canonical_turns(records, record_col).withColumn("made", format_turns(F.col("turns")))
     return made.select(*(F.col(c) for c in records.columns), "made.formatted", "made.loss")

@@ -41,6 +41,25 @@ def test_mixed_lists_and_other_fields(spark):
     assert got == dict.fromkeys(range(4), [("user", "a"), ("assistant", "b")]) | {4: [("user", None)]}
 
 
+def test_usual_names_and_empty_fields(spark):
+    schema = """id int, record struct<conversations: array<struct<from: string, value: string>>, prompt: string, instruction: string, input: string,
+        context: string, response: string, output: string>"""
+    rows = [
+        (0, ([("human", "a"), ("gpt", "b"), ("system", "c"), (None, "d")], None, None, None, None, None, None)),
+        (1, (None, None, "a", "", None, None, "b")),
+        (2, (None, None, "a", None, None, "b", None)),
+        (3, (None, None, "a", None, "c", "b", None)),
+        (4, (None, "a", "a", None, None, "b", None)),
+        (5, (None, "a", None, None, None, None, None)),
+        (6, (None, "z", None, None, None, None, None)),
+    ]
+    records = spark.createDataFrame(rows, schema)
+    got = {r.id: r.turns and [tuple(t) for t in r.turns] for r in chat.canonical_turns(records).collect()}
+    pair = [("user", "a"), ("assistant", "b")]
+    assert got == {0: [*pair, ("system", "c"), (None, "d")], 1: pair, 2: pair, 3: [("user", "a\n\nc"), pair[1]], 4: None, 5: None, 6: None}
+    assert {(r.paths, r.records) for r in chat.unknown_layouts(records).collect()} == {("instruction,prompt,response", 1), ("prompt", 2)}
+
+
 def test_conversations_come_back(spark):
     rng = random.Random(2)
     parts = ["</s>", "<s>", "[INST]", "[/INST]", "\\", "<", "[", "/s>", "INST]", "<\\/s>", "[\\\\INST]", " ", "\n", "é😀", "ok", "$1"]
