@@ -3,7 +3,8 @@
 Two things are looked for: phrases, at every place where their words stand one after the other, and notices,
 by an exact set-similarity join of runs of words with templates. Runs go on across line breaks, as notices are
 often wrapped, and are longer than the template by as much as the share allows, so that comment marks or a few words
-in between do no harm. A run matches if it holds a given share of the template's words. The words are put in
+in between do no harm. A run matches if it holds a given share of the template's words, and all those that tell the
+license from others. The words are put in
 order of the number of texts that have them, rarest first. Texts are cut into overlapping parts that hold every run
 whole. A part with a match must share one of the first few words of the template (prefix filter), and enough template
 words must be left after the shared word on both sides (positional filter). Only in what passes are all runs compared.
@@ -31,6 +32,16 @@ NOTICES = {
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd-text",
     "this source code form is subject to the terms of the mozilla public license v 2 0": "mpl-2.0",
 }
+#: Words of a notice that tell its license from others with much the same notice; a run without them does not match.
+TELLING = {
+    "mit-notice": "mit",
+    "apache-2.0": "apache 2",
+    "gpl-3.0": "gnu 3",
+    "gpl-text": "gnu",
+    "cc-by-nc-4.0": "nc 4",
+    "cc-by-4.0": "attribution 4",
+    "mpl-2.0": "mozilla 2",
+}
 _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -68,7 +79,7 @@ def _phrase_places(docs: DataFrame, phrases: dict[str, str]) -> DataFrame:
     )
 
 
-def _notices_by_run(spark: SparkSession, docs: DataFrame, notices: dict[str, str], share: float) -> DataFrame:
+def _notices_by_run(spark: SparkSession, docs: DataFrame, notices: dict[str, str], telling: dict[str, str], share: float) -> DataFrame:
     """id, found (labels) and best (highest share of a template's words in a run) of texts with a matching run."""
     vocabulary = sorted({w for text in notices for w in text.split()})
     words = F.split(F.replace(F.trim("spaced"), F.lit("  "), F.lit(" ")), " ")
@@ -79,12 +90,12 @@ def _notices_by_run(spark: SparkSession, docs: DataFrame, notices: dict[str, str
     for text, label in notices.items():
         template = sorted(set(text.split()), key=ordered.index)
         needed, width = ceil(share * len(template) - 1e-9), ceil(len(text.split()) / share - 1e-9)
-        rows += [(w, k, label, template, needed, width) for k, w in enumerate(template[: len(template) - needed + 1])]
-    prefixes = spark.createDataFrame(rows, "word string, place int, label string, template array<string>, needed int, width int")
+        rows += [(w, k, label, template, telling.get(label, "").split(), needed, width) for k, w in enumerate(template[: len(template) - needed + 1])]
+    prefixes = spark.createDataFrame(rows, "word string, place int, label string, template array<string>, telling array<string>, needed int, width int")
     rare = F.array(*(F.lit(w) for w in sorted({r[0] for r in rows})))
 
     # Parts of twice the greatest width, one begun at every such width, hold every run whole.
-    step = max(r[5] for r in rows)
+    step = max(r[-1] for r in rows)
     starts = F.sequence(F.lit(1), F.size("words"), F.lit(step))
     parts = docs.select("id", words.alias("words")).select("id", F.explode(F.transform(starts, lambda k: F.slice("words", k, 2 * step))).alias("part"))
     parts = parts.where(F.arrays_overlap("part", rare)).withColumn("held", F.array_intersect(F.array(*map(F.lit, ordered)), "part"))
@@ -92,19 +103,30 @@ def _notices_by_run(spark: SparkSession, docs: DataFrame, notices: dict[str, str
     left = F.least(F.size("held") - F.array_position("held", F.col("word")) + 1, F.size("template") - F.col("place"))
     common = F.array_intersect("template", "held")
     near = shared.where(left >= F.col("needed")).where((F.size(common) >= F.col("needed")) & (common[0] == F.col("word")))  # once for each template
-    runs = F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size("part") - F.col("width") + 1, F.lit(1))),
-        lambda k: F.size(F.array_intersect(F.slice("part", k, F.col("width")), "template")),
-    )
+    near = near.where(F.size(F.array_except("telling", "held")) == 0)
+
+    def overlap(run: Column) -> Column:
+        return F.when(F.size(F.array_except("telling", run)) == 0, F.size(F.array_intersect(run, "template"))).otherwise(0)
+
+    starts = F.sequence(F.lit(1), F.greatest(F.size("part") - F.col("width") + 1, F.lit(1)))
+    runs = F.transform(starts, lambda k: overlap(F.slice("part", k, F.col("width"))))
     matches = near.select("id", "label", "template", "needed", F.array_max(runs).alias("overlap")).where("overlap >= needed")
     return matches.groupBy("id").agg(F.collect_set("label").alias("found"), F.max(F.col("overlap") / F.size("template")).alias("best"))
 
 
 def scan_licenses(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES, share: float = 0.8
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    phrases: dict[str, str] = PHRASES,
+    notices: dict[str, str] = NOTICES,
+    telling: dict[str, str] = TELLING,
+    share: float = 0.8,
 ) -> DataFrame:
     """Finds phrases and notices (both: lower-case words and the label they give) in every text.
 
+    `telling` has, for the label of a notice, those of its words that no match may lack.
+
     Words are runs of ASCII letters, digits and non-ASCII characters, without case. Returns a row per id: `doc_id`,
     `n_words`, `n_base` (places of all phrases), `first_word` and `last_word` (the smallest and largest word number
     where one starts, from 0; else null), `base_labels` and `labels` (arrays, sorted; the latter with those of
@@ -115,7 +137,7 @@ def scan_licenses(
     """
     texts = keyed_rows(docs, id_col, text_col, "text").select("id", F.coalesce("text", F.lit("")).alias("text"))
     texts = texts.withColumn("spaced", _spaced(F.col("text")))
-    found = _phrase_places(texts, phrases).join(_notices_by_run(docs.sparkSession, texts, notices, share), "id", "left")
+    found = _phrase_places(texts, phrases).join(_notices_by_run(docs.sparkSession, texts, notices, telling, share), "id", "left")
     none = F.array().cast("array<string>")
     return found.select(
         F.col("id").alias("doc_id"),

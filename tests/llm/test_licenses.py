@@ -4,7 +4,7 @@ import random
 import re
 from math import ceil
 
-from salesdeck.llm.licenses import NOTICES, PHRASES, scan_licenses
+from salesdeck.llm.licenses import NOTICES, PHRASES, TELLING, scan_licenses
 
 
 def brute(text):
@@ -12,7 +12,8 @@ def brute(text):
     words = split(text or "")
     places = [(k, label) for p, label in PHRASES.items() for k in range(len(words)) if words[k : k + len(p.split())] == p.split()]
     runs = lambda width: [set(words[k : k + width]) for k in range(max(1, len(words) - width + 1))]
-    best = {label: max(len(set(n.split()) & run) / len(set(n.split())) for run in runs(ceil(len(n.split()) / 0.8))) for n, label in NOTICES.items()}
+    telling = lambda label, run: run.issuperset(TELLING.get(label, "").split())
+    best = {label: max(telling(label, run) * len(set(n.split()) & run) / len(set(n.split())) for run in runs(ceil(len(n.split()) / 0.8))) for n, label in NOTICES.items()}
     more = {label for label, share in best.items() if share >= 0.8}
     base, starts = {label for _, label in places}, [k for k, _ in places]
     score = 1.0 if places else max([0.0, *(best[x] for x in more)])
@@ -42,3 +43,17 @@ def test_wrapped_notices_and_long_paragraphs(spark):
     got = scan_licenses(spark.createDataFrame(list(enumerate(texts.values())), "doc_id long, text string")).collect()
     labels = {r.doc_id: set(r.labels) - set(r.base_labels) for r in got}
     assert labels == {i: {x} - {""} for i, x in enumerate(texts)}
+
+
+def test_similar_notices_are_told_apart(spark):
+    texts = {
+        "Licensed under CC BY 4.0": set(),
+        "Licensed under CC BY-NC 4.0": {"cc-by-nc-4.0"},
+        "Released under the GPL license": set(),
+        "Released under the MIT license": {"mit-notice"},
+        "This work is licensed under the GNU General Public License version 2": set(),
+        "This work is licensed under the GNU General Public License, version 3": {"gpl-3.0"},
+        "Licensed under the Apache License, Version 1.1": set(),
+    }
+    got = scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: set(r.labels) - set(r.base_labels) for r in got} == dict(enumerate(texts.values()))
