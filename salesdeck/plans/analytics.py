@@ -28,6 +28,7 @@ from salesdeck.plans.customers import (
 from salesdeck.plans.dimensions import code_names, products
 from salesdeck.plans.kpis import calendar_days, online_monthly, zero_count, zero_money
 from salesdeck.plans.sales import ACTIVE_YEARS, LINES_AFTER, experience_sales, sale_lines, sales_headers
+from salesdeck.plans.sketches import buyer_sketches, estimated_buyers
 from salesdeck.sources.tables import Sources
 
 WINDOW_FIRST = dt.date(2025, 1, 1)
@@ -39,14 +40,9 @@ def _months(src: Sources, first=WINDOW_FIRST, last=WINDOW_LAST) -> DataFrame:
     return month_spine(src.spark, first, last)
 
 
-def approx_distinct_buyers_monthly(src: Sources, years=ACTIVE_YEARS, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct buying customers per month (HyperLogLog++, ``rsd`` relative error)."""
-    monthly = (
-        facts.customer_totals(src, years, by=[month_start("fecha_venta").alias("mes")], where=F.col("idcliente_full").isNotNull())
-        .groupBy("mes")
-        .agg(F.approx_count_distinct("idcliente_full", rsd).cast("double").alias("compradores_aprox"))
-    )
-    return fill_on_spine(_months(src), monthly, ["mes"], {"compradores_aprox": F.lit(0.0)})
+def approx_distinct_buyers_monthly(src: Sources, years=ACTIVE_YEARS) -> DataFrame:
+    """Estimated distinct buying customers per month, from sketches (see ``sketches``) of about 0.8 % relative error."""
+    return fill_on_spine(_months(src), estimated_buyers(buyer_sketches(src, years)), ["mes"], {"compradores_aprox": F.lit(0.0)})
 
 
 def approx_ticket_quantiles(

@@ -103,6 +103,11 @@ def _customers_of(src: Sources, channels: Iterable[str]) -> DataFrame:
     return bounded_broadcast(pairs.select(F.col("idcliente").alias("idcliente_full"), "idsucursal"))
 
 
+def outside_channels(rows: DataFrame, src: Sources, channels: Iterable[str]) -> DataFrame:
+    """Rows of ``ventas`` but those of the given channels, which have only a few customers; nothing is shuffled."""
+    return rows.join(_customers_of(src, channels), ["idcliente_full", "idsucursal"], "left_anti")
+
+
 def lines(
     src: Sources,
     after=LINES_AFTER,
