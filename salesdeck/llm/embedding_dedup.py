@@ -4,19 +4,22 @@ On the unit sphere, a cosine of at least t means a distance of at most eps = sqr
 onto their principal axes, a grid of cells with side eps is laid over the leading ones, and all vectors are
 sorted by their cells. The sorted sequence is cut into blocks. Only blocks whose bounds lie within eps are
 joined, and a join halves its two intervals again and again, skipping the halves that lie too far apart.
+Tasks read the blocks that they join from the shared files, so that no block is copied for each of its partners.
 
-Equal vectors are joined once, as one vector with a weight. A block join returns one row per vector at most
+Equal vectors are joined once, as one vector with a weight. A task returns one row per vector at most
 (how many vectors it is linked with, and the smallest one that it reaches), never the pairs themselves.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from salesdeck.llm.components import connected_components, merge_labels
 from salesdeck.llm.tables import keyed_rows, written
@@ -25,9 +28,12 @@ from salesdeck.llm.vectors import matrix, usable_vectors
 AXES = 8
 BLOCK = 2_048
 LEAF = 256
+#: Links that a task gathers before it combines them.
+LINKS_HELD = 1_000_000
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
+    vectors = vectors.astype(np.float64)
     vectors = vectors / np.abs(vectors).max(1, keepdims=True)  # no square overflows or vanishes
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
@@ -68,20 +74,28 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     repeated ids: see `tables.keyed_rows`.
     """
     eps = (2 - 2 * threshold) ** 0.5 + 1e-9
+    single = isinstance(vectors.schema[vector_col].dataType.elementType, T.FloatType)
+    kind, number = ("array<float>", np.float32) if single else ("array<double>", np.float64)
     usable = usable_vectors(vectors, id_col, vector_col).where(F.exists("vector", lambda x: x != 0))
-    rows = written(usable, "near_vectors")
-    distinct = written(rows.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("weight")), "distinct_vectors")
+    usable = usable.select("id", F.col("vector").cast(kind).alias("vector"))
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = [hashlib.sha256(v).digest() for v in matrix(batch.column("vector"))]
+            yield pa.record_batch([batch.column("id"), pa.array(keys, pa.binary())], ["id", "key"])
+
+    # Equal vectors are found by their digests, so that the vectors themselves are shuffled as seldom as possible.
+    keys = written(usable.mapInArrow(digests, "id long, key binary"), "vector_keys")
+    copies = written(keys.groupBy("key").agg(F.min("id").alias("id"), F.count("*").alias("weight")), "vector_copies")
+    distinct = written(usable.join(copies.select("id", "weight"), "id"), "distinct_vectors")
     axes = _principal_axes(distinct)
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                unit = _unit(matrix(batch.column("vector")))
-                cells = np.floor(unit @ axes / eps).astype(np.int64)
-                flat = pa.array(unit.ravel())
-                unit = pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, unit.shape[1], dtype=np.int32), flat)
+                cells = np.floor(_unit(matrix(batch.column("vector"))) @ axes / eps).astype(np.int64)
                 cells = pa.ListArray.from_arrays(np.arange(0, cells.size + 1, cells.shape[1], dtype=np.int32), pa.array(cells.ravel()))
-                yield pa.record_batch([batch.column("id"), batch.column("weight"), unit, cells], ["id", "weight", "unit", "cells"])
+                yield pa.record_batch([batch.column("id"), batch.column("weight"), batch.column("vector"), cells], ["id", "weight", "vector", "cells"])
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Cuts a sorted partition into blocks; the first id names a block."""
@@ -91,44 +105,58 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
             table = pa.Table.from_batches(rest) if rest else None
             while table is not None and len(table) and (len(table) >= BLOCK or batch is None):
                 now, table = table.slice(0, BLOCK), table.slice(BLOCK)
-                unit = matrix(now.column("unit"))
-                at = unit @ axes
-                values = now.column("id")[0].as_py(), now.column("id").to_numpy().tobytes(), now.column("weight").to_numpy().tobytes(), unit.tobytes(), at.min(0).tolist(), at.max(0).tolist()
-                yield pa.record_batch([pa.array([v]) for v in values], ["block", "ids", "weights", "units", "low", "high"])
+                held = matrix(now.column("vector"))
+                at = _unit(held) @ axes
+                values = now.column("id")[0].as_py(), now.column("id").to_numpy().tobytes(), now.column("weight").to_numpy().tobytes(), held.tobytes(), at.min(0).tolist(), at.max(0).tolist()
+                yield pa.record_batch([pa.array([v]) for v in values], ["block", "ids", "weights", "vectors", "low", "high"])
             rest = table.to_batches() if table is not None else []
 
     parts = distinct.count() // (4 * BLOCK) + 1
-    ordered = distinct.mapInArrow(placed, "id long, weight long, unit array<double>, cells array<long>").repartitionByRange(parts, "cells", "id").sortWithinPartitions("cells", "id")
-    kept = written(ordered.mapInArrow(blocks, "block long, ids binary, weights binary, units binary, low array<double>, high array<double>"), "vector_blocks")
+    ordered = distinct.mapInArrow(placed, f"id long, weight long, vector {kind}, cells array<long>").repartitionByRange(parts, "cells", "id").sortWithinPartitions("cells", "id")
+    kept = written(ordered.mapInArrow(blocks, "block long, ids binary, weights binary, vectors binary, low array<double>, high array<double>"), "vector_blocks")
 
-    # Blocks can be near only if they share a cell of the first axis, widened by one; each block spans few of them.
-    bounds = kept.select("block", "low", "high", F.explode(F.sequence(F.floor(F.col("low")[0] / eps), F.floor(F.col("high")[0] / eps) + 1)).alias("cell"))
-    one, two = bounds.alias("one"), bounds.alias("two")
-    apart = F.aggregate(F.zip_with(F.arrays_zip("one.low", "one.high"), F.arrays_zip("two.low", "two.high"), lambda a, b: F.greatest(F.lit(0.0), a.low - b.high, b.low - a.high)), F.lit(0.0), lambda t, x: t + x * x)
-    pairs = one.join(two, F.expr("one.cell = two.cell and one.block <= two.block")).where(apart <= eps * eps).select(F.col("one.block").alias("a"), F.col("two.block").alias("b")).distinct()
-    sides = [kept.select(F.col("block").alias(k), *(F.col(c).alias(f"{c}_{k}") for c in ("ids", "weights", "units"))) for k in "ab"]
+    sides = [kept.select(*(F.col(c).alias(f"{c}_{k}") for c in kept.columns)) for k in "ab"]
+    apart = F.aggregate(F.zip_with(F.arrays_zip("low_a", "high_a"), F.arrays_zip("low_b", "high_b"), lambda a, b: F.greatest(F.lit(0.0), a["low_a"] - b["high_b"], b["low_b"] - a["high_a"])), F.lit(0.0), lambda t, x: t + x * x)
 
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: list[pa.RecordBatch] = []
         for batch in batches:
             for row in batch.to_pylist():
-                yield _joined(row, axes, eps, threshold)
-
-    met = pairs.repartition("a", "b").join(sides[0], "a").join(sides[1], "b").mapInArrow(joined, "id long, n_links long, least long")
-    met = written(met, "vector_links")
+                found.append(_joined(row, number, axes, eps, threshold))
+                if sum(map(len, found)) > LINKS_HELD:
+                    yield _combined(found)
+                    found = []
+        if found:
+            yield _combined(found)
+
+    # A nested loop reads blocks again for other partners. A join by key would write each of them to disk once per partner.
+    near = sides[0].hint("shuffle_replicate_nl").join(sides[1], (F.col("block_a") <= F.col("block_b")) & (apart <= eps * eps))
+    near = near.select(*(f"{c}_{k}" for c in ("block", "ids", "weights", "vectors") for k in "ab"))
+    met = written(near.mapInArrow(joined, "id long, n_links long, least long"), "vector_links", rows_at_once=4)
     groups = connected_components(met.select(F.col("id").alias("a"), F.col("least").alias("b")))
-    linked = distinct.join(met.groupBy("id").agg(F.sum("n_links").alias("n")), "id", "left").join(groups, "id", "left")
-    linked = linked.select("vector", (F.coalesce("n", F.lit(0)) + F.col("weight") - 1).alias("n_links"), F.coalesce("component_id", "id").alias("component_id"))
-    found = rows.join(linked, "vector").select("id", "n_links", "component_id")
+    linked = copies.join(met.groupBy("id").agg(F.sum("n_links").alias("n")), "id", "left").join(groups, "id", "left")
+    linked = linked.select("key", (F.coalesce("n", F.lit(0)) + F.col("weight") - 1).alias("n_links"), F.coalesce("component_id", "id").alias("component_id"))
+    found = keys.join(linked, "key").select("id", "n_links", "component_id")
     everything = keyed_rows(vectors, id_col, vector_col, "vector").select("id")
     return everything.join(found, "id", "left").select(F.col("id").alias("vec_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "id").alias("component_id"))
 
 
-def _joined(row: dict, axes: np.ndarray, eps: float, threshold: float) -> pa.RecordBatch:
+def _combined(found: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """The links of several joins with one row per vector: the sum of its links and the smallest id reached over all of them."""
+    ids, links, least = (np.concatenate([x.column(c).to_numpy() for x in found]) for c in ("id", "n_links", "least"))
+    known, place = np.unique(np.r_[ids, least], return_inverse=True)
+    labels = merge_labels(np.arange(len(known)), place[: len(ids)], place[len(ids) :])
+    total = np.zeros(len(known), np.int64)
+    np.add.at(total, place[: len(ids)], links)
+    return pa.record_batch({"id": known, "n_links": total, "least": known[labels]})
+
+
+def _joined(row: dict, number: type, axes: np.ndarray, eps: float, threshold: float) -> pa.RecordBatch:
     """Links between two blocks, or within one: per vector, the weight of its links and the smallest id it reaches."""
-    same = row["a"] == row["b"]
+    same = row["block_a"] == row["block_b"]
     ids_a, ids_b = (np.frombuffer(row[f"ids_{k}"], np.int64) for k in "ab")
     weight_a, weight_b = (np.frombuffer(row[f"weights_{k}"], np.int64) for k in "ab")
-    unit_a, unit_b = (np.frombuffer(row[f"units_{k}"], np.float64).reshape(-1, len(axes)) for k in "ab")
+    unit_a, unit_b = (_unit(np.frombuffer(row[f"vectors_{k}"], number).reshape(-1, len(axes))) for k in "ab")
     at_a, at_b = unit_a @ axes, unit_b @ axes
     short_a, short_b = unit_a.astype(np.float32), unit_b.astype(np.float32)
     links_a, links_b = np.zeros(len(ids_a), np.int64), np.zeros(len(ids_b), np.int64)

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesdeck.llm import embedding_dedup, top_k
+from salesdeck.llm.tables import written
 from salesdeck.llm.vectors import whole_numbers
 
 SCHEMA = "vec_id long, embedding array<float>, rank string"
@@ -59,6 +60,21 @@ def test_near_vectors_match_brute_force(spark, rows, monkeypatch, block):
     assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {i: (len(links.get(i, ())), least[i]) for i in least}
 
 
+def test_blocks_are_not_copied_for_each_partner(spark, monkeypatch):
+    """What is written grows with the vectors, not with the pairs of blocks that are compared."""
+    monkeypatch.setattr(embedding_dedup, "BLOCK", 10)
+    joins = []
+
+    def seen(df, name, **options):
+        joins.extend([df._jdf.queryExecution().executedPlan().toString()] if name == "vector_links" else [])
+        return written(df, name, **options)
+
+    monkeypatch.setattr(embedding_dedup, "written", seen)
+    vectors = np.random.default_rng(1).normal(size=(200, 12)).tolist()
+    assert embedding_dedup.near_vectors(spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")).count() == 200
+    assert len(joins) == 1 and "CartesianProduct" in joins[0] and "Exchange" not in joins[0]
+
+
 def test_no_vectors(spark):
     assert embedding_dedup.near_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
     assert embedding_dedup.near_vectors(spark.createDataFrame([(1, None, "")], SCHEMA)).collect()[0][:] == (1, 0, 1)
