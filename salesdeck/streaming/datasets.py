@@ -9,13 +9,15 @@ dataset of the same name over the same rows.
 Late data is never dropped: none of these queries sets a watermark, because
 a sale may be entered months after its date and a line may arrive long
 before its ticket. The state therefore holds one entry per key of an
-aggregation and every row of a stream join, matched or not; on a cluster use the RocksDB state store
+aggregation and, for sales headers, every experience line and ticket; on a cluster use the RocksDB state store
 (``spark.sql.streaming.stateStore.providerClass``) so that state lives on
-local disk and in checkpoints rather than in executor memory.
+local disk and in checkpoints rather than in executor memory. Retail lines need no state: what has
+arrived is kept in files, and every batch joins them.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +31,7 @@ from salesdeck.plans.dimensions import experience_products, products
 from salesdeck.plans.sales import ACTIVE_YEARS, HEADER_COLUMNS, LINE_COLUMNS, LINES_AFTER, named_sales
 from salesdeck.sources.schemas import SOURCE_SCHEMAS
 from salesdeck.sources.tables import Sources
-from salesdeck.streaming.sinks import KeyedChangeLog
+from salesdeck.streaming.sinks import BatchTables, KeyedChangeLog
 
 TS = T.TimestampNTZType()
 MONEY = T.DecimalType(18, 2)
@@ -247,38 +249,61 @@ def sales_headers_result(spark: SparkSession, out: str) -> DataFrame:
 # Retail lines.
 
 
+_TYPES = {
+    "id": T.LongType(), "idventa": T.LongType(), "id_salon": T.LongType(), "id_distribuidor": T.LongType(), "idcliente_full": T.LongType(),
+    "fecha_venta": T.DateType(), "idsucursal": T.IntegerType(), "cuenta": T.BooleanType(), "completa": T.BooleanType(),
+    "idventa_menudeo": T.LongType(), "idcatalogo": T.LongType(), "idpromocion": T.LongType(), "idoferta": T.LongType(),
+    "cantidad": T.IntegerType(), "precio_unitario_publico": MONEY, "importe_precio_publico": MONEY,
+}  # all others are text
+
+
+def _fields(*names: str) -> T.StructType:
+    return T.StructType([T.StructField(n, _TYPES.get(n, T.StringType())) for n in names])
+
+
+LINE_FIELDS = ("idventa_menudeo", "idcatalogo", "idpromocion", "idoferta", "cantidad", "precio_unitario_publico", "importe_precio_publico")
+ARRIVED = _fields("tabla", "id", "idventa", "id_salon", "fecha_venta", "cuenta", "idsucursal", "idcliente_full", "status_venta", *LINE_FIELDS)
+MATCHED = _fields(*LINE_COLUMNS, "completa")
+
+
 def retail_lines_stream(
     streams: Mapping[str, DataFrame], static: Sources, out: str, after=LINES_AFTER, available_now: bool = True
 ) -> StreamingQuery:
     """Keep the retail lines dataset current as lines, tickets and sales arrive in any order.
 
-    Stream-stream inner joins hold each line until its ticket and its sale
-    have arrived; products and distributor names are static lookups. The
-    output is an append-only file sink, exactly once across restarts.
+    Every batch joins its lines, and those still waiting, with all tickets and sales so far. Lines whose ticket and sale
+    are there are done with; the others wait in the batch's files for the next one. A repeated batch replaces its first
+    attempt, so restarts neither lose nor repeat rows. Products and distributor names are static lookups.
     """
-    sales = named_sales(static, streams["ventas"].where(after_date("fecha_venta", after))).select(
-        F.col("id").alias("idventa"),
-        F.to_date("fecha_venta").alias("fecha_venta"),
-        "idsucursal",
-        F.col("idcliente_full").alias("id_distribuidor"),
-        F.col("status").alias("status_venta"),
-        "nombre_distribuidor",
-    )
-    tickets = streams["ventas_menudeo"].select(
-        F.col("id").alias("_ticket_id"), F.col("idventa").alias("_ticket_sale"), F.col("idcliente_full").alias("id_salon")
-    )
-    # Lines are by far the most rows: joined last, they are kept in the state of one join only.
-    ticket_sales = tickets.join(sales, F.col("_ticket_sale") == F.col("idventa"), "inner")
-    lines = (
-        streams["detalle_venta_menudeo"]
-        .join(ticket_sales, F.col("idventa_menudeo") == F.col("_ticket_id"), "inner")
-        .withColumnRenamed("precio_unitario", "precio_unitario_publico")
-        .withColumnRenamed("importe", "importe_precio_publico")
-        .join(products(static), "idcatalogo", "left")
-        .select(*LINE_COLUMNS)
+    sales = streams["ventas"].select(
+        F.lit("ventas").alias("tabla"), "id", F.to_date("fecha_venta").alias("fecha_venta"), F.coalesce(after_date("fecha_venta", after), F.lit(False)).alias("cuenta"),
+        "idsucursal", "idcliente_full", F.col("status").alias("status_venta"),
     )
-    return _start(lines, f"{out}/checkpoint", available_now, "append", sink_path=f"{out}/lines")
+    tickets = streams["ventas_menudeo"].select(F.lit("ventas_menudeo").alias("tabla"), "id", "idventa", F.col("idcliente_full").alias("id_salon"))
+    lines = streams["detalle_venta_menudeo"].where(F.col("idventa_menudeo").isNotNull())
+    lines = lines.withColumnsRenamed({"precio_unitario": "precio_unitario_publico", "importe": "importe_precio_publico"}).select(F.lit("detalle_venta_menudeo").alias("tabla"), *LINE_FIELDS)
+    arriving = sales.unionByName(tickets, True).unionByName(lines, True).select(*[F.col(f.name).cast(f.dataType) for f in ARRIVED])
+    tables, spark = BatchTables(f"{out}/retail_lines"), static.spark
+
+    def match(batch: DataFrame, batch_id: int) -> None:
+        attempt, earlier = uuid.uuid4().hex, tables.attempts(spark, before=batch_id)
+        tables.write(batch, "arrived", batch_id, attempt)
+        now = {batch_id: attempt}
+        arrived = tables.read(spark, "arrived", ARRIVED, earlier | now)
+        new = tables.read(spark, "arrived", ARRIVED, now).where("tabla = 'detalle_venta_menudeo'").select(*LINE_FIELDS)
+        waiting = tables.read(spark, "lines", MATCHED, dict([*earlier.items()][-1:])).where("not completa").select(*LINE_FIELDS)
+        known = named_sales(static, arrived.where("tabla = 'ventas'").drop("idventa", "id_salon").withColumnRenamed("id", "_sale_id"))
+        known = known.select("_sale_id", "fecha_venta", "cuenta", "idsucursal", "nombre_distribuidor", F.col("idcliente_full").alias("id_distribuidor"), "status_venta")
+        sold = arrived.where("tabla = 'ventas_menudeo'").select(F.col("id").alias("_ticket_id"), "idventa", "id_salon")
+        sold = sold.join(known, F.col("idventa") == F.col("_sale_id"))
+        found = new.unionByName(waiting).join(sold, F.col("idventa_menudeo") == F.col("_ticket_id"), "left")
+        found = found.where("cuenta or cuenta is null").join(products(static), "idcatalogo", "left")
+        tables.write(found.withColumn("completa", F.col("cuenta").isNotNull()).select(*MATCHED.fieldNames()), "lines", batch_id, attempt, "completa")
+        tables.commit(spark, batch_id, attempt)
+
+    return _start(arriving, f"{out}/retail_lines/checkpoint", available_now, "append", foreach_batch=match)
 
 
 def retail_lines_result(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/lines")
+    tables = BatchTables(f"{out}/retail_lines")
+    return tables.read(spark, "lines", MATCHED, tables.attempts(spark)).where("completa").select(*LINE_COLUMNS)

@@ -172,6 +172,27 @@ def test_retail_lines_stream_holds_lines_until_ticket_and_sale(spark):
     assert [(r.idventa, r.nombre_producto, r.id_salon) for r in rows] == [(1, "Tinte", 5)] * 2
 
 
+def test_retail_lines_stream_releases_lines_and_replaces_a_repeated_batch(spark):
+    """Matched lines and those of sales too old to count wait no longer; a batch that runs twice counts once."""
+    root = _scratch()
+    landing, out = os.path.join(root, "landing"), os.path.join(root, "out")
+    static = sources(spark, catalogo=[{"id": 1, "producto": "Tinte", "division": 3}], divisiones=DIVISIONS)
+    sold = [{"id": 1, "fecha_venta": ts("2025-06-01T10:00:00")}, {"id": 2, "fecha_venta": ts("2023-06-01T10:00:00")}]
+    _write(spark, landing, "ventas", sold, "a")
+    _write(spark, landing, "ventas_menudeo", [{"id": 11, "idventa": 1}, {"id": 12, "idventa": 2}], "a")
+    _write(spark, landing, "detalle_venta_menudeo", [{"idventa_menudeo": t, "idcatalogo": 1} for t in (11, 12, 13)], "a")
+    streams = streaming.read_streams(spark, {n: os.path.join(landing, n) for n in ("ventas", "ventas_menudeo", "detalle_venta_menudeo")})
+    query = streaming.retail_lines_stream(streams, static, out)
+    query.awaitTermination()
+    assert not any(p["stateOperators"] for p in query.recentProgress)
+    waiting = spark.read.parquet(f"{out}/retail_lines/lines").where("not completa")
+    assert [r.idventa_menudeo for r in waiting.collect()] == [13]
+    for name in ("0", ".0.crc"):  # as if the run had stopped before it noted the batch
+        os.remove(f"{out}/retail_lines/checkpoint/commits/{name}")
+    streaming.retail_lines_stream(streams, static, out).awaitTermination()
+    assert [r.idventa_menudeo for r in streaming.retail_lines_result(spark, out).collect()] == [11]
+
+
 def test_customer_dimension_merge_removes_rows_that_stop_qualifying(spark):
     target = os.path.join(_scratch(), "customers")
     people = [{"id": 1, "nombre": "Ana", "apellidos": "Ruiz"}, {"id": 2, "nombre": "Luis", "apellidos": "Paz"}]
