@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from salesdeck.plans import customers, sales
 from salesdeck.plans.dimensions import channel_labels, experience_products, products
 from salesdeck.plans.merge import merge_into
-from salesdeck.plans.reconciliation import changed_sales, differing_rows
+from salesdeck.plans.reconciliation import changed_sales, count_differences, differing_rows
 from salesdeck.plans.refresh import stage_sources
 from salesdeck.session import remove_run_folder, run_folder
 from salesdeck.sources.snapshots import publish, published_base, read_published
@@ -43,15 +43,15 @@ def _sales_with_products(src: Sources, changed: DataFrame) -> list[DataFrame]:
     return [src.ventas_menudeo.join(lines, F.col("id") == F.col("idventa_menudeo"), "left_semi").select("idventa")]
 
 
-def sales_with_changed_headers(earlier: Sources, current: Sources) -> DataFrame:
+def sales_with_changed_headers(earlier: Sources, current: Sources, changed: DataFrame) -> DataFrame:
     """``idventa`` of sales whose own row, tickets, lines or payments changed, or a product's being an experience."""
     kinds = differing_rows(experience_products(earlier), experience_products(current))
-    return _all_of([changed_sales(earlier, current), *_sales_with_products(current, kinds)], "idventa")
+    return _all_of([changed, *_sales_with_products(current, kinds)], "idventa")
 
 
-def sales_with_changed_lines(earlier: Sources, current: Sources) -> DataFrame:
+def sales_with_changed_lines(earlier: Sources, current: Sources, changed: DataFrame) -> DataFrame:
     """``idventa`` of sales whose retail lines can have changed, the names of products and distributors included."""
-    found = [changed_sales(earlier, current), *_sales_with_products(current, differing_rows(products(earlier), products(current)))]
+    found = [changed, *_sales_with_products(current, differing_rows(products(earlier), products(current)))]
     names = differing_rows(sales.distributor_names(earlier), sales.distributor_names(current))
     if not names.isEmpty():
         same = (F.col("idcliente_full") == F.col("id_distribuidor")) & current.ventas["idsucursal"].eqNullSafe(names["idsucursal"])
@@ -59,16 +59,15 @@ def sales_with_changed_lines(earlier: Sources, current: Sources) -> DataFrame:
     return _all_of(found, "idventa")
 
 
-def customers_with_changed_first_purchase(earlier: Sources, current: Sources) -> DataFrame:
+def customers_with_changed_first_purchase(earlier: Sources, current: Sources, changed: DataFrame) -> DataFrame:
     """``idcliente`` of customers with a changed sale or payment, name or terms."""
-    changed = changed_sales(earlier, current)
     buyers = [s.ventas.join(changed, F.col("id") == F.col("idventa"), "left_semi").select("idcliente_full") for s in (earlier, current)]
     terms = differing_rows(*(customers.qualifying_terms(s).select("idcliente", "idsucursal") for s in (earlier, current)))
     names = _differing(earlier, current, "clientes_full", "id", "nombre", "apellidos")
     return _all_of([*buyers, terms.select("idcliente"), names.select("id")], "idcliente")
 
 
-def customers_with_changed_attributes(earlier: Sources, current: Sources) -> DataFrame:
+def customers_with_changed_attributes(earlier: Sources, current: Sources, changed: DataFrame) -> DataFrame:
     """``idcliente`` of customers whose own row, terms or sales changed, or a code, staff member or rule that applies to them."""
     found = [
         _differing(earlier, current, "clientes_full").select("id"),
@@ -119,12 +118,12 @@ def _only_customers(src: Sources, keys: DataFrame) -> Sources:
 
 @dataclass(frozen=True)
 class Maintained:
-    """How a dataset is built, from which tables, and how changes reach it: the keys they affect, and the sources of some keys."""
+    """How a dataset is built, from which tables, and how changes reach it: the keys they affect, given the changed sales, and the sources of some keys."""
 
     build: Callable[[Sources], DataFrame]
     tables: tuple[str, ...]
     keys: tuple[str, ...]
-    affected: Callable[[Sources, Sources], DataFrame]
+    affected: Callable[[Sources, Sources, DataFrame], DataFrame]
     only: Callable[[Sources, DataFrame], Sources]
 
 
@@ -152,23 +151,24 @@ class Change:
     recalculadas: int
 
 
-def update_published(name: str, earlier: Sources, current: Sources, target: str, base: str | None = None) -> Change:
+def update_published(name: str, earlier: Sources, current: Sources, target: str, base: str | None = None, changed: DataFrame | None = None) -> Change:
     """Bring the dataset ``name``, published at ``target`` from ``earlier``, to what ``current`` gives.
 
     Only rows of affected keys are built. If none of them differs from the published ones, the table stays as it is.
     ``base`` is put on record as the copy of the sources behind a new version. A stopped update changes nothing.
+    ``changed`` holds the result of ``changed_sales``, for callers that update several datasets.
     """
     spark, spec, folder = current.spark, DATASETS[name], run_folder(current.spark, "update")
     published = read_published(spark, target)
     try:
-        spec.affected(earlier, current).write.parquet(f"{folder}/keys")
+        changed = changed_sales(earlier, current) if changed is None else changed
+        spec.affected(earlier, current, changed).write.parquet(f"{folder}/keys")
         keys = spark.read.parquet(f"{folder}/keys")
         rebuilt = spec.build(spec.only(current, keys))
         rebuilt.write.parquet(f"{folder}/rows")
         rebuilt = spark.read.schema(rebuilt.schema).parquet(f"{folder}/rows")
-        differing = differing_rows(published.join(keys, keys.columns, "left_semi").select(*rebuilt.columns), rebuilt)
-        gone, new = differing.agg(F.sum(F.greatest(-F.col("_n"), F.lit(0))), F.sum(F.greatest("_n", F.lit(0)))).first()
-        before, gone, new = published.count(), gone or 0, new or 0
+        gone, new = count_differences(published.join(keys, keys.columns, "left_semi").select(*rebuilt.columns), rebuilt)
+        before = published.count()
         if gone or new:
             kept = published.join(keys, keys.columns, "left_anti").select(*rebuilt.columns)
             publish(kept.unionByName(rebuilt), target, name=name, base=base)

@@ -76,15 +76,34 @@ def sales_restatement(earlier: Sources, current: Sources) -> DataFrame:
     return entries.groupBy("cell.mes", "cell.idsucursal").agg(*[F.sum(c).cast("decimal(28,2)").alias(c) for c in measures])
 
 
-def _parts(src: Sources) -> list[DataFrame]:
-    """The rows that make up each sale, with its id as ``_sale``: the sale itself, its tickets, their lines, its payments."""
-    tickets = src.ventas_menudeo.select(F.col("id").alias("idventa_menudeo"), F.col("idventa").alias("_sale")).distinct()
-    return [
-        src.ventas.withColumn("_sale", F.col("id")),
-        src.ventas_menudeo.withColumn("_sale", F.col("idventa")),
-        src.detalle_venta_menudeo.join(tickets, "idventa_menudeo"),
-        src.pagos_referenciados.withColumn("_sale", F.col("idventa")),
-    ]
+HASHES = ("_h1", "_h2")
+
+
+def _hashes(rows: DataFrame, *tag: str) -> list[Column]:
+    """Two independent hashes of each row. Hashing skips nulls, so their places are hashed too."""
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "0").otherwise("1") for c in rows.columns])
+    return [F.xxhash64(F.lit(h), *map(F.lit, tag), nulls, *rows.columns).alias(h) for h in HASHES]
+
+
+def _contents(src: Sources) -> DataFrame:
+    """Sums of hashes over the rows that make up each sale: the sale itself, its tickets, their lines, its payments.
+
+    Equal sums of both hashes mean equal rows, equally often. Lines are summed per ticket before they
+    meet the sales, so no line is shuffled whole.
+    """
+
+    def summed(table: str, key: str) -> DataFrame:
+        rows = src[table]
+        short = [F.shiftright(h, 24).alias(n) for h, n in zip(_hashes(rows, table), HASHES)]  # sums of millions of rows stay in range
+        return rows.where(F.col(key).isNotNull()).select(F.col(key).alias("_sale"), *short)
+
+    def total(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("_sale").agg(*[F.sum(h).alias(h) for h in HASHES])
+
+    tickets = src.ventas_menudeo.select(F.col("id").alias("_ticket"), F.col("idventa").alias("_of")).distinct()
+    lines = total(summed("detalle_venta_menudeo", "idventa_menudeo")).join(tickets, F.col("_sale") == F.col("_ticket"))
+    lines = lines.where("_of is not null").select(F.col("_of").alias("_sale"), *HASHES)
+    return reduce(DataFrame.unionAll, [summed("ventas", "id"), summed("ventas_menudeo", "idventa"), summed("pagos_referenciados", "idventa"), lines])
 
 
 def differing_rows(was: DataFrame, now: DataFrame) -> DataFrame:
@@ -93,6 +112,18 @@ def differing_rows(was: DataFrame, now: DataFrame) -> DataFrame:
     return rows.groupBy(*was.columns).agg(F.sum("_n").alias("_n")).where("_n <> 0")
 
 
+def count_differences(was: DataFrame, now: DataFrame) -> tuple[int, int]:
+    """How many rows ``was`` holds more often than ``now``, and how many ``now`` holds more often.
+
+    Rows are compared by two hashes of all their columns, 128 bits in all, and only these are shuffled.
+    """
+    both = was.withColumn("_n", F.lit(-1)).unionByName(now.withColumn("_n", F.lit(1)))
+    rows = both.select(*_hashes(was), "_n")
+    found = rows.groupBy(*HASHES).agg(F.sum("_n").alias("_n")).where("_n <> 0")
+    gone, new = found.agg(F.sum(F.greatest(-F.col("_n"), F.lit(0))), F.sum(F.greatest("_n", F.lit(0)))).first()
+    return gone or 0, new or 0
+
+
 def changed_sales(earlier: Sources, current: Sources) -> DataFrame:
     """``idventa`` of sales whose own row, tickets, lines or payments differ between two snapshots.
 
@@ -100,9 +131,8 @@ def changed_sales(earlier: Sources, current: Sources) -> DataFrame:
     once is a change, while the order of rows is not.
     """
 
-    def differing(was: DataFrame, now: DataFrame) -> DataFrame:
-        return differing_rows(was, now).select(F.col("_sale").alias("idventa"))
-
-    changed = reduce(DataFrame.union, map(differing, _parts(earlier), _parts(current))).where("idventa is not null").distinct()
+    was = _contents(earlier).select("_sale", *[(-F.col(h)).alias(h) for h in HASHES])
+    sums = was.unionAll(_contents(current)).groupBy(F.col("_sale").alias("idventa")).agg(*[F.sum(h).alias(h) for h in HASHES])
+    changed = sums.where(" or ".join(f"{h} <> 0" for h in HASHES)).select("idventa")
     known = earlier.ventas.select("id").union(current.ventas.select("id"))
     return changed.join(known, F.col("idventa") == F.col("id"), "left_semi")

@@ -58,3 +58,21 @@ def test_growth_reports_read_their_facts_once(spark, data_root, report, table):
     plan = report(src)._jdf.queryExecution().optimizedPlan().toString()
     scans = [line for line in plan.splitlines() if "Relation [" in line and f"{table}#" in line]
     assert len(scans) == 1
+
+
+def test_differences_are_counted_without_shuffling_whole_rows(spark):
+    """Rows that differ only in where their nulls are, or in how often they occur, are different."""
+    was = spark.createDataFrame([(1, None, "a"), (2, 2, None), (3, 3, "c"), (3, 3, "c")], "a long, b long, c string")
+    now = spark.createDataFrame([(None, 1, "a"), (2, 2, None), (3, 3, "c")], "a long, b long, c string")
+    assert reconciliation.count_differences(was, now) == (2, 1)
+    assert reconciliation.count_differences(was, was) == (0, 0)
+
+
+def test_a_line_that_moves_to_another_sale_changes_both(spark):
+    sold = {"ventas": [{"id": 1}, {"id": 2}, {"id": 3}], "detalle_venta_menudeo": [{"idventa_menudeo": t, "cantidad": 1} for t in (11, 12, 13)]}
+    tickets = [{"id": 11, "idventa": 1}, {"id": 12, "idventa": 2}, {"id": 13, "idventa": 3}]
+    was = sources(spark, **sold, ventas_menudeo=tickets)
+    sold["detalle_venta_menudeo"][0] = {"idventa_menudeo": 12, "cantidad": 1}
+    changed = reconciliation.changed_sales(was, sources(spark, **sold, ventas_menudeo=tickets))
+    assert sorted(r.idventa for r in changed.collect()) == [1, 2]
+    assert "cantidad" not in "".join(x for x in changed._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange" in x)
