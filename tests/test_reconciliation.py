@@ -7,8 +7,10 @@ from pathlib import Path
 
 import pytest
 from builders import money, sources, ts
+from pyspark.sql import functions as F
 
 from salesdeck import jobs
+from salesdeck.operators.positions import numbered
 from salesdeck.plans import analytics, kpis, reconciliation
 from salesdeck.session import job_folder
 from salesdeck.sources.snapshots import current_version
@@ -48,6 +50,15 @@ def test_sorted_export_files_are_in_order(spark, data_root):
     assert places == list(range(1, len(places) + 1)) and places
 
 
+def test_numbering_shuffles_rows_once(spark):
+    rows, held = numbered(spark.range(1000).selectExpr("id", "id % 7 as k"), [F.desc("k"), F.asc("id")], "place")
+    assert [r.place for r in rows.collect()] == list(range(1, 1001))
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RepartitionByExpression") <= 1 and "Sort [place" not in plan
+    assert held.storageLevel.useDisk
+    held.unpersist()
+
+
 @pytest.mark.parametrize("report, table", [
     (kpis.ticket_variation, "importe"),
     (kpis.sales_growth_by_channel, "total"),
