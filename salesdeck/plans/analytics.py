@@ -681,6 +681,10 @@ def first_purchase_by_channel(src: Sources) -> DataFrame:
     )
 
 
+#: Ticket lines per task while pairs are made: each line meets the others of its ticket, so its bytes say little about the memory it takes.
+LINES_PER_TASK = 100_000
+
+
 def product_affinity_pairs(src: Sources, n: int = 100, block: int = 64, after=LINES_AFTER) -> DataFrame:
     """The ``n`` product pairs found together on the most retail tickets.
 
@@ -690,11 +694,14 @@ def product_affinity_pairs(src: Sources, n: int = 100, block: int = 64, after=LI
     of about ``block`` products, and pairs are generated per (ticket, lower
     block, upper block): every pair of a ticket is produced exactly once, by
     a task that sees at most two blocks. Small tickets form a single block.
+    The number of tasks grows with the lines, so that the memory of each does not.
     """
+    tasks = src.detalle_venta_menudeo.count() // LINES_PER_TASK + 1
     products_per_ticket = (
         facts.lines(src, after)
         .where(F.col("idcatalogo").isNotNull())
         .select("idventa_menudeo", "idcatalogo")
+        .repartition(tasks, "idventa_menudeo")
         .distinct()
     )
     sizes = products_per_ticket.groupBy("idventa_menudeo").agg(F.count(F.lit(1)).alias("_m"))
@@ -717,7 +724,8 @@ def product_affinity_pairs(src: Sources, n: int = 100, block: int = 64, after=LI
         F.col("_blk").alias("_hi"),
         F.explode(F.sequence(F.lit(0), F.col("_blk"))).alias("_lo"),
     )
-    pairs = lower.join(upper, ["idventa_menudeo", "_lo", "_hi"], "inner").where(
+    keys = ["idventa_menudeo", "_lo", "_hi"]
+    pairs = lower.repartition(tasks, *keys).join(upper.repartition(tasks, *keys), keys, "inner").where(
         (F.col("_lo") < F.col("_hi")) | (F.col("_a") < F.col("_b"))
     )
     counted = pairs.groupBy(

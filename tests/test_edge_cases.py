@@ -251,6 +251,18 @@ def test_affinity_pairs_exact_when_tickets_split_into_blocks(spark):
     assert [(r.posicion, r.producto_a, r.producto_b, r.tickets_juntos) for r in top] == [(1, 2, 3, 3), (2, 1, 2, 2)]
 
 
+def test_tasks_that_pair_products_grow_in_number_with_the_lines(spark, monkeypatch):
+    from salesdeck.plans import analytics
+
+    monkeypatch.setattr(analytics, "LINES_PER_TASK", 2)
+    lines = [{"idventa_menudeo": 11, "idcatalogo": p} for p in range(12)]
+    src = sources(spark, ventas=[{"id": 1, "fecha_venta": ts("2025-01-01T10:00:00")}], ventas_menudeo=[{"id": 11, "idventa": 1}], detalle_venta_menudeo=lines)
+    found = analytics.product_affinity_pairs(src)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RepartitionByExpression [idventa_menudeo") >= 2 and ", 7" in plan
+    assert found.count() == 66
+
+
 def test_sorted_export_orders_newest_first_with_ties_resolved(spark):
     src = sources(
         spark,
