@@ -43,15 +43,15 @@ def _sales_with_products(src: Sources, changed: DataFrame) -> list[DataFrame]:
     return [src.ventas_menudeo.join(lines, F.col("id") == F.col("idventa_menudeo"), "left_semi").select("idventa")]
 
 
-def sales_with_changed_headers(earlier: Sources, current: Sources, changed: DataFrame) -> DataFrame:
+def sales_with_changed_headers(earlier: Sources, current: Sources, changed: DataFrame | None = None) -> DataFrame:
     """``idventa`` of sales whose own row, tickets, lines or payments changed, or a product's being an experience."""
     kinds = differing_rows(experience_products(earlier), experience_products(current))
-    return _all_of([changed, *_sales_with_products(current, kinds)], "idventa")
+    return _all_of([changed or changed_sales(earlier, current), *_sales_with_products(current, kinds)], "idventa")
 
 
-def sales_with_changed_lines(earlier: Sources, current: Sources, changed: DataFrame) -> DataFrame:
+def sales_with_changed_lines(earlier: Sources, current: Sources, changed: DataFrame | None = None) -> DataFrame:
     """``idventa`` of sales whose retail lines can have changed, the names of products and distributors included."""
-    found = [changed, *_sales_with_products(current, differing_rows(products(earlier), products(current)))]
+    found = [changed or changed_sales(earlier, current), *_sales_with_products(current, differing_rows(products(earlier), products(current)))]
     names = differing_rows(sales.distributor_names(earlier), sales.distributor_names(current))
     if not names.isEmpty():
         same = (F.col("idcliente_full") == F.col("id_distribuidor")) & current.ventas["idsucursal"].eqNullSafe(names["idsucursal"])
@@ -59,15 +59,16 @@ def sales_with_changed_lines(earlier: Sources, current: Sources, changed: DataFr
     return _all_of(found, "idventa")
 
 
-def customers_with_changed_first_purchase(earlier: Sources, current: Sources, changed: DataFrame) -> DataFrame:
+def customers_with_changed_first_purchase(earlier: Sources, current: Sources, changed: DataFrame | None = None) -> DataFrame:
     """``idcliente`` of customers with a changed sale or payment, name or terms."""
+    changed = changed or changed_sales(earlier, current)
     buyers = [s.ventas.join(changed, F.col("id") == F.col("idventa"), "left_semi").select("idcliente_full") for s in (earlier, current)]
     terms = differing_rows(*(customers.qualifying_terms(s).select("idcliente", "idsucursal") for s in (earlier, current)))
     names = _differing(earlier, current, "clientes_full", "id", "nombre", "apellidos")
     return _all_of([*buyers, terms.select("idcliente"), names.select("id")], "idcliente")
 
 
-def customers_with_changed_attributes(earlier: Sources, current: Sources, changed: DataFrame) -> DataFrame:
+def customers_with_changed_attributes(earlier: Sources, current: Sources, changed: DataFrame | None = None) -> DataFrame:
     """``idcliente`` of customers whose own row, terms or sales changed, or a code, staff member or rule that applies to them."""
     found = [
         _differing(earlier, current, "clientes_full").select("id"),
@@ -118,12 +119,12 @@ def _only_customers(src: Sources, keys: DataFrame) -> Sources:
 
 @dataclass(frozen=True)
 class Maintained:
-    """How a dataset is built, from which tables, and how changes reach it: the keys they affect, given the changed sales, and the sources of some keys."""
+    """How a dataset is built, from which tables, and how changes reach it: the keys they affect (of two copies of the sources and, if known, their changed sales), and the sources of some keys."""
 
     build: Callable[[Sources], DataFrame]
     tables: tuple[str, ...]
     keys: tuple[str, ...]
-    affected: Callable[[Sources, Sources, DataFrame], DataFrame]
+    affected: Callable[..., DataFrame]
     only: Callable[[Sources, DataFrame], Sources]
 
 
@@ -161,7 +162,6 @@ def update_published(name: str, earlier: Sources, current: Sources, target: str,
     spark, spec, folder = current.spark, DATASETS[name], run_folder(current.spark, "update")
     published = read_published(spark, target)
     try:
-        changed = changed_sales(earlier, current) if changed is None else changed
         spec.affected(earlier, current, changed).write.parquet(f"{folder}/keys")
         keys = spark.read.parquet(f"{folder}/keys")
         rebuilt = spec.build(spec.only(current, keys))
