@@ -11,19 +11,21 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from salesdeck.llm.hashing import mix
 
-CHARACTERS_AT_ONCE = 2_000_000
+#: What a worker encodes or decodes in one go. Its arrays take some hundred bytes for each character.
+CHARACTERS_AT_ONCE = 500_000
 #: Units whose lattices a worker keeps at hand.
 UNITS_KEPT = 150_000
 ONE = 1 << 30
@@ -177,6 +179,15 @@ def _path(model: str | None) -> str:
     return model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def _parts(batches: Iterator[pa.RecordBatch], column: str, length: Callable[[pa.Array], pa.Array]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about CHARACTERS_AT_ONCE by the length of a column; a longer row is not cut."""
+    for batch in batches:
+        sizes = np.cumsum(length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64) // CHARACTERS_AT_ONCE
+        starts = np.flatnonzero(np.diff(sizes, prepend=-1))
+        for a, b in zip(starts, [*starts[1:], len(sizes)]):
+            yield batch.slice(a, b - a)
+
+
 def encode_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", model: str | None = None, sharpness: float = 1.0, seed: int = 0) -> DataFrame:
     """A sampled segmentation of every text: `doc_id` and `ids`, the ids of its pieces.
 
@@ -187,15 +198,12 @@ def encode_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     path = _path(model)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column("text").to_pylist()
-            keys = mix(batch.column("key").to_numpy().view(np.uint64))
-            sizes = np.cumsum([len(t or "") for t in texts]) // CHARACTERS_AT_ONCE
-            for part in np.unique(sizes):
-                a, b = np.searchsorted(sizes, part, "left"), np.searchsorted(sizes, part, "right")
-                found = _model(path).encode(keys[a:b], [t or "" for t in texts[a:b]], sharpness)
-                ids = pa.array([None if t is None else x for t, x in zip(texts[a:b], found)], pa.list_(pa.int32()))
-                yield pa.record_batch([batch.column("id").slice(a, b - a), ids], ["doc_id", "ids"])
+        for part in _parts(batches, "text", pc.utf8_length):
+            texts = part.column("text").to_pylist()
+            keys = mix(part.column("key").to_numpy().view(np.uint64))
+            found = _model(path).encode(keys, [t or "" for t in texts], sharpness)
+            ids = pa.array([None if t is None else x for t, x in zip(texts, found)], pa.list_(pa.int32()))
+            yield pa.record_batch([part.column("id"), ids], ["doc_id", "ids"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     return rows.withColumn("key", F.xxhash64("id", F.lit(seed))).mapInArrow(encode, "doc_id long, ids array<int>")
@@ -206,8 +214,8 @@ def decode_pieces(encoded: DataFrame, model: str | None = None) -> DataFrame:
     path = _path(model)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [None if not ids.is_valid else _model(path).decode(ids.values.to_numpy().tolist()) for ids in batch.column("ids")]
-            yield pa.record_batch([batch.column("doc_id"), batch.column("ids"), pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+        for part in _parts(batches, "ids", pc.list_value_length):
+            texts = [None if not ids.is_valid else _model(path).decode(ids.values.to_numpy().tolist()) for ids in part.column("ids")]
+            yield pa.record_batch([part.column("doc_id"), part.column("ids"), pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")

@@ -4,10 +4,12 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from salesdeck.llm.pieces import PieceModel, decode_pieces, encode_pieces
+from salesdeck.llm.pieces import PieceModel, _parts, decode_pieces, encode_pieces
 
 MODEL = PieceModel(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
 
@@ -43,3 +45,12 @@ def test_tables(spark):
     assert again == {i: r.ids for i, r in got.items()}
     assert again != {r.doc_id: r.ids for r in encode_pieces(table, seed=1).collect()}
     assert decode_pieces(encode_pieces(table.limit(0))).count() == 0
+
+
+def test_large_batches_are_taken_in_parts():
+    texts = ["é" * 100_000, None, "", *["a b " * 25_000] * 30, "x" * 900_000, "end"]
+    batch = pa.record_batch({"text": texts})
+    parts = [p.column("text").to_pylist() for p in _parts(iter([batch, batch.slice(0, 0)]), "text", pc.utf8_length)]
+    assert sum(parts, []) == texts
+    assert all(sum(len(t or "") for t in p) <= 600_000 or len(p) == 1 or max(len(t or "") for t in p) == 900_000 for p in parts)
+    assert len(parts) >= 7
