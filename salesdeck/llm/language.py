@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 UNKNOWN = "und"
 LONGEST_GRAM = 4
 MEMORY = 50_000
+GRAMS_AT_ONCE = 100_000
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -30,13 +31,14 @@ class Frequencies:
     def __len__(self) -> int:
         return len(self.places)
 
-    def get(self, key: str) -> np.ndarray | None:
-        place = self.places.get(key)
-        if place is None:
-            return None
-        a, b = self.edges[place], self.edges[place + 1]
-        found = self.unseen.copy()
-        found[self.languages[a:b]] = self.logs[a:b]
+    def rows(self, places: list[int]) -> np.ndarray:
+        """The log frequencies at each of the places, with a column for every language."""
+        starts = self.edges[places]
+        sizes = self.edges[np.asarray(places, np.int64) + 1] - starts
+        row = np.repeat(np.arange(len(places)), sizes)
+        held = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(len(row))
+        found = np.tile(self.unseen, (len(places), 1))
+        found[row, self.languages[held]] = self.logs[held]
         return found
 
 
@@ -48,17 +50,33 @@ class LanguageModel:
     words: Frequencies
     grams: Frequencies
 
-    def score(self, word: str) -> np.ndarray:
-        """Log frequency of a word by language; for an unseen one, the mean of its longest known n-grams."""
-        known = self.words.get(word)
-        if known is not None:
-            return known
-        edged = f"_{word}_"
+    def scores(self, words: list[str]) -> np.ndarray:
+        """Log frequency of each word by language; for an unseen one, the mean of its longest known n-grams."""
+        result = np.zeros((len(words), len(self.languages)))
+        places = [self.words.places.get(w, -1) for w in words]
+        known = [k for k, p in enumerate(places) if p >= 0]
+        if known:
+            result[known] = self.words.rows([places[k] for k in known])
+        grams, sizes = [], np.zeros(len(words), np.int64)
+        for k, word in enumerate(words):
+            if places[k] < 0:
+                found = self._longest_grams(f"_{word}_")
+                grams += found
+                sizes[k] = len(found)
+        unseen = np.repeat(np.arange(len(words)), sizes)
+        for start in range(0, len(grams), GRAMS_AT_ONCE):
+            part = slice(start, start + GRAMS_AT_ONCE)
+            np.add.at(result, unseen[part], self.grams.rows(grams[part]))
+        return result / np.maximum(sizes, 1)[:, None]
+
+    def _longest_grams(self, edged: str) -> list[int]:
+        """Places of the n-grams of a word, for the greatest n of which any is known."""
+        get = self.grams.places.get
         for n in range(LONGEST_GRAM, 0, -1):
-            found = [g for k in range(len(edged) - n + 1) if (g := self.grams.get(edged[k : k + n])) is not None]
+            found = [p for k in range(len(edged) - n + 1) if (p := get(edged[k : k + n])) is not None]
             if found:
-                return sum(found) / len(found)
-        return np.zeros(len(self.languages))
+                return found
+        return []
 
 
 def _log_frequencies(counts: DataFrame, key: str, languages: list[str], keep: int) -> Frequencies:
@@ -129,10 +147,10 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
                     part = words[start : start + 10_000]
                     if len(places) > MEMORY - len(part):
                         places.clear()
-                    for word in part:
-                        if word not in places:
-                            table[len(places)] = model.score(word)
-                            places[word] = len(places)
+                    new = list(set(part).difference(places))
+                    if new:
+                        table[len(places) : len(places) + len(new)] = model.scores(new)
+                        places.update(zip(new, range(len(places), len(places) + len(new))))
                     total += table[np.fromiter(map(places.__getitem__, part), np.int64, len(part))].sum(0)
                 best = int(total.argmax())
                 languages.append(model.languages[best])

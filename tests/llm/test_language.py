@@ -2,7 +2,9 @@
 
 import random
 
-from salesdeck.llm.language import identify, train
+import numpy as np
+
+from salesdeck.llm.language import Frequencies, LanguageModel, identify, train
 
 WORDS = {
     "en": "the of and with thing house running there which shall weather".split(),
@@ -40,3 +42,16 @@ def test_nothing_to_learn_from(spark):
     model = train(none)
     assert identify(spark.createDataFrame([(1, "a", "")], none.schema), model).first().lang_pred == "und"
     assert identify(none, model).count() == 0
+
+
+def test_words_scored_together():
+    def held(keys):
+        """Each key is held by one or two of three languages."""
+        langs, logs = [0, 1, 2, 0], [-1.0, -2.0, -0.5, -4.0]
+        edges = [min(k, 4) for k in range(len(keys))] + [4]
+        return Frequencies({k: i for i, k in enumerate(keys)}, np.array(edges), np.array(langs), np.array(logs), np.array([-9.0, -8.0, -7.0]))
+
+    model = LanguageModel(["a", "b", "c"], held(["one", "two", "three"]), held(["_on", "nly_", "t"]))
+    got = model.scores(["two", "only", "tat", "zz", "one"])
+    assert got.tolist() == [[-9, -2, -7], [-9, -2, -7], [-4, -8, -0.5], [0, 0, 0], [-1, -8, -7]]
+    assert model.scores([]).shape == (0, 3)
