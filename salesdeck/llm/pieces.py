@@ -13,6 +13,7 @@ import os
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -130,8 +131,8 @@ class PieceModel:
     def _lattice(self, line: str, lengths: np.ndarray, begins: np.ndarray, sharpness: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Every piece in every unit, ordered by its end: place of the end plus the probability up to this piece (both in
         steps of 1 / ONE, so that they are exact), piece, and place of the start."""
-        found = np.fromiter(self.matcher.iter(line), np.dtype([("last", np.int64), ("piece", np.int64)]))
-        end, piece = found["last"] + 1, found["piece"].copy()
+        found = np.fromiter(chain.from_iterable(self.matcher.iter(line)), np.int64)  # last character and piece by turns
+        end, piece = found[::2] + 1, found[1::2].copy()
         start = end - self.lengths[piece]
         codes = np.frombuffer(line.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
         single = np.ones(len(codes), bool)  # characters without a piece of their own
