@@ -124,6 +124,13 @@ def count_differences(was: DataFrame, now: DataFrame) -> tuple[int, int]:
     return gone or 0, new or 0
 
 
+def row_sums(rows: DataFrame) -> DataFrame:
+    """One row that stands for all rows of a table, in any order: their count, and sums of both halves of two hashes of each."""
+    halves = [part.alias(f"{h}{k}") for h in HASHES for k, part in enumerate((F.shiftright(h, 32), F.col(h).bitwiseAND(0xFFFFFFFF)))]
+    hashed = rows.select(*_hashes(rows)).select(*halves)
+    return hashed.agg(F.count(F.lit(1)).alias("filas"), *[F.sum(c).alias(c) for c in hashed.columns])
+
+
 def changed_sales(earlier: Sources, current: Sources) -> DataFrame:
     """``idventa`` of sales whose own row, tickets, lines or payments differ between two snapshots.
 

@@ -87,3 +87,16 @@ def test_a_line_that_moves_to_another_sale_changes_both(spark):
     changed = reconciliation.changed_sales(was, sources(spark, **sold, ventas_menudeo=tickets))
     assert sorted(r.idventa for r in changed.collect()) == [1, 2]
     assert "cantidad" not in "".join(x for x in changed._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange" in x)
+
+
+def test_sums_stand_for_the_rows_of_a_table(spark):
+    def sums(rows):
+        return reconciliation.row_sums(spark.createDataFrame(rows, "a long, b string, c long").repartition(3))
+
+    rows = [(1, "x", None), (1, "x", None), (2, None, 5), (None, "x", 1)]
+    same = sums(rows)
+    assert same.first() == sums(rows[::-1]).first() and same.first().filas == 4
+    assert same.first() != sums([rows[0], *rows[2:], rows[2]]).first()
+    assert same.first() != sums([*rows[:3], (1, "x", 1)]).first()
+    assert sums([(1, "x", None)]).first() != sums([(None, "x", 1)]).first()
+    assert "hashpartitioning" not in same._jdf.queryExecution().toString()  # rows stay where they are
