@@ -1,8 +1,9 @@
 """Sampled segmentations of texts into the pieces of a SentencePiece model, and back.
 
-A text is cut where a run of spaces begins, as no piece has a space after another character. The possible
-segmentations of each such unit, the spaces and the word after them, form a lattice. Forward
-filtering gives each place of the lattice the total weight of all ways to reach it; backward sampling walks from
+A text is cut into words where a run of spaces begins, as no piece has a space after another character. Words are cut
+again into units, between characters that stand side by side in no piece. No piece can reach over such a cut, and short
+units recur often. The possible segmentations of a unit form a lattice, which serves all places where the unit stands.
+Forward filtering gives each place of the lattice the total weight of all ways to reach it; backward sampling walks from
 the end, choosing each piece in proportion to the weight of the ways through it. That draws a segmentation with
 exactly its probability. The random numbers are hashes of the row's key, so a row always gets the same one.
 """
@@ -10,7 +11,6 @@ exactly its probability. The random numbers are hashes of the row's key, so a ro
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
@@ -27,11 +27,39 @@ from salesdeck.llm.hashing import mix
 
 #: What a worker encodes or decodes in one go. Its arrays take some hundred bytes for each character.
 CHARACTERS_AT_ONCE = 500_000
-#: Units whose lattices a worker keeps at hand.
-UNITS_KEPT = 150_000
+#: Characters of different units whose lattices a worker keeps at hand; beyond that it begins anew.
+CHARACTERS_KEPT = 1_500_000
 ONE = 1 << 30
 _APART = "\0"
-_UNIT = re.compile(" +[^ ]*|[^ ]+")
+
+
+class _Lattices:
+    """Lattices of units side by side, in arrays with room for more."""
+
+    def __init__(self):
+        self.ends: dict[str, int] = {}  # the place at the end of each unit
+        self.places = self.edges = 0
+        self.first = np.empty(0, np.int64)  # of each place: its first piece in the other arrays
+        self.sums, self.piece, self.start = np.empty(0, np.int32), np.empty(0, np.int32), np.empty(0, np.int64)
+
+    def add(self, units: list[str], begins: np.ndarray, lengths: np.ndarray, end: np.ndarray, sums: np.ndarray, piece: np.ndarray, start: np.ndarray) -> None:
+        """Adds units; a piece at the begin of its unit gets the start -1."""
+        first = np.searchsorted(end, np.arange(begins[-1] + lengths[-1] + 1)) + self.edges
+        opening = np.zeros(len(first), bool)
+        opening[begins] = True
+        start = np.where(opening[start], -1, start + self.places)
+        self.ends.update(zip(units, (begins + lengths + self.places).tolist()))
+        self.first = _put(self.first, self.places, first)
+        self.sums, self.piece, self.start = (_put(old, self.edges, new) for old, new in ((self.sums, sums), (self.piece, piece), (self.start, start)))
+        self.places, self.edges = self.places + len(first), self.edges + len(end)
+
+
+def _put(values: np.ndarray, at: int, new: np.ndarray) -> np.ndarray:
+    """Writes new values at a place, in an array of twice the size if they do not fit."""
+    if at + len(new) > len(values):
+        values = np.r_[values[:at], np.empty(max(at, len(new)) + len(new), values.dtype)]
+    values[at : at + len(new)] = new
+    return values
 
 
 class PieceModel:
@@ -58,79 +86,93 @@ class PieceModel:
                 self.matcher.add_word(piece, i)
         self.matcher.make_automaton()
         self.floor = 2 * scores.min()
-        self.common: dict[float, tuple] = {}
+        self.apart = np.ones((256, 256), bool)  # pairs of bytes between which no piece goes on
+        self.apart[:, 0x80:0xC0] = False  # the second byte is inside a character
+        for i in np.flatnonzero(self.lengths > 1):
+            piece = np.frombuffer(self.bytes[i], np.uint8)
+            self.apart[piece[:-1], piece[1:]] = False
+        self.apart = self.apart.ravel()
+        self.common: dict[float, _Lattices] = {}
 
     def encode(self, keys: np.ndarray, texts: list[str], sharpness: float) -> list[np.ndarray]:
         """A sampled segmentation of each text as piece ids; keys are 64-bit seeds."""
-        # The units of the first texts stay at hand, and later ones that come more than once; others are worked out each time.
-        old, *kept = self.common.get(sharpness) or ({}, *(np.empty(0, np.int64),) * 5)
-        index = dict(old)
-        uses, rows = [], []
-        for row, text in enumerate(texts):
-            if text:
-                units = _UNIT.findall(text)
-                uses += [index.setdefault(u, len(index)) for u in units]
-                rows.append((row, len(units)))
-        if not uses:
+        coded = [t.encode() for t in texts]
+        data = np.frombuffer(b"".join(coded), np.uint8)
+        if not len(data):
             return [np.empty(0, np.int32) for _ in texts]
-        uses = np.array(uses)
-        if len(index) > len(old):
-            units = list(index)[len(old) :]
-            often = np.bincount(uses)[len(old) :] > 1 if old else np.ones(len(units), bool)
-            if len(old) + np.count_nonzero(often) > UNITS_KEPT and old:
-                often[:] = False
-            order = np.argsort(~often, kind="stable")
-            number = np.arange(len(index))
-            number[len(old) + order] = np.arange(len(old), len(index))
-            uses = number[uses]
-            units, n = [units[k] for k in order], int(np.count_nonzero(often))
-            if n:
-                kept = self._with_lattices(kept, units[:n], sharpness)
-                self.common[sharpness] = (old | {u: len(old) + k for k, u in enumerate(units[:n])}, *kept)
-            if n < len(units):
-                kept = self._with_lattices(kept, units[n:], sharpness)
-        begins, lengths, sums, piece, start = kept
-
-        row = np.repeat([r for r, _ in rows], [n for _, n in rows])
-        nth = np.arange(len(uses)) - np.searchsorted(row, row)
+        sizes = np.array([len(c) for c in coded])
+        ends = np.cumsum(sizes)
+        opens = data == ord(" ")  # bytes at which a word begins, with the spaces before it
+        opens[1:] &= data[:-1] != ord(" ")
+        opens[(ends - sizes)[sizes > 0]] = True
+        cuts = opens.copy()
+        cuts[1:] |= self.apart[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        cuts = np.flatnonzero(cuts)
+        units = pa.LargeStringArray.from_buffers(len(cuts), pa.py_buffer(np.r_[cuts, len(data)]), pa.py_buffer(data)).dictionary_encode()
+        different = units.dictionary.to_numpy(zero_copy_only=False).tolist()
+        kept = self._with_lattices(different, sharpness)
+        first, sums, piece, start = kept.first, kept.sums, kept.piece, kept.start
+        last = np.array([kept.ends[u] for u in different])[units.indices.to_numpy()]  # the place at the end of each unit
+
+        opening = np.flatnonzero(opens[cuts])  # the first unit of each word
+        words = np.searchsorted(cuts[opening], np.r_[0, ends])  # words before each text
+        row = np.repeat(np.arange(len(texts)), np.diff(words))
+        nth = np.arange(len(row)) - words[row]
         seeds = mix(keys[row] + nth.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-        active, at, steps = np.arange(len(uses)), (begins + lengths)[uses], []
+        before = np.r_[-1, last[:-1]]  # where a word goes on when a unit is done
+        before[opening] = -1
+        active, unit, steps = np.arange(len(row)), np.r_[opening[1:], len(cuts)] - 1, []
+        at = last[unit]
         while len(active):
             seeds = mix(seeds + np.uint64(1))
-            chosen = np.searchsorted(sums, at * ONE + (seeds % np.uint64(ONE)).astype(np.int64), "right")
+            drawn = (seeds % np.uint64(ONE)).astype(np.int32)
+            chosen = first[at]
+            later = np.flatnonzero(sums[chosen] <= drawn)
+            while len(later):
+                chosen[later] += 1
+                later = later[sums[chosen[later]] <= drawn[later]]
             steps.append((active, piece[chosen]))
             at = start[chosen]
-            more = at > begins[uses[active]]
-            active, at, seeds = active[more], at[more], seeds[more]
-        # Pieces were drawn from the end of each unit; bytes of unknown characters take a place each.
-        unit, code = (np.concatenate([s[k] for s in steps]) for k in (0, 1))
-        step = np.repeat(np.arange(len(steps)), [len(s[0]) for s in steps])
-        count = np.bincount(unit)
-        place = np.cumsum(count)[unit] - 1 - step
-        unit, drawn = np.repeat(np.arange(len(count)), count), code
-        code = np.empty_like(drawn)
-        code[place] = drawn
-        odd = np.flatnonzero(code < 0)
-        spelled = [self.byte_ids[list(chr(-c - 1).encode())] for c in code[odd].tolist()]
-        wide = np.ones(len(code), np.int64)
-        wide[odd] = [len(s) for s in spelled]
-        ids = np.repeat(code, wide)
+            done = np.flatnonzero(at < 0)
+            at[done] = before[unit[done]]
+            unit[done] -= 1
+            more = at >= 0
+            active, unit, at, seeds = active[more], unit[more], at[more], seeds[more]
+        # Pieces were drawn from the end of each word; bytes of unknown characters take a place each.
+        count = np.zeros(len(row), np.int64)
+        for word, _ in steps:
+            count[word] += 1
+        place = np.cumsum(count)
+        bounds = np.r_[0, place][words]
+        ids = np.empty(place[-1], np.int32)
+        for word, code in steps:
+            place[word] -= 1
+            ids[place[word]] = code
+        odd = np.flatnonzero(ids < 0)
         if len(odd):
+            spelled = [self.byte_ids[list(chr(-c - 1).encode())] for c in ids[odd].tolist()]
+            wide = np.ones(len(ids), np.int64)
+            wide[odd] = [len(s) for s in spelled]
+            ids, bounds = np.repeat(ids, wide), np.r_[0, np.cumsum(wide)][bounds]
             ids[ids < 0] = np.concatenate(spelled)
-        ends = np.searchsorted(np.repeat(row[unit], wide), np.arange(len(texts) + 1))
-        return [ids[a:b].astype(np.int32) for a, b in zip(ends, ends[1:])]
-
-    def _with_lattices(self, kept: list[np.ndarray], units: list[str], sharpness: float) -> list[np.ndarray]:
-        """Adds units behind those whose places and lattices are in `kept`."""
-        lengths = np.fromiter(map(len, units), np.int64, len(units))
-        begins = np.cumsum(lengths + 1) - lengths - 1
-        sums, piece, start = self._lattice(_APART.join(units) + _APART, lengths, begins, sharpness)
-        shift = int(kept[0][-1] + kept[1][-1] + 1) if len(kept[0]) else 0
-        return [np.concatenate(x) for x in zip(kept, (begins + shift, lengths, sums + shift * ONE, piece, start + shift))]
-
-    def _lattice(self, line: str, lengths: np.ndarray, begins: np.ndarray, sharpness: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Every piece in every unit, ordered by its end: place of the end plus the probability up to this piece (both in
-        steps of 1 / ONE, so that they are exact), piece, and place of the start."""
+        return [ids[a:b] for a, b in zip(bounds, bounds[1:])]
+
+    def _with_lattices(self, units: list[str], sharpness: float) -> _Lattices:
+        """The lattices at hand, with those of all these units."""
+        kept = self.common.setdefault(sharpness, _Lattices())
+        new = [u for u in units if u not in kept.ends]
+        if kept.places and kept.places + sum(map(len, new)) > CHARACTERS_KEPT:
+            kept = self.common[sharpness] = _Lattices()
+            new = units
+        if new:
+            lengths = np.fromiter(map(len, new), np.int64, len(new))
+            begins = np.cumsum(lengths + 1) - lengths - 1
+            kept.add(new, begins, lengths, *self._lattice(_APART.join(new) + _APART, lengths, begins, sharpness))
+        return kept
+
+    def _lattice(self, line: str, lengths: np.ndarray, begins: np.ndarray, sharpness: float) -> tuple[np.ndarray, ...]:
+        """Every piece in every unit, ordered by its end: place of the end, the probability up to this piece in steps of
+        1 / ONE, so that it is exact, piece, and place of the start."""
         found = np.fromiter(chain.from_iterable(self.matcher.iter(line)), np.int64)  # last character and piece by turns
         end, piece = found[::2] + 1, found[1::2].copy()
         start = end - self.lengths[piece]
@@ -165,7 +207,7 @@ class PieceModel:
         sums = np.cumsum(share)
         sums -= np.repeat(sums[first] - share[first], np.diff(np.r_[first, len(end)]))
         sums[np.r_[first[1:], len(end)] - 1] = ONE
-        return end * ONE + sums, piece, start
+        return end, sums, piece, start
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.bytes.__getitem__, ids)).decode()

@@ -9,9 +9,11 @@ import pyarrow.compute as pc
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from salesdeck.llm import pieces
 from salesdeck.llm.pieces import PieceModel, _parts, decode_pieces, encode_pieces
 
-MODEL = PieceModel(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+PATH = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+MODEL = PieceModel(PATH)
 
 
 @settings(max_examples=200, deadline=None)
@@ -36,6 +38,23 @@ def test_draws_follow_the_weights():
             assert abs(seen[k] / n - w / total) < 0.01
 
 
+def test_lattices_are_shared_by_words_with_equal_parts(monkeypatch):
+    model, lattice, seen = PieceModel(PATH), PieceModel._lattice, []
+    monkeypatch.setattr(PieceModel, "_lattice", lambda self, line, *rest: seen.append(len(line)) or lattice(self, line, *rest))
+    texts = [" ".join(f"{a}\n{b}" for b in range(300)) for a in range(100)]  # 30,000 different words
+    found = model.encode(np.arange(100, dtype=np.uint64), texts, 1.0)
+    assert [model.decode(x.tolist()) for x in found] == texts
+    assert sum(seen) < 5_000
+
+
+def test_draws_do_not_depend_on_the_lattices_at_hand(monkeypatch):
+    keys, texts = np.arange(60, dtype=np.uint64), [f"the {n}th house, naïve\n  if (x{n}) then 日本 {'again' * (n % 7)}" for n in range(60)]
+    expected = [x.tolist() for x in PieceModel(PATH).encode(keys, texts, 1.0)]
+    monkeypatch.setattr(pieces, "CHARACTERS_KEPT", 50)
+    model = PieceModel(PATH)
+    assert [model.encode(keys[i : i + 1], texts[i : i + 1], 1.0)[0].tolist() for i in range(60)] == expected
+
+
 def test_tables(spark):
     texts = [None, "", " ", "a  b", "the house " * 3000, "x" * 5000, "naïve 日本▁ <s>"]
     table = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, ids int")
